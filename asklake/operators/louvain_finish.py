@@ -1,0 +1,79 @@
+"""The last Louvain levels, run inside one task on a graph that Spark has already shrunk."""
+
+import random
+from collections import defaultdict, deque
+from collections.abc import Hashable
+
+Node = Hashable
+Neighbours = dict[Node, dict[Node, float]]
+
+MIN_GAIN = 1e-9
+MAX_TRIES = 8
+ARCS_FOR_ALL_TRIES = 20_000
+
+
+def merge_nodes(neighbours: Neighbours, degrees: dict[Node, float], total: float) -> dict[Node, Node]:
+    """Each node's community. ``total`` is the summed degree of the whole graph.
+
+    The visiting order matters most on small graphs, so those get several tries.
+    """
+
+    def quality(groups: dict[Node, Node]) -> float:
+        between, volumes = _contract(neighbours, degrees, groups)
+        cut = sum(sum(weights.values()) for weights in between.values())
+        return round(-cut / total - sum((volume / total) ** 2 for volume in volumes.values()), 9)
+
+    arcs = sum(map(len, neighbours.values()))
+    tries = max(1, min(MAX_TRIES, ARCS_FOR_ALL_TRIES // arcs))
+    splits = (_climb(neighbours, degrees, total, random.Random(seed)) for seed in range(tries))
+    return max(splits, key=quality)
+
+
+def _climb(
+    neighbours: Neighbours, degrees: dict[Node, float], total: float, shuffler: random.Random
+) -> dict[Node, Node]:
+    groups = {node: node for node in shuffler.sample(list(degrees), len(degrees))}
+    _move_nodes(neighbours, degrees, total, groups)
+    between, volumes = _contract(neighbours, degrees, groups)
+    if len(volumes) < len(degrees):
+        coarser = _climb(between, volumes, total, shuffler)
+        groups = {node: coarser[group] for node, group in groups.items()}
+        _move_nodes(neighbours, degrees, total, groups)
+    return groups
+
+
+def _move_nodes(
+    neighbours: Neighbours, degrees: dict[Node, float], total: float, groups: dict[Node, Node]
+) -> None:
+    """Move one node at a time, revisiting only the neighbours that a move leaves behind."""
+    volumes = defaultdict(float)
+    for node, group in groups.items():
+        volumes[group] += degrees[node]
+    queue, queued = deque(groups), set(groups)
+    while queue:
+        node = queue.popleft()
+        queued.remove(node)
+        home, share = groups[node], degrees[node] / total
+        pulls = defaultdict(float, {home: MIN_GAIN})
+        for other, weight in neighbours[node].items():
+            pulls[groups[other]] += weight
+        volumes[home] -= degrees[node]
+        gains = {group: pull - share * volumes[group] for group, pull in pulls.items()}
+        best = groups[node] = max(gains, key=gains.get)
+        volumes[best] += degrees[node]
+        if best != home:
+            unsettled = [n for n in neighbours[node] if groups[n] != best and n not in queued]
+            queue.extend(unsettled)
+            queued.update(unsettled)
+
+
+def _contract(
+    neighbours: Neighbours, degrees: dict[Node, float], groups: dict[Node, Node]
+) -> tuple[Neighbours, dict[Node, float]]:
+    between, volumes = defaultdict(lambda: defaultdict(float)), defaultdict(float)
+    for node, group in groups.items():
+        volumes[group] += degrees[node]
+        for other, weight in neighbours[node].items():
+            if groups[other] != group:
+                between[group][groups[other]] += weight
+    return between, volumes

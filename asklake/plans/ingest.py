@@ -1,0 +1,46 @@
+"""The way in for raw data: from the collectors' JSON files to the tables that all jobs read."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from asklake.runtime import filesystem
+from asklake.sources import landing, sinks
+from asklake.sources.store import Lake
+from asklake.sources.tables import literal_table, read_table
+
+# Where in the landing bucket each collector leaves its files, and how they are read.
+COLLECTIONS = {
+    "reddit_posts": ("reddit/reddit_posts*.json", landing.read_post_listings),
+    "stack_snapshots": ("stack_exchange/stackexchange_raw_*.json", landing.read_stack_snapshots),
+    "trivia_batches": ("trivia_questions/*.json", landing.read_trivia_batches),
+    "wiki_pages": ("wikipedia/*_pages.json", landing.read_wiki_pages),
+    "wiki_qa": ("wikipedia/*qa_pairs.json", landing.read_wiki_articles),
+}
+WHOLE_OBJECTS = "{reddit/daily_top_posts,users/names,users/auth,users/public}"
+
+
+def landing_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, json_lines: bool = False
+) -> DataFrame:
+    """Turn the raw files of the landing bucket ``data_dir`` into input tables, and count their rows.
+
+    JSON is parsed once here, so that later jobs scan only the Parquet columns they need. Sources
+    that the bucket doesn't hold are skipped; a broken collection file stops the job.
+    """
+
+    def is_landed(pattern: str) -> bool:
+        return filesystem.matches_anything(spark, filesystem.join(data_dir, pattern))
+
+    tables = {
+        name: read(spark, filesystem.join(data_dir, pattern), json_lines)
+        for name, (pattern, read) in COLLECTIONS.items()
+        if is_landed(pattern)
+    }
+    if is_landed(WHOLE_OBJECTS):
+        tables["landing_files"] = landing.read_objects(spark, data_dir, WHOLE_OBJECTS)
+
+    lake = Lake(spark, output_dir)
+    sizes = []
+    for name, rows in tables.items():
+        sinks.replace_files(rows, lake.path(f"{name}.parquet"), "parquet")
+        sizes.append({"table_name": name, "row_count": read_table(spark, lake.root, name).count()})
+    return literal_table(spark, sizes, "table_name string, row_count bigint")
