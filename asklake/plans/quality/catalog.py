@@ -16,7 +16,7 @@ class DataSet(NamedTuple):
 
     zone: str
     source: str
-    quality_score: int
+    data_quality_score: int
     table: str
     part: str
     description: str

@@ -1,12 +1,15 @@
 """The messages that announce new objects in the landing bucket."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asklake.functions import parsing
 from asklake.plans.reddit.daily import is_daily_file
 from asklake.sources.tables import read_table
 
+_ENVELOPE = "struct<message variant, data variant>"
+_PAYLOAD = "struct<bucket string, name string>"
+
 
 def decode_notices(notices: DataFrame) -> DataFrame:
     """Replace ``body`` by ``status``, ``bucket`` and ``name``. No body makes this fail.
@@ -14,30 +17,28 @@ def decode_notices(notices: DataFrame) -> DataFrame:
     A message bus delivers the payload at ``message.data``; an event router wraps that once more in
     ``data``.
     """
-
-    def payload_field(name: str) -> Column:
-        return parsing.json_value(F.col("payload"))[name].alias(name)
-
     envelope = parsing.json_value(F.col("envelope"))
     data = F.when(
         parsing.is_absent(envelope["message"]),
         F.try_variant_get(envelope["data"], "$.message.data", "variant"),
     ).otherwise(F.try_variant_get(envelope["message"], "$.data", "variant"))
-    payload = parsing.parse_json(parsing.base64_text(F.col("data")), "struct<bucket string, name string>")
-    bucket, name = payload_field("bucket"), payload_field("name")
+
+    payload = parsing.json_value(F.col("payload"))
+    file = F.when(payload["bucket"].isNotNull() & payload["name"].isNotNull(), payload)
     status = (
-        F.when(F.col("data").isNull(), "bad_envelope")
-        .when(bucket.isNull() | name.isNull(), "bad_payload")
-        .when(~is_daily_file(name), "ignored")
+        F.when(F.col("text").isNull(), "bad_envelope")
+        .when(file.isNull(), "bad_payload")
+        .when(~is_daily_file(file["name"]), "ignored")
         .otherwise("accepted")
     )
+    notice = F.struct(status.alias("status"), file.alias("file"))
     return (
-        notices.withColumn("envelope", parsing.parse_json(F.col("body"), "struct<message variant, data variant>"))
+        notices.withColumn("envelope", parsing.parse_json(F.col("body"), _ENVELOPE))
         .withColumn("data", data)
-        .withColumn("data", parsing.json_text(F.col("data")))
-        .withColumn("payload", payload)
-        .withColumn("notice", parsing.evaluated_once(F.struct(status.alias("status"), bucket, name)))
-        .select(*notices.drop("body").columns, "notice.*")
+        .withColumn("text", parsing.json_text(F.col("data")))
+        .withColumn("payload", parsing.parse_json(parsing.base64_text(F.col("text")), _PAYLOAD))
+        .withColumn("notice", parsing.evaluated_once(notice))
+        .select(*notices.drop("body").columns, "notice.status", "notice.file.*")
     )
 
 

@@ -18,7 +18,7 @@ POST_FIELDS = (
     "id string, author string, title string, selftext string, created_utc double, "
     "num_comments bigint, score bigint, upvote_ratio double"
 )
-POST_LISTINGS = f"map<string, array<struct<kind string, data struct<{POST_FIELDS}>>>"
+POST_LISTINGS = f"map<string, array<struct<kind string, data struct<{POST_FIELDS}>>>>"
 
 STACK_ITEM = (
     "struct<question_id bigint, title string, body string, owner struct<display_name string>, "
