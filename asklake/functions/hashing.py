@@ -16,11 +16,6 @@ def lane(columns: list[Column | str], lanes: Column | int) -> Column:
     return F.pmod(F.xxhash64(*columns), lanes).cast("int")
 
 
-def draw_order(drawer: Column, candidate: Column) -> Column:
-    """A sort key that gives each drawer their own reproducible shuffle of the candidates."""
-    return F.md5(F.concat(drawer, F.lit(":"), candidate))
-
-
 def hmac_sha256(message: Column, key: str) -> Column:
     """The lower-case hex HMAC-SHA256 of a text; null for null. The text never leaves the JVM."""
     key_bytes = key.encode()

@@ -6,11 +6,6 @@ from pyspark.sql import functions as F
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a generated column, so later filters don't each get their own copy of it."""
-    return F.explode(F.array(value))
-
-
 def _enclosed(text: Column) -> Column:
     # Spark's parsers stop after the first JSON value and may salvage part of a broken one. Placing
     # the text before a last field exposes both: that field is reached only if the text is whole.

@@ -1,5 +1,6 @@
 """Text normalisation, words and word n-grams."""
 
+import string
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -23,6 +24,9 @@ WHITE_SPACE_CODES = (
 )
 WHITE_SPACE = "".join(map(chr, WHITE_SPACE_CODES))
 
+# Spelled out, a character class is one table look-up for Java; ranges are tried one by one.
+_NOT_PLAIN_TEXT = f"[^{string.ascii_letters}{string.digits}{string.whitespace}]"
+
 
 def or_empty(texts: Column | str) -> Column:
     """A list of texts, with an empty list in place of null."""
@@ -36,7 +40,7 @@ def trim_white_space(text: Column) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """Keep ASCII letters, digits and white space, in lower case. Accents vanish, unfolded."""
-    return F.lower(F.regexp_replace(text, r"[^a-zA-Z0-9\s]+", ""))
+    return F.lower(F.regexp_replace(text, _NOT_PLAIN_TEXT, ""))
 
 
 def body_or_title(body: Column, title: Column) -> Column:
@@ -49,16 +53,21 @@ def words(cleaned: Column | str, stop_words: Collection[str] = ()) -> Column:
     return or_empty(F.filter(F.split(cleaned, r"\s+"), lambda word: ~word.isin("", *stop_words)))
 
 
-def distinct_grams(tokens: Column) -> Column:
-    """The distinct runs of one, two and three tokens, each joined by single spaces."""
+def grams(tokens: Column) -> Column:
+    """All runs of one, two and three tokens, each joined by single spaces."""
+
+    def runs(length: int) -> Column:
+        def run(last: Column, start: Column) -> Column:
+            return F.concat_ws(" ", *(tokens[start + step] for step in range(length - 1)), last)
 
-    def followed_by(runs: Column, distance: int) -> Column:
-        later = F.slice(tokens, distance + 1, F.size(tokens))
-        extendable = F.slice(runs, 1, F.greatest(F.size(tokens) - distance, F.lit(0)))
-        return F.zip_with(extendable, later, lambda run, word: F.concat(run, F.lit(" "), word))
+        return F.transform(F.slice(tokens, length, F.size(tokens)), run)
 
-    pairs = followed_by(tokens, 1)
-    return F.array_distinct(F.concat(tokens, pairs, followed_by(pairs, 2)))
+    return F.concat(tokens, runs(2), runs(3))
+
+
+def distinct_grams(tokens: Column) -> Column:
+    """``grams`` without repeats."""
+    return F.array_distinct(grams(tokens))
 
 
 def useful_keywords(keywords: Column | str, generic_words: Collection[str] = ()) -> Column:

@@ -15,76 +15,82 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from asklake.operators.ranking import top_k
-from asklake.operators.sets import pack_small_sets
+from asklake.operators.ranking import distinct_top_k, top_k
+from asklake.operators.sets import ItemSets
 from asklake.operators.skew import find_hot_keys, salted_join
 from asklake.runtime.scratch import materialize
 
 CROWD = 32
-MAX_SEEKER_ITEMS = 1024
+MAX_SEEKER_ITEMS = 1_000
 MAX_OFFER_ITEMS = 64
 MAX_COMBINATION = 6
 
 
-def best_offers(seekers: DataFrame, offers: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
+def best_offers(
+    seekers: DataFrame, holdings: DataFrame, standings: DataFrame, k: int, crowd: int = CROWD
+) -> DataFrame:
     """Each seeker's best offers as ``seeker, offer, matched, rank``.
 
-    Both inputs have two columns, an owner of any orderable type and an item, and no row twice. They
-    are read more than once. Ties in ``matched`` go to the offer that sorts first. ``crowd`` only
-    shifts work and never changes the result.
+    ``seekers`` has a seeker and the list of its distinct items, and ``holdings`` a node and one of
+    its items. ``standings`` gives each node the unique value that it is offered as; ties in
+    ``matched`` go to the one that sorts first. ``crowd`` only shifts work, never the result.
     """
-    seekers, offers = seekers.toDF("seeker", "item"), offers.toDF("offer", "item")
-    seeker_sets = materialize(pack_small_sets(seekers, ["seeker"], MAX_SEEKER_ITEMS))
-    offer_sets = materialize(pack_small_sets(offers, ["offer"], MAX_OFFER_ITEMS))
-    packed = F.col("items").isNotNull()
-
-    found = [_descend(seeker_sets.where(packed), offer_sets.where(packed), k, max(crowd, k))]
-    for owner, sets, own, opposite in [
-        ("seeker", seeker_sets, seekers, offers),
-        ("offer", offer_sets, offers, seekers),
-    ]:
-        large = sets.where(~packed).select(owner)
-        if not large.isEmpty():
-            found.append(_join_directly(salted_join(own, large, [owner]), opposite))
-
-    # An offer may be found many times. Equal rows share a dense rank, so the limit still holds
-    # before the shuffle.
-    best_first = Window.partitionBy("seeker").orderBy(F.desc("matched"), "offer")
-    ranked = reduce(DataFrame.unionByName, found).withColumn("rank", F.dense_rank().over(best_first))
-    return ranked.where(F.col("rank") <= k).distinct()
-
-
-def _join_directly(large_sets: DataFrame, opposite: DataFrame) -> DataFrame:
+    seekers = seekers.toDF("seeker", "sought").withColumn("number", F.monotonically_increasing_id())
+    seekers, standings = materialize(seekers), standings.toDF("node", "offer")
+    sets = ItemSets(holdings, MAX_OFFER_ITEMS)
+    offers = sets.packed.where(F.col("items").isNotNull()).join(standings, "node")
+    # Of offers with the very same items only the best k can ever be chosen.
+    offers = materialize(top_k(offers, ["items"], ["offer"], k).select("offer", "items"))
+
+    is_large = F.size("sought") > MAX_SEEKER_ITEMS
+    found = [_descend(seekers.where(~is_large), offers, k, max(crowd, k))]
+    if not seekers.where(is_large).isEmpty():
+        offered = offers.select("offer", F.explode("items").alias("item"))
+        found.append(_count_shared(offered, _sought_items(seekers.where(is_large))))
+    if not sets.all_packed:
+        offered = salted_join(sets.unpacked_rows, standings, ["node"], hot=sets.hot_nodes)
+        found.append(_count_shared(_sought_items(seekers), offered))
+
+    candidates = reduce(DataFrame.unionByName, found)
+    return distinct_top_k(candidates, ["number"], [F.desc("matched"), "offer"], k).drop("number")
+
+
+def _sought_items(seekers: DataFrame) -> DataFrame:
+    return seekers.select("number", "seeker", F.explode("sought").alias("item"))
+
+
+def _count_shared(many_sets: DataFrame, large_sets: DataFrame) -> DataFrame:
     return (
-        salted_join(opposite, large_sets, ["item"])
-        .groupBy("seeker", "offer")
+        salted_join(many_sets, large_sets.hint("merge"), ["item"])
+        .groupBy("number", "seeker", "offer")
         .agg(F.count("*").cast("int").alias("matched"))
     )
 
 
-def _descend(seeker_sets: DataFrame, offer_sets: DataFrame, k: int, crowd: int) -> DataFrame:
-    single_items = F.explode(F.transform("items", lambda item: F.array(item))).alias("combination")
-    sought = seeker_sets.select("seeker", single_items)
-    # Of offers with the very same items only the best k can ever be chosen.
-    offered = top_k(offer_sets, ["items"], ["offer"], k).select("offer", "items", single_items)
+def _descend(seekers: DataFrame, offers: DataFrame, k: int, crowd: int) -> DataFrame:
+    def single_items(owners: DataFrame, items: str) -> DataFrame:
+        singles = owners.withColumn("combination", F.explode(items))
+        return singles.withColumn("combination", F.array("combination"))
 
+    sought = single_items(seekers, "sought").select("number", "combination")
+    offered = single_items(offers, "items")
     candidates = []
-    for _ in range(MAX_COMBINATION - 1):
-        index = materialize(_leading_offers(offered, k, crowd))
-        hot = find_hot_keys(sought, ["combination"])
-        candidates.append(salted_join(sought, index, ["combination"], hot=hot))
-        crowded = index.where(F.col("crowded") & (F.col("rank") == 1)).select("combination")
-        if crowded.isEmpty():
+    for length in range(1, MAX_COMBINATION + 1):
+        both_sides = sought.select("combination").union(offered.select("combination"))
+        hot = find_hot_keys(both_sides, ["combination"])
+        is_last = length == MAX_COMBINATION
+        index = materialize(offered if is_last else _leading_offers(offered, k, crowd))
+        met = salted_join(sought, index, ["combination"], hot=hot)
+        candidates.append(met.select("number", "offer", "items"))
+        if is_last or index.where("crowded").isEmpty():
             break
+        crowded = index.where(F.col("crowded") & (F.col("rank") == 1)).select("combination")
         sought = _extend(salted_join(sought, crowded, ["combination"], "left_semi", hot))
-        offered = _extend(salted_join(offered, crowded, ["combination"], "left_semi"))
-    else:
-        candidates.append(salted_join(sought, offered, ["combination"]))
+        offered = _extend(salted_join(offered, crowded, ["combination"], "left_semi", hot))
 
-    met = reduce(DataFrame.union, (found.select("seeker", "offer", "items") for found in candidates))
-    return met.join(seeker_sets.toDF("seeker", "sought"), "seeker").select(
-        "seeker", "offer", F.size(F.array_intersect("sought", "items")).alias("matched")
-    )
+    matched = F.size(F.array_intersect("sought", "items")).alias("matched")
+    met = reduce(DataFrame.union, candidates).join(seekers, "number")
+    return met.select("number", "seeker", "offer", matched)
 
 
 def _leading_offers(offered: DataFrame, k: int, crowd: int) -> DataFrame:

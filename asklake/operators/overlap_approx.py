@@ -1,98 +1,128 @@
 """Nearly the best neighbours by overlap coefficient, for sets with many common items each.
 
-A shared item adds most to the overlap with a small set. So each item only introduces its smallest
-holders; the partners that a node meets most often are shortlisted, and their overlap is then
-counted exactly. How deep to look isn't guessed: a random panel of nodes gets its exact lists, and
-the search is repeated more deeply until it does well enough on that panel.
+A node's best partners are small sets that it largely contains, and large sets that largely contain
+it. So each item only introduces its smallest and its largest holders. The partners that a node
+meets most often are shortlisted, and their overlap is then counted exactly.
+
+How deep to look isn't guessed: a random panel of nodes gets its exact lists, and the search is
+repeated more deeply until it does well enough on that panel.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from asklake.functions.hashing import lane
 from asklake.operators.ranking import top_k
-from asklake.operators.sets import ItemSets, in_both_directions, overlap_coefficient, shared_items
+from asklake.operators.sets import ItemSets, most_similar_first, overlap_coefficient
 from asklake.operators.skew import find_hot_keys, salted_join
 from asklake.runtime.scratch import materialize
 
-log = logging.getLogger("asklake")
+log = logging.getLogger(__name__)
 
-FIRST_DEPTH = 16
+FIRST_DEPTH = 32
+SMALL_HOLDERS_PER_LARGE = 3
 PANEL_SIZE = 200
-MIN_SIMILARITY_SHARE = 0.94
+MIN_SIMILARITY_SHARE = 0.93
 MIN_SERVED_SHARE = 0.985
 
-_PAIR = ["node", "other", "size", "other_size"]
-
 
 def approximate_top_overlaps(
-    edges: DataFrame, k: int, min_similarity: float, depth: int = FIRST_DEPTH
+    sets: ItemSets, k: int, min_similarity: float, depth: int = FIRST_DEPTH
 ) -> DataFrame:
     """Up to ``k`` similar others per node as ``node, other, similarity``; similarities are exact.
 
     On the panel, the lists reach ``MIN_SIMILARITY_SHARE`` of the best lists' summed similarity, and
     ``MIN_SERVED_SHARE`` of the nodes that have a partner get one.
     """
-    sets = ItemSets.of(edges)
-    nodes = sets.rows.select("node").distinct()
-    panel = nodes.orderBy(F.xxhash64("node"), "node").limit(PANEL_SIZE).collect()
-    on_panel = F.col("node").isin([row.node for row in panel])
 
     def best_lists(scored: DataFrame) -> DataFrame:
         similar = scored.where(F.col("similarity") >= min_similarity)
-        best = top_k(similar, ["node"], [F.desc("similarity"), F.desc("other")], k)
+        best = top_k(similar, ["node"], most_similar_first(), k)
         return best.select("node", "other", "similarity")
 
-    exact = _meet(sets, sets.rows.where(on_panel)).select("other", "node", "similarity")
-    possible = _score(best_lists(exact.toDF("node", "other", "similarity")))
+    panel = sets.packed.select("node").orderBy(F.xxhash64("node"), "node").take(PANEL_SIZE)
+    on_panel = F.col("node").isin([row.node for row in panel])
+    possible = _score(best_lists(_all_partners(sets, on_panel)))
     shortlist = 2 * k
     while True:
-        found = materialize(best_lists(_search(sets, depth, shortlist)))
+        found = materialize(best_lists(_verify(sets, _shortlists(sets, depth, shortlist))))
         reached = _score(found.where(on_panel))
-        log.info("overlap search at depth %d: %s of %s", depth, reached, possible)
+        log.info("Overlap search at depth %d reached %s of %s", depth, reached, possible)
         if (
             reached.similarity >= MIN_SIMILARITY_SHARE * possible.similarity
             and reached.served >= MIN_SERVED_SHARE * possible.served
         ):
             return found
-        depth, shortlist = 4 * depth, 2 * shortlist
+        depth, shortlist = 3 * depth, 2 * shortlist
 
 
-def _score(lists: DataFrame) -> Row:
-    return lists.agg(
-        F.coalesce(F.sum("similarity"), F.lit(0.0)).alias("similarity"),
+def _score(panel_lists: DataFrame) -> Row:
+    return panel_lists.agg(
+        F.zeroifnull(F.sum("similarity")).alias("similarity"),
         F.size(F.collect_set("node")).alias("served"),
     ).first()
 
 
-def _meet(sets: ItemSets, introduced: DataFrame) -> DataFrame:
-    """Pair every node with the ``introduced`` holders of its items, scored by those items alone."""
-    others = introduced.select("item", "node", "size").toDF("item", "other", "other_size")
+def _all_partners(sets: ItemSets, on_panel: Column) -> DataFrame:
+    others = sets.rows.withColumnsRenamed({"node": "other", "size": "other_size"})
     return (
-        salted_join(sets.rows.select("item", "node", "size"), others, ["item"], hot=sets.hot_items)
+        salted_join(others, sets.rows.where(on_panel), ["item"], hot=sets.hot_items)
         .where(F.col("node") != F.col("other"))
-        .groupBy(*_PAIR)
+        .groupBy("node", "size", "other", "other_size")
         .agg(overlap_coefficient(F.count("*")).alias("similarity"))
     )
 
 
-def _search(sets: ItemSets, depth: int, shortlist: int) -> DataFrame:
-    smallest_holders = top_k(sets.rows, ["item"], ["size", "node"], depth)
-    promising = [F.desc("similarity"), "other_size", "other"]
-    shortlisted = top_k(_meet(sets, smallest_holders), ["node"], promising, shortlist)
-
-    # Whichever end proposed a pair, it is counted once and then offered to both.
-    ends = [
-        F.struct("size", "node"),
-        F.struct(F.col("other_size").alias("size"), F.col("other").alias("node")),
-    ]
-    smaller, larger = F.least(*ends), F.greatest(*ends)
-    pairs = shortlisted.select(smaller["node"], larger["node"], smaller["size"], larger["size"])
-    pairs = materialize(pairs.toDF(*_PAIR).distinct())
-    counted = (
-        shared_items(pairs, sets.rows, find_hot_keys(pairs, ["node"]))
-        .groupBy(*_PAIR)
-        .agg(overlap_coefficient(F.count("*")).alias("similarity"))
+def _introductions(sets: ItemSets, depth: int) -> DataFrame:
+    """Per shared item, the ``hashes`` and ``sizes`` of its smallest and its largest holders."""
+    lot = F.xxhash64("item", "node")
+    smallest = top_k(sets.rows, ["item"], ["size", lot], depth)
+    largest = top_k(sets.rows, ["item"], [F.desc("size"), lot], depth // SMALL_HOLDERS_PER_LARGE)
+    holders = F.collect_set(F.struct(F.xxhash64("node").alias("hash"), "size"))
+    return (
+        smallest.union(largest)
+        .groupBy("item")
+        .agg(holders["hash"].alias("hashes"), holders["size"].alias("sizes"))
+        .where(F.size("hashes") > 1)
     )
-    return in_both_directions(counted, "similarity")
+
+
+def _shortlists(sets: ItemSets, depth: int, length: int) -> DataFrame:
+    """``node, other_hashes``. A set too large to pack gets a shortlist for each of its parts."""
+
+    def most_promising(own_sizes: pa.Array, hashes: pa.Array, sizes: pa.Array) -> pa.Array:
+        ends = np.cumsum(hashes.value_lengths().to_numpy())[:-1]
+        met = (np.split(lists.flatten().to_numpy(), ends) for lists in (hashes, sizes))
+        shortlists = []
+        for own_size, met_hashes, met_sizes in zip(own_sizes.to_numpy(), *met):
+            others, first, shared = np.unique(met_hashes, return_index=True, return_counts=True)
+            similarity = shared / np.minimum(met_sizes[first], own_size)
+            # The node may meet itself, which takes up one more place.
+            shortlists.append(others[np.lexsort((-met_sizes[first], -similarity))[: length + 1]])
+        return pa.array(shortlists, pa.list_(pa.int64()))
+
+    part = lane(["item"], F.ceil(F.col("size") / sets.max_packed)).alias("part")
+    choose = F.arrow_udf(most_promising, "array<bigint>")
+    chosen = choose("size", F.flatten("met.hashes"), F.flatten("met.sizes"))
+    return materialize(
+        salted_join(sets.rows, _introductions(sets, depth), ["item"], hot=sets.hot_items)
+        .groupBy("node", "size", part)
+        .agg(F.collect_list(F.struct("hashes", "sizes")).alias("met"))
+        .select("node", chosen.alias("other_hashes"))
+    )
+
+
+def _verify(sets: ItemSets, shortlists: DataFrame) -> DataFrame:
+    """The exact similarity of the shortlisted pairs. A hash collision only adds a candidate."""
+    candidates = shortlists.select("node", F.explode("other_hashes").alias("other_hash"))
+    hot = find_hot_keys(candidates, ["other_hash"])
+    if not sets.all_packed:
+        candidates = candidates.distinct()
+    others = sets.packed_as_other.withColumn("other_hash", F.xxhash64("other"))
+    pairs = salted_join(candidates, others, ["other_hash"], hot=hot).join(sets.packed, "node")
+    shared = sets.intersect(pairs.where(F.col("node") != F.col("other")))
+    return shared.withColumn("similarity", overlap_coefficient(F.size("shared")))

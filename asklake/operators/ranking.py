@@ -12,25 +12,27 @@ from asklake.runtime.session import parallelism
 Order = Sequence[Column | str]
 
 
-def top_k(
-    rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str = "rank"
-) -> DataFrame:
-    """The first ``k`` rows of each group with their ``rank`` from 1, for a small ``k``.
+def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
+    """The first ``k`` rows of each group with their ``rank`` from 1.
 
-    Spark applies the limit inside every task before the shuffle, so a group arrives with at most
-    ``k`` rows per task however large it is.
+    Spark applies a small limit inside every task before the shuffle, so a group arrives with at
+    most ``k`` rows per task however large it is. For a larger ``k``, parallel heats do the same.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= k)
+    spark = rows.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        heats = rows.withColumn("_heat", lane(rows.columns, parallelism(spark)))
+        rows = _ranked(heats, F.row_number(), [*keys, "_heat"], order, k).select(*rows.columns)
+    return _ranked(rows, F.row_number(), keys, order, k)
 
 
-def salted_top_k(
-    rows: DataFrame, keys: Sequence[str], order: Order, k: int, spread_by: str
-) -> DataFrame:
-    """``top_k`` for a ``k`` in the thousands: groups are first ranked in parallel heats."""
-    heats = rows.withColumn("_heat", lane([spread_by], parallelism(rows.sparkSession)))
-    finalists = top_k(heats, [*keys, "_heat"], order, k, rank="_place").drop("_heat", "_place")
-    return top_k(finalists, keys, order, k)
+def distinct_top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
+    """``top_k`` of the distinct rows, without a shuffle to find them. Only equal rows may tie."""
+    return _ranked(rows, F.dense_rank(), keys, order, k).distinct()
+
+
+def _ranked(rows: DataFrame, rank: Column, keys: Sequence[str], order: Order, k: int) -> DataFrame:
+    place = rank.over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", place).where(F.col("rank") <= k)
 
 
 def running_offset(
@@ -46,7 +48,8 @@ def running_offset(
     ranges = materialize(ranges)
 
     def sum_before(value: Column, groups: Sequence[str], by: Order) -> Column:
-        earlier = Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        group = Window.partitionBy(*groups).orderBy(*by)
+        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
     # Structs compare null fields as equal, so a null group joins like any other.

@@ -1,81 +1,91 @@
-"""Sets of items in long form, one row per ``node`` and ``item``, so no set must fit in a row."""
+"""Sets of items, one per *node*: as rows, and as arrays where a count has shown them to be small."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from asklake.operators.ranking import top_k
 from asklake.operators.skew import HotKeys, find_hot_keys, salted_join
 from asklake.runtime.scratch import materialize
 
+MAX_PACKED_ITEMS = 1_000
 
-@dataclass(frozen=True)
-class ItemSets:
-    """Stored ``node, item`` rows with the node's set ``size`` and the item's ``holders`` count."""
-
-    rows: DataFrame
-    hot_nodes: HotKeys
-    hot_items: HotKeys
 
-    @classmethod
-    def of(cls, edges: DataFrame) -> "ItemSets":
-        """Index a bipartite graph of two columns, node and item. Repeats and nulls are dropped."""
-        edges = materialize(edges.toDF("node", "item").dropna().distinct())
-        hot_nodes, hot_items = find_hot_keys(edges, ["node"]), find_hot_keys(edges, ["item"])
-        sizes = edges.groupBy("node").agg(F.count("*").alias("size"))
-        holders = edges.groupBy("item").agg(F.count("*").alias("holders"))
-        rows = salted_join(edges, holders, ["item"], hot=hot_items)
-        rows = salted_join(rows, sizes, ["node"], hot=hot_nodes)
-        return cls(materialize(rows), hot_nodes, hot_items)
+class ItemSets:
+    """The sets in a table of two columns, node and item. Repeats and nulls are dropped."""
+
+    def __init__(self, edges: DataFrame, max_packed: int = MAX_PACKED_ITEMS):
+        self.edges = materialize(edges.toDF("node", "item").dropna().distinct())
+        self.hot_nodes = find_hot_keys(self.edges, ["node"])
+        self.max_packed = max_packed
+
+    @cached_property
+    def hot_items(self) -> HotKeys:
+        """The items that a large share of the nodes holds."""
+        return find_hot_keys(self.edges, ["item"])
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """``node, item, size``, with the size of the node's set."""
+        sizes = self.edges.groupBy("node").agg(F.count("*").alias("size"))
+        return salted_join(self.edges, sizes, ["node"], hot=self.hot_nodes)
+
+    @cached_property
+    def packed(self) -> DataFrame:
+        """``node, size, items``. The items are sorted, or null for a set too large to pack."""
+        fits = F.col("size") <= self.max_packed
+        items = F.when(fits, F.sort_array(F.collect_list(F.when(fits, F.col("item")))))
+        return materialize(self.rows.groupBy("node", "size").agg(items.alias("items")))
+
+    @cached_property
+    def all_packed(self) -> bool:
+        """Whether no set is too large to pack."""
+        return self.packed.where(F.col("size") > self.max_packed).isEmpty()
+
+    @property
+    def packed_as_other(self) -> DataFrame:
+        """``packed`` as ``other, other_size, other_items``, for the second end of a pair."""
+        return self.packed.toDF("other", "other_size", "other_items")
+
+    @property
+    def unpacked_rows(self) -> DataFrame:
+        """``node, item`` for the sets that are too large to pack."""
+        return self.rows.where(F.col("size") > self.max_packed).select("node", "item")
+
+    def intersect(self, pairs: DataFrame) -> DataFrame:
+        """Replace the items of both ends of distinct ``pairs`` by those that are ``shared``.
+
+        The ends come from ``packed`` and ``packed_as_other``; if one is missing, so is ``shared``.
+        Of a pair with a large set only the smaller one is walked, so a node with a huge set costs
+        its many partners nothing extra.
+        """
+        kept = pairs.drop("items", "other_items").columns
+        listed = pairs.select(*kept, F.array_intersect("items", "other_items").alias("shared"))
+        if self.all_packed:
+            return listed
+
+        has_both = F.col("size").isNotNull() & F.col("other_size").isNotNull()
+        has_large = has_both & (F.greatest("size", "other_size") > self.max_packed)
+        in_order = F.col("size") <= F.col("other_size")
+        ends = F.when(in_order, F.array("node", "other")).otherwise(F.array("other", "node"))
+        oriented = materialize(
+            pairs.where(has_large).select(*kept, ends[0].alias("smaller"), ends[1].alias("larger"))
+        )
+        walked = salted_join(oriented, self.edges.toDF("smaller", "item"), ["smaller"])
+        held = materialize(self.unpacked_rows.toDF("larger", "item").withColumn("held", F.lit(True)))
+        looked_up = (
+            salted_join(walked, held, ["larger", "item"], "left")
+            .groupBy(*kept)
+            .agg(F.collect_list(F.when(F.col("held"), F.col("item"))).alias("shared"))
+        )
+        return listed.where(~has_large).unionByName(looked_up)
 
 
 def overlap_coefficient(shared: Column | str = "shared") -> Column:
-    """Shared items divided by the smaller of ``size`` and ``other_size``."""
+    """The number of shared items divided by the smaller of ``size`` and ``other_size``."""
     return F.try_divide(shared, F.least("size", "other_size"))
 
 
-def in_both_directions(pairs: DataFrame, *values: str) -> DataFrame:
-    """Each ``node, other`` pair as it is and reversed, with the same ``values``."""
-
-    def ends(node: str, other: str) -> Column:
-        return F.struct(F.col(node).alias("node"), F.col(other).alias("other"))
-
-    return pairs.select(F.inline(F.array(ends("node", "other"), ends("other", "node"))), *values)
-
-
-def shared_items(pairs: DataFrame, edges: DataFrame, hot_nodes: HotKeys) -> DataFrame:
-    """One row per pair and ``item`` that both its ends hold in the distinct ``edges``.
-
-    ``pairs`` has ``node, other, size, other_size``. Only the smaller set of a pair is walked, so a
-    node with a huge set costs its partners nothing extra.
-    """
-    node_is_smaller = F.col("size") <= F.col("other_size")
-    oriented = pairs.select(
-        "*",
-        F.when(node_is_smaller, F.col("node")).otherwise(F.col("other")).alias("_smaller"),
-        F.when(node_is_smaller, F.col("other")).otherwise(F.col("node")).alias("_larger"),
-    )
-
-    def items_of(end: str) -> DataFrame:
-        return edges.select(F.col("node").alias(end), "item")
-
-    return (
-        salted_join(oriented, items_of("_smaller"), ["_smaller"], hot=hot_nodes)
-        .join(items_of("_larger"), ["_larger", "item"], "left_semi")
-        .select(*pairs.columns, "item")
-    )
-
-
-def pack_small_sets(edges: DataFrame, keys: Sequence[str], limit: int, *extra: Column) -> DataFrame:
-    """One row per set with its sorted ``items``; null if it has more than ``limit`` of them.
-
-    Larger sets are recognised without being gathered, and are left to a long-form way.
-    """
-    items = F.sort_array(F.collect_list("item"))
-    return (
-        top_k(edges, keys, ["item"], limit + 1)
-        .groupBy(*keys)
-        .agg(F.when(F.size(items) <= limit, items).alias("items"), *extra)
-    )
+def most_similar_first() -> list[Column]:
+    """The order of a node's list: by similarity, and then the greater ``other`` node first."""
+    return [F.desc("similarity"), F.desc("other")]

@@ -29,10 +29,11 @@ def combine_within(rows: DataFrame, group: str, tile_side: int = TILE_SIDE) -> D
         ]
 
     tile = [group, "row", "column"]
+    # Spark's size estimate misses the copies of a strip, so it is told not to broadcast them.
     return (
         strips.select(group, *side("lefts", "row", "column"))
         .repartition(parallelism(rows.sparkSession), *tile)
-        .join(strips.select(group, *side("rights", "column", "row")), tile)
+        .join(strips.select(group, *side("rights", "column", "row")).hint("merge"), tile)
         .select(group, "rights", F.explode("lefts").alias("left"))
         .select(group, "left", F.explode("rights").alias("right"))
     )

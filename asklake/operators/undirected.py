@@ -1,4 +1,6 @@
-"""Undirected graphs. *Edges* list each ``src, dst`` pair once; *arcs* list it in both directions."""
+"""Undirected graphs. *Edges* list each ``src, dst`` pair once, *arcs* in both directions."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,14 +8,20 @@ from pyspark.sql import functions as F
 from asklake.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_totals
 
 
-def to_arcs(edges: DataFrame) -> DataFrame:
-    """Every edge in both directions, in one pass."""
+def to_arcs(edges: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
+    """Every edge in both directions, in one pass. A loop stays a single arc."""
+    src, dst = ends
+    is_reversed = F.col("_reversed")
 
-    def arc(src: str, dst: str) -> Column:
-        return F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    def end(own: str, opposite: str) -> Column:
+        return F.when(is_reversed, F.col(opposite)).otherwise(F.col(own))
 
-    properties = [name for name in edges.columns if name not in ("src", "dst")]
-    return edges.select(F.inline(F.array(arc("src", "dst"), arc("dst", "src"))), *properties)
+    return (
+        edges.withColumn("_reversed", F.explode(F.lit([False, True])))
+        .where(~is_reversed | (F.col(src) != F.col(dst)))
+        .withColumns({src: end(src, dst), dst: end(dst, src)})
+        .drop("_reversed")
+    )
 
 
 def with_end_groups(arcs: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFrame:

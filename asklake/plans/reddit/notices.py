@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asklake.functions import parsing
+from asklake.functions.evaluation import evaluated_once
 from asklake.plans.reddit.daily import is_daily_file
 from asklake.sources.tables import read_table
 
@@ -37,7 +38,7 @@ def decode_notices(notices: DataFrame) -> DataFrame:
         .withColumn("data", data)
         .withColumn("text", parsing.json_text(F.col("data")))
         .withColumn("payload", parsing.parse_json(parsing.base64_text(F.col("text")), _PAYLOAD))
-        .withColumn("notice", parsing.evaluated_once(notice))
+        .withColumn("notice", evaluated_once(notice))
         .select(*notices.drop("body").columns, "notice.status", "notice.file.*")
     )
 

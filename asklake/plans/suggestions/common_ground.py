@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asklake.functions.text import or_empty
-from asklake.operators.sets import shared_items
+from asklake.operators.sets import ItemSets
 from asklake.operators.skew import find_hot_keys, salted_join
 from asklake.operators.undirected import to_arcs
 from asklake.plans.graph.links import PAIR, pair_writes
@@ -20,7 +20,7 @@ class LinkedPairs:
 
     def __init__(self, links: DataFrame):
         self.pairs = materialize(pair_writes(links).select(*PAIR).distinct())
-        self.hubs = find_hot_keys(to_arcs(self.pairs.toDF("src", "dst")), ["src"])
+        self.hubs = find_hot_keys(to_arcs(self.pairs, PAIR), ["user_a"])
 
     def with_both(self, users: DataFrame, how: str = "inner") -> DataFrame:
         """The pairs with the ``users`` row of each end, as the structs ``a`` and ``b``."""
@@ -30,42 +30,35 @@ class LinkedPairs:
             pairs = salted_join(pairs, packed.toDF(end, name), [end], how, self.hubs)
         return pairs
 
-    def shared(self, holdings: DataFrame) -> DataFrame:
-        """``user_a, user_b, item`` for what both hold in stored, distinct ``user_id, item`` rows."""
-        sized = self.with_both(holdings.groupBy("user_id").count())
-        sized = sized.select(*PAIR, "a.count", "b.count").toDF("node", "other", "size", "other_size")
-        shared = shared_items(sized, holdings.withColumnRenamed("user_id", "node"), self.hubs)
-        return shared.select("node", "other", "item").toDF(*PAIR, "item")
+    def with_shared(self, pairs: DataFrame, sets: ItemSets) -> DataFrame:
+        """Add the sorted items of their users' ``sets`` that are ``shared`` to rows of pairs."""
+        ends = pairs.withColumns({"node": F.col("user_a"), "other": F.col("user_b")})
+        ends = salted_join(ends, sets.packed, ["node"], "left", self.hubs)
+        ends = salted_join(ends, sets.packed_as_other, ["other"], "left", self.hubs)
+        shared = F.sort_array(or_empty("shared")).alias("shared")
+        return sets.intersect(ends).select(*pairs.columns, shared)
 
 
 def pair_shared_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the topics and keywords that both users of each link care about."""
     linked = LinkedPairs(read_table(spark, data_dir, "user_links"))
-    facts = materialize(interest_facts(interest_rows(spark, data_dir), "topic"))
+    interests = interest_rows(spark, data_dir)
+    topic_counts = interests.groupBy("user_id").agg(F.count_distinct("topic").alias("topics"))
 
-    # An item is a value behind the initial of its kind.
-    item = F.concat(F.substring("kind", 1, 1), "value").alias("item")
+    # Both kinds share one set per user, with each value behind the initial of its kind.
+    item = F.concat(F.substring("kind", 1, 1), "value")
+    sets = ItemSets(interest_facts(interests, "topic").select("user_id", item))
 
-    def shared_values(kind: str) -> Column:
-        value = F.when(F.col("item").startswith(kind[0]), F.substr("item", F.lit(2)))
-        return F.sort_array(F.collect_list(value))
+    def shared(kind: str) -> Column:
+        items = F.filter("shared", lambda item: item.startswith(kind[0]))
+        return F.transform(items, lambda item: F.substr(item, F.lit(2)))
 
-    shared = (
-        linked.shared(facts.select("user_id", item))
-        .groupBy(*PAIR)
-        .agg(shared_values("topic").alias("topics"), shared_values("keyword").alias("keywords"))
-    )
-    topic_counts = facts.where(F.col("kind") == "topic").groupBy("user_id").count()
-    fewer_topics = F.least(F.zeroifnull("a.count"), F.zeroifnull("b.count"))
-    return (
-        linked.with_both(topic_counts, "left")
-        .join(shared, PAIR, "left")
-        .select(
-            *PAIR,
-            or_empty("topics").alias("shared_topics"),
-            or_empty("keywords").alias("shared_keywords"),
-            F.try_divide(F.size(or_empty("topics")), fewer_topics).alias("topic_overlap"),
-        )
+    fewer_topics = F.least(F.zeroifnull("a.topics"), F.zeroifnull("b.topics"))
+    return linked.with_shared(linked.with_both(topic_counts, "left"), sets).select(
+        *PAIR,
+        shared("topic").alias("shared_topics"),
+        shared("keyword").alias("shared_keywords"),
+        F.try_divide(F.size(shared("topic")), fewer_topics).alias("topic_overlap"),
     )
 
 

@@ -1,10 +1,11 @@
 """Picking questions for single users and for linked pairs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asklake.operators.matching import best_offers
-from asklake.operators.ranking import top_k
+from asklake.operators.ranking import distinct_top_k, top_k
+from asklake.operators.sets import ItemSets
 from asklake.operators.skew import find_hot_keys, salted_join
 from asklake.operators.validation import require
 from asklake.plans.graph.links import PAIR
@@ -17,6 +18,8 @@ from asklake.sources.tables import read_table
 QUESTIONS_PER_USER = 10
 QUESTIONS_PER_PAIR = 3
 
+_SUGGESTION = ("rank", "question_id", "title", "upvotes")
+
 
 def user_question_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each user the best-voted questions that match one of their keywords under its topic.
@@ -26,23 +29,19 @@ def user_question_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     wish = ["topic", "keyword"]
     questions = question_rows(spark, data_dir)
-    offers = _with_standing(keywords_by(require(questions, "topic"), "id", "topic"), questions)
+    mentions = keywords_by(require(questions, "topic"), "id", "topic")
+    hot_ids = find_hot_keys(mentions, ["id"])
+    offers = salted_join(mentions.distinct(), _standings(questions), ["id"], hot=hot_ids)
     leaders = (
-        top_k(offers, wish, ["standing"], QUESTIONS_PER_USER)
+        top_k(offers, wish, ["offer"], QUESTIONS_PER_USER)
         .groupBy(*wish)
-        .agg(F.collect_list("standing").alias("leaders"))
+        .agg(F.collect_list("offer").alias("leaders"))
     )
     wishes = keywords_by(require(interest_rows(spark, data_dir), "topic"), "user_id", "topic")
-    # A question that matches several wishes keeps one dense rank, and is reduced to one row after.
-    rank = F.dense_rank().over(Window.partitionBy("user_id").orderBy("standing"))
-    best = (
-        salted_join(wishes.distinct(), leaders, wish, hot=find_hot_keys(wishes, wish))
-        .select("user_id", F.explode("leaders").alias("standing"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= QUESTIONS_PER_USER)
-        .distinct()
-    )
-    return _with_titles(best, questions).select("user_id", "rank", "question_id", "title", "upvotes")
+    met = salted_join(wishes.distinct(), leaders, wish, hot=find_hot_keys(wishes, wish))
+    candidates = met.select("user_id", F.explode("leaders").alias("offer"))
+    best = distinct_top_k(candidates, ["user_id"], ["offer"], QUESTIONS_PER_USER)
+    return _with_titles(best, questions).select("user_id", *_SUGGESTION)
 
 
 def pair_question_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,34 +50,26 @@ def pair_question_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     Votes decide between questions that cover equally many.
     """
     questions = question_rows(spark, data_dir)
-    keywords = keywords_by(interest_rows(spark, data_dir), "user_id").toDF("user_id", "item")
+    keywords = ItemSets(keywords_by(interest_rows(spark, data_dir), "user_id"))
     linked = LinkedPairs(read_table(spark, data_dir, "user_links"))
-    shared = linked.shared(materialize(keywords.distinct()))
-    offers = _with_standing(keywords_by(questions, "id"), questions)
     best = best_offers(
-        materialize(shared.select(F.struct(*PAIR).alias("pair"), "item")),
-        materialize(offers.select("standing", "keyword")),
+        linked.with_shared(linked.pairs, keywords).select(F.struct(*PAIR), "shared"),
+        keywords_by(questions, "id"),
+        _standings(questions),
         QUESTIONS_PER_PAIR,
-    ).select("seeker.*", F.col("offer").alias("standing"), "rank", "matched")
-    titled = _with_titles(best, questions)
-    return titled.select(*PAIR, "rank", "question_id", "title", "upvotes", "matched")
-
-
-def _standing() -> Column:
-    """A value that sorts questions by votes descending, those without last, and then by id."""
-    return F.struct(
-        F.col("upvotes").isNull().alias("unvoted"), F.bitwise_not("upvotes").alias("deficit"), "id"
     )
+    return _with_titles(best, questions).select("seeker.*", *_SUGGESTION, "matched")
 
 
-def _with_standing(mentions: DataFrame, questions: DataFrame) -> DataFrame:
-    """The distinct ``mentions`` of question ids, each with the ``standing`` of its question."""
-    standings = question_properties(questions, "upvotes").select("id", _standing().alias("standing"))
-    return salted_join(mentions.distinct(), standings, ["id"], hot=find_hot_keys(mentions, ["id"]))
+def _standings(questions: DataFrame) -> DataFrame:
+    """``id, offer``. Offers sort by votes descending, those without votes last, and then by id."""
+    unvoted, deficit = F.col("upvotes").isNull(), F.bitwise_not("upvotes")
+    offer = F.struct(unvoted.alias("unvoted"), deficit.alias("deficit"), "id")
+    return question_properties(questions, "upvotes").select("id", offer.alias("offer"))
 
 
 def _with_titles(chosen: DataFrame, questions: DataFrame) -> DataFrame:
     """Look titles up only for the chosen questions, of which a few are chosen for many people."""
-    chosen = materialize(chosen.withColumn("question_id", F.col("standing.id")).drop("standing"))
-    titles = question_properties(questions, "title", "upvotes").withColumnRenamed("id", "question_id")
-    return salted_join(chosen, titles, ["question_id"])
+    chosen = materialize(chosen.withColumn("id", F.col("offer.id")).drop("offer"))
+    titled = salted_join(chosen, question_properties(questions, "title", "upvotes"), ["id"])
+    return titled.withColumnRenamed("id", "question_id")

@@ -21,10 +21,10 @@ def interest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interest_facts(interests: DataFrame, *kinds: str) -> DataFrame:
-    """The distinct ``user_id, kind, value`` rows of the ``keyword`` kind and the named columns."""
+    """``user_id, kind, value`` for each ``keyword`` and the named columns, repeats included."""
     keywords = keywords_by(interests, "user_id").select("user_id", F.lit("keyword"), "keyword")
     others = require(interests.unpivot("user_id", list(kinds), "kind", "value"), "value")
-    return others.union(keywords).distinct()
+    return others.union(keywords)
 
 
 def user_names(interests: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def user_interest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     def values_of(kind: str) -> Column:
         return F.when(F.col("kind") == kind, F.col("value"))
 
-    facts = interest_facts(interest_rows(spark, data_dir), "user_id", "name", "topic")
+    facts = interest_facts(interest_rows(spark, data_dir), "user_id", "name", "topic").distinct()
     return facts.groupBy("user_id").agg(
         F.min(values_of("name")).alias("name"),
         F.count(values_of("name")).alias("name_count"),

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from asklake.functions.parsing import evaluated_once, json_value, parse_json
+from asklake.functions.evaluation import evaluated_once
+from asklake.functions.parsing import json_value, parse_json
 from asklake.operators.ranking import number_rows
 from asklake.runtime import filesystem
 from asklake.sources import schemas

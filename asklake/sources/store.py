@@ -23,7 +23,7 @@ from asklake.operators.dedup import last_per_key
 from asklake.runtime import filesystem
 from asklake.runtime.scratch import scratch_path
 
-log = logging.getLogger("asklake")
+log = logging.getLogger(__name__)
 
 MAX_UPSERTS_BEFORE_COMPACTION = 32
 
@@ -97,7 +97,7 @@ class Table:
         commit = self._write(rows, "full")
         return self._scan([commit], rows.schema)
 
-    def append(self, rows: DataFrame, *, tag: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows to a table without keys, and read back what this write (or its tag) added."""
         if self.keys:
             raise ValueError(f"{self.path} has keys, so rows must be upserted")
@@ -107,7 +107,7 @@ class Table:
         self._check_schema(rows, commits)
         return self._scan([self._write(rows, "append" if commits else "full", tag)], rows.schema)
 
-    def upsert(self, rows: DataFrame, *, tag: str | None = None, rows_per_file: int = 0) -> None:
+    def upsert(self, rows: DataFrame, tag: str | None = None, *, rows_per_file: int = 0) -> None:
         """Insert or replace ``rows``, which hold each key once, without reading the table."""
         self._require_keys()
         if tag is not None and self.has_commit(tag):

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from asklake.runtime import filesystem
 from asklake.sources.schemas import TABLES
@@ -37,7 +38,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_MICRO_BATCH).parquet(pattern)
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str
+) -> DataFrame:
     """A few rows of settings or figures as a table whose size the optimizer knows."""
     if not rows:
         return spark.createDataFrame([], schema).limit(0)

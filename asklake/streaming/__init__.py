@@ -1,9 +1,8 @@
 """The streaming jobs.
 
 Each follows the files of an input table, processes what has arrived and stops, so a scheduler can
-call it as often as fresh results are needed. Progress is kept below ``checkpoints`` in the output
-folder, and the next call with the same folder goes on from there.
+call it as often as fresh results are needed. Progress is kept in ``_checkpoint`` inside the table
+that the stream fills, and the next call with the same output folder goes on from there.
 
-No row is ever too late, so there are no watermarks. What must be remembered for good is kept in
-stored tables and not in executor memory.
+No row is ever too late, so there are no watermarks.
 """

@@ -4,20 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asklake.functions.parsing import json_value, parse_json
-from asklake.functions.text import body_or_title, clean_text, useful_keywords, words
+from asklake.functions.text import useful_keywords, words
 from asklake.operators.tfidf import with_rarest_grams
 from asklake.operators.validation import require
 from asklake.plans.reddit import daily
 from asklake.plans.reddit.keywords import KEYWORDS_PER_POST, VOCABULARY_TABLE, reddit_vocabulary
 from asklake.plans.reddit.notices import announced_files
-from asklake.plans.reddit.posts import REQUIRED_FIELDS
+from asklake.plans.reddit.posts import REQUIRED_FIELDS, with_clean_text
 from asklake.runtime.scratch import materialize
 from asklake.runtime.session import parallelism
 from asklake.sources import schemas, sinks
 from asklake.sources.lookups import stop_words, with_topic
 from asklake.sources.store import Lake
 from asklake.sources.tables import read_table, stream_table
-from asklake.streaming.runner import process_available
+from asklake.streaming.runner import catch_up
 
 ROWS_PER_CSV_PART = 1_000_000
 MAX_READABLE_NAME = 64
@@ -40,17 +40,21 @@ def reddit_daily_stream_to_trusted(
         if written_files.exists():
             done = written_files.read().select(F.col("file_name").alias("name"))
             due = due.join(done, "name", "left_anti")
-        # Once stored, the list has a known size, so Spark can filter the files without shuffling them.
-        files = read_table(spark, data_dir, "landing_files")
-        files = files.join(materialize(due), ["bucket", "name"], "left_semi")
+        files = _files_named(read_table(spark, data_dir, "landing_files"), due)
         lookups = read_table(spark, data_dir, "lookup_lists")
-        posts = trusted.append(_as_trusted(daily.daily_posts(files), lookups), tag=tag)
+        posts = trusted.append(_as_trusted(daily.daily_posts(files), lookups), tag)
         _export_csv(posts, lake.path("trusted_daily_csv"))
-        written_files.append(posts.groupBy("file_name").agg(F.count("*").alias("rows")), tag=tag)
+        written_files.append(posts.groupBy("file_name").agg(F.count("*").alias("rows")), tag)
 
-    notices = stream_table(spark, data_dir, "landing_notices")
-    process_available(notices, lake, "reddit_daily_stream_to_trusted", process)
-    return trusted.read()
+    return catch_up(stream_table(spark, data_dir, "landing_notices"), trusted, process)
+
+
+def _files_named(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``wanted`` files. Names begin with their date, so their range skips most of the scan."""
+    wanted = materialize(wanted)
+    first, last = wanted.agg(F.min("name"), F.max("name")).first()
+    in_range = files.where(F.col("name").between(first, last))
+    return in_range.join(wanted, ["bucket", "name"], "left_semi")
 
 
 def _as_trusted(posts: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def _export_csv(posts: DataFrame, path: str) -> None:
 
 
 def _csv_folder(file_name: Column) -> Column:
-    """``2025-05-01~top.csv`` for ``…/2025-05-01/top.json``; a digest for names unfit for a folder."""
+    """``2025-05-01~top.csv`` for ``…/2025-05-01/top.json``; a digest for unwieldy names."""
     stem = F.regexp_replace(daily.name_below_prefix(file_name), r"\.json\z", "")
     is_plain = stem.rlike(rf"^[\w./-]{{1,{MAX_READABLE_NAME}}}\z")
     folder = F.when(is_plain, F.translate(stem, "/", "~")).otherwise(F.sha2(file_name, 384))
@@ -119,12 +123,10 @@ def file_outcomes(files: DataFrame) -> DataFrame:
 def stream_file_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch the landed files and append the fate of each, bad ones included, to ``file_outcomes``."""
-    lake = Lake(spark, output_dir)
-    log = lake.table("file_outcomes")
-    outcomes = file_outcomes(stream_table(spark, data_dir, "landing_files"))
-    process_available(outcomes, lake, "stream_file_outcomes", lambda rows, tag: log.append(rows, tag=tag))
-    return log.read()
+    """Watch the landed files and log the fate of each, bad ones too, in ``file_outcomes``."""
+    outcomes = Lake(spark, output_dir).table("file_outcomes")
+    files = stream_table(spark, data_dir, "landing_files")
+    return catch_up(file_outcomes(files), outcomes, outcomes.append)
 
 
 def stream_daily_keywords(
@@ -138,15 +140,10 @@ def stream_daily_keywords(
     lake = Lake(spark, output_dir)
     stored, keyworded = lake.table(VOCABULARY_TABLE), lake.table("daily_post_keywords")
     vocabulary = stored.read() if stored.exists() else reddit_vocabulary(spark, data_dir, lake.root)
-    text = body_or_title(clean_text("selftext"), clean_text("title"))
-    tokens = words(text, stop_words(read_table(spark, data_dir, "lookup_lists")))
-
-    def process(files: DataFrame, tag: str) -> None:
-        posts = require(daily.daily_posts(files), *REQUIRED_FIELDS)
-        posts = materialize(posts.select(*daily.POST_KEY, "id", tokens.alias("tokens")))
-        posts = with_rarest_grams(posts, daily.POST_KEY, vocabulary, KEYWORDS_PER_POST)
-        keyworded.append(posts.withColumn("keywords", useful_keywords("keywords")), tag=tag)
 
-    files = stream_table(spark, data_dir, "landing_files")
-    process_available(files, lake, "stream_daily_keywords", process)
-    return keyworded.read()
+    posts = daily.daily_posts(stream_table(spark, data_dir, "landing_files"))
+    tokens = words("text", stop_words(read_table(spark, data_dir, "lookup_lists"))).alias("tokens")
+    posts = with_clean_text(require(posts, *REQUIRED_FIELDS)).select(*daily.POST_KEY, "id", tokens)
+    posts = with_rarest_grams(posts, vocabulary, KEYWORDS_PER_POST)
+    posts = posts.withColumn("keywords", useful_keywords("keywords"))
+    return catch_up(posts, keyworded, keyworded.append)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asklake.functions.times import from_epoch
+from asklake.functions.times import from_epoch, utc_day
 from asklake.operators.validation import require
 from asklake.plans.reddit.posts import REQUIRED_FIELDS, newest_copies
 from asklake.runtime.scratch import materialize
 from asklake.sources.lookups import with_topic
 from asklake.sources.store import Lake
 from asklake.sources.tables import read_table, stream_table
-from asklake.streaming.runner import process_available
+from asklake.streaming.runner import catch_up
 
 
 def complete_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def complete_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("score").alias("upvotes"),
         "num_comments",
         from_epoch(F.col("created_utc")).alias("created_utc_ts"),
-        from_epoch(F.col("created_utc"), keep_fraction=False).cast("date").alias("day"),
+        utc_day(F.col("created_utc")).alias("day"),
     )
 
 
@@ -39,44 +39,43 @@ def stream_posts_upsert(
     The table is versioned by ``listing_no``, so a batch is written without reading the table, and
     an old copy that comes late still loses.
     """
-    lake = Lake(spark, output_dir)
-    current = lake.table("current_posts", keys=["id"], version=["listing_no"])
+    current = Lake(spark, output_dir).table("current_posts", keys=["id"], version=["listing_no"])
 
     def process(posts: DataFrame, tag: str) -> None:
-        current.upsert(newest_copies(posts), tag=tag)
+        current.upsert(newest_copies(posts), tag)
 
-    process_available(complete_posts(spark, data_dir).drop("day"), lake, "stream_posts_upsert", process)
-    return current.read()
+    return catch_up(complete_posts(spark, data_dir).drop("day"), current, process)
 
 
 def stream_topic_daily_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the number of posts and the top score per creation day and topic in ``topic_daily_counts``.
+    """Keep the posts and the top score per creation day and topic in ``topic_daily_counts``.
 
-    ``counted_posts`` remembers which posts each count holds, so a post fetched again adds nothing.
+    Spark's state store remembers which posts each count holds, so a post fetched again adds nothing
+    and a batch never reads the earlier ones. That state grows with the posts: on a cluster, keep it
+    in RocksDB, as ``build_session`` does.
     """
-    lake = Lake(spark, output_dir)
     cell = ["day", "topic"]
-    counted, counts = lake.table("counted_posts"), lake.table("topic_daily_counts", keys=cell)
+    counts = Lake(spark, output_dir).table("topic_daily_counts", keys=cell)
 
-    def process(listings: DataFrame, tag: str) -> None:
-        posts = materialize(listings.groupBy(*cell, "id").agg(F.max("upvotes").alias("top_score")))
-        fresh = posts.select(*cell, "id")
-        if counted.exists():
-            fresh = fresh.join(counted.read(), [*cell, "id"], "left_anti")
-        fresh = counted.append(fresh, tag=tag).select(*cell, F.lit(1).alias("posts"))
+    def add_up(figures: DataFrame) -> DataFrame:
+        totals = [F.sum("posts").alias("posts"), F.max("top_score").alias("top_score")]
+        return figures.groupBy(*cell).agg(*totals)
 
-        def add_up(figures: DataFrame) -> DataFrame:
-            return figures.groupBy(*cell).agg(
-                F.sum("posts").alias("posts"), F.max("top_score").alias("top_score")
-            )
-
-        changes = add_up(fresh.unionByName(posts, allowMissingColumns=True))
+    def process(posts: DataFrame, tag: str) -> None:
+        # Storing the changes also advances the state when a replayed batch is then skipped.
+        changes = materialize(add_up(posts))
         if counts.exists():
             changes = add_up(changes.unionByName(counts.lookup(changes)))
-        counts.upsert(changes, tag=tag)
-
-    dated = require(complete_posts(spark, data_dir), "day").select(*cell, "id", "upvotes")
-    process_available(dated, lake, "stream_topic_daily_counts", process)
-    return counts.read()
+        counts.upsert(changes, tag)
+
+    # In a stream the current time is that of the batch, and a replay is given the same one.
+    is_new = F.min("batch_time") == F.max("batch_time")
+    touched_posts = (
+        require(complete_posts(spark, data_dir), "day")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*cell, "id")
+        .agg(is_new.cast("int").alias("posts"), F.max("upvotes").alias("top_score"))
+    )
+    return catch_up(touched_posts, counts, process, output_mode="update")

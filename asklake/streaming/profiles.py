@@ -9,7 +9,7 @@ from asklake.runtime.scratch import materialize
 from asklake.sources.schemas import FAVORITES
 from asklake.sources.store import Lake
 from asklake.sources.tables import stream_table
-from asklake.streaming.runner import process_available
+from asklake.streaming.runner import catch_up
 
 _RECENCY = ["export_date", "row_no"]
 _FAVORITE = ["field", "value"]
@@ -40,8 +40,7 @@ def stream_favorite_counts(
         users.upsert(arrived, tag=tag)
 
     exports = user_rows(stream_table(spark, data_dir, "user_exports"), *FAVORITES)
-    process_available(exports, lake, "stream_favorite_counts", process)
-    return counts.read().where(F.col("users") > 0)
+    return catch_up(exports, counts, process).where(F.col("users") > 0)
 
 
 def _votes(profiles: DataFrame, weight: int) -> DataFrame:

@@ -4,20 +4,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from asklake.sources.store import Lake
+from asklake.runtime import filesystem
+from asklake.sources.store import Table
+from asklake.sources.tables import literal_table
 
 
-def process_available(
-    stream: DataFrame, lake: Lake, name: str, process: Callable[[DataFrame, str], None]
-) -> None:
-    """Call ``process`` with every micro-batch that has arrived, and a tag that names the batch.
+def catch_up(
+    stream: DataFrame,
+    target: Table,
+    process: Callable[[DataFrame, str], object],
+    output_mode: str = "append",
+) -> DataFrame:
+    """Let ``process`` bring every micro-batch that has arrived into ``target``, and read that back.
 
-    After a crash Spark replays the last batch with the same rows and tag. Writes that pass the tag
-    on to their table therefore happen exactly once.
+    ``process`` also gets a tag that names the batch. After a crash Spark replays the last batch
+    with the same rows and tag, so writes that pass the tag on to their table happen exactly once.
     """
     query = (
         stream.writeStream.foreachBatch(lambda batch, number: process(batch, f"batch{number}"))
-        .option("checkpointLocation", lake.path("checkpoints", name))
+        .outputMode(output_mode)
+        .option("checkpointLocation", filesystem.join(target.path, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
@@ -25,3 +31,6 @@ def process_available(
         query.awaitTermination()
     finally:
         query.stop()
+    if not target.exists():
+        process(literal_table(stream.sparkSession, [], stream.schema), "empty")
+    return target.read()
