@@ -12,7 +12,9 @@ MAX_TRIES = 8
 ARCS_FOR_ALL_TRIES = 20_000
 
 
-def merge_nodes(neighbours: Neighbours, degrees: dict[Node, float], total: float) -> dict[Node, Node]:
+def merge_nodes(
+    neighbours: Neighbours, degrees: dict[Node, float], total: float
+) -> dict[Node, Node]:
     """Each node's community. ``total`` is the summed degree of the whole graph.
 
     The visiting order matters most on small graphs, so those get several tries.

@@ -1,4 +1,4 @@
-"""Sets of items, one per *node*: as rows, and as arrays where a count has shown them to be small."""
+"""Sets of items, one per *node*: as rows, and as arrays where they were counted to be small."""
 
 from functools import cached_property
 
@@ -72,9 +72,9 @@ class ItemSets:
             pairs.where(has_large).select(*kept, ends[0].alias("smaller"), ends[1].alias("larger"))
         )
         walked = salted_join(oriented, self.edges.toDF("smaller", "item"), ["smaller"])
-        held = materialize(self.unpacked_rows.toDF("larger", "item").withColumn("held", F.lit(True)))
+        held = self.unpacked_rows.toDF("larger", "item").withColumn("held", F.lit(True))
         looked_up = (
-            salted_join(walked, held, ["larger", "item"], "left")
+            salted_join(walked, materialize(held), ["larger", "item"], "left")
             .groupBy(*kept)
             .agg(F.collect_list(F.when(F.col("held"), F.col("item"))).alias("shared"))
         )

@@ -182,3 +182,14 @@ scored AS (
 )
 SELECT *, sum(contribution) OVER () AS modularity, count(*) OVER () AS group_count FROM scored
 """
+
+GRAPH_USER_TOPIC_PATHS = f"""
+SELECT user_id, name, NULL::VARCHAR AS community_id, topic
+FROM ({USER_TOPICS}) JOIN ({USER_NAMES}) USING (user_id)
+"""
+
+GRAPH_BULK_EXPORT = f"""
+SELECT 'nodes' AS element, label AS kind, count(*) AS row_count FROM ({GRAPH_LOAD_NODES}) GROUP BY 2
+UNION ALL
+SELECT 'edges', edge_type, count(*) FROM ({GRAPH_LOAD_EDGES}) GROUP BY 2
+"""

@@ -1,44 +1,40 @@
-"""The way in for raw data: from the collectors' JSON files to the tables that all jobs read."""
+"""Parsing the raw files of a landing bucket into input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from asklake.runtime import filesystem
 from asklake.sources import landing, sinks
+from asklake.sources.lookups import default_lookups
 from asklake.sources.store import Lake
-from asklake.sources.tables import literal_table, read_table
+from asklake.sources.tables import has_table, literal_table, read_table
 
-# Where in the landing bucket each collector leaves its files, and how they are read.
+# For each input table, where its raw files lie in the bucket and how they are read.
 COLLECTIONS = {
     "reddit_posts": ("reddit/reddit_posts*.json", landing.read_post_listings),
     "stack_snapshots": ("stack_exchange/stackexchange_raw_*.json", landing.read_stack_snapshots),
     "trivia_batches": ("trivia_questions/*.json", landing.read_trivia_batches),
-    "wiki_pages": ("wikipedia/*_pages.json", landing.read_wiki_pages),
+    "wiki_pages": ("wikipedia/{*_pages.json,pages}", landing.read_wiki_pages),
     "wiki_qa": ("wikipedia/*qa_pairs.json", landing.read_wiki_articles),
+    "landing_files": ("{reddit/daily_top_posts,users}", landing.read_objects),
 }
-WHOLE_OBJECTS = "{reddit/daily_top_posts,users/names,users/auth,users/public}"
 
 
-def landing_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, json_lines: bool = False
-) -> DataFrame:
-    """Turn the raw files of the landing bucket ``data_dir`` into input tables, and count their rows.
+def landing_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the raw files of the landing bucket ``data_dir`` into input tables, and count the rows.
 
     JSON is parsed once here, so that later jobs scan only the Parquet columns they need. Sources
-    that the bucket doesn't hold are skipped; a broken collection file stops the job.
+    that the bucket doesn't hold are skipped, and a broken collection file stops the job. A folder
+    without ``lookup_lists`` gets the default ones.
     """
-
-    def is_landed(pattern: str) -> bool:
-        return filesystem.matches_anything(spark, filesystem.join(data_dir, pattern))
-
+    lake = Lake(spark, output_dir)
     tables = {
-        name: read(spark, filesystem.join(data_dir, pattern), json_lines)
+        name: read(spark, data_dir, pattern)
         for name, (pattern, read) in COLLECTIONS.items()
-        if is_landed(pattern)
+        if filesystem.matches_anything(spark, filesystem.join(data_dir, pattern))
     }
-    if is_landed(WHOLE_OBJECTS):
-        tables["landing_files"] = landing.read_objects(spark, data_dir, WHOLE_OBJECTS)
+    if not has_table(spark, lake.root, "lookup_lists"):
+        tables["lookup_lists"] = default_lookups(spark)
 
-    lake = Lake(spark, output_dir)
     sizes = []
     for name, rows in tables.items():
         sinks.replace_files(rows, lake.path(f"{name}.parquet"), "parquet")

@@ -1,4 +1,4 @@
-"""The catalogue of the lake's data sets: who owns each, how fresh and how good it is, and its size."""
+"""The catalogue of the lake's data sets: who owns each, and how fresh, good and large it is."""
 
 from functools import reduce
 from typing import NamedTuple
@@ -51,8 +51,8 @@ DATA_SETS = (
 )
 
 
-def metadata_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the catalogue, with each data set's current size, to ``catalog`` as JSON lines."""
+def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per data set, with its current size."""
 
     def parts(table: str) -> DataFrame:
         part = F.col(PART_COLUMNS[table]) if table in PART_COLUMNS else F.lit("")
@@ -74,7 +74,7 @@ def metadata_catalog(spark: SparkSession, data_dir: str, output_dir: str | None
         "zone string, source string, data_quality_score int, table string, part string, "
         "description string, owner string, update_frequency string, tags array<string>",
     )
-    catalog = entries.join(sizes, ["table", "part"], "left").select(
+    return entries.join(sizes, ["table", "part"], "left").select(
         "zone",
         "source",
         "owner",
@@ -84,6 +84,25 @@ def metadata_catalog(spark: SparkSession, data_dir: str, output_dir: str | None
         "description",
         "tags",
     )
+
+
+def metadata_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the catalogue, with each data set's current size, to ``catalog`` as JSON lines."""
+    catalog = catalog_entries(spark, data_dir)
     path = Lake(spark, output_dir).path("catalog")
     sinks.replace_files(catalog.hint("rebalance"), path, "json")
     return spark.read.schema(catalog.schema).json(path)
+
+
+def catalog_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum the catalogue up per zone, to see how size and quality change from zone to zone."""
+    zones = catalog_entries(spark, data_dir).groupBy("zone", "owner")
+    return zones.agg(
+        F.count("*").alias("data_sets"),
+        F.sum("row_count").alias("row_count"),
+        F.avg("data_quality_score").alias("mean_quality"),
+        F.min("data_quality_score").alias("lowest_quality"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("tags")))).alias("tags"),
+    )

@@ -44,14 +44,16 @@ def questions_conform_union(
         {"id": F.concat("site", F.lit(":"), "question_id"), "author": F.col("owner.display_name")}
     )
     results = batches.trivia_results(table("trivia_batches"))
+    results = results.withColumnsRenamed({"category": "topic", "question": "title"})
     sources = {
         "reddit": topical(table("reddit_posts"), "reddit", "subreddit"),
         "stack_exchange": topical(items, "stack_exchange", "site"),
-        "trivia": content_keyed(results.withColumnsRenamed({"category": "topic", "question": "title"})),
+        "trivia": content_keyed(results),
         "wikipedia": content_keyed(generated_pairs(table("wiki_qa"))),
     }
     conformed = (
-        conform(rows.withColumn("source", F.lit(name)), RAW_QUESTION) for name, rows in sources.items()
+        conform(rows.withColumn("source", F.lit(name)), RAW_QUESTION)
+        for name, rows in sources.items()
     )
     records = require(reduce(DataFrame.union, conformed), "id", "title")
     counted = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
@@ -67,9 +69,10 @@ def landing_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
     def table(name: str) -> DataFrame:
         return read_table(spark, data_dir, name)
 
+    items = snapshots.snapshot_items(table("stack_snapshots"))
     sources = [
         ("reddit", table("reddit_posts"), posts.REQUIRED_FIELDS),
-        ("stack_exchange", snapshots.snapshot_items(table("stack_snapshots")), snapshots.REQUIRED_FIELDS),
+        ("stack_exchange", items, snapshots.REQUIRED_FIELDS),
         ("trivia", batches.trivia_results(table("trivia_batches")), batches.REQUIRED_FIELDS),
     ]
     rejected, accepted = [], []

@@ -7,6 +7,7 @@ from asklake.functions.parsing import json_value, parse_json
 from asklake.functions.times import from_epoch, leading_date_folder
 from asklake.operators.dedup import last_per_key
 from asklake.operators.validation import require
+from asklake.plans.questions import question_rows
 from asklake.plans.reddit.posts import REQUIRED_FIELDS
 from asklake.runtime.scratch import materialize
 from asklake.sources import schemas, sinks
@@ -59,7 +60,11 @@ def daily_posts(files: DataFrame) -> DataFrame:
 
 
 def reddit_daily_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: str | None = None,
 ) -> DataFrame:
     """Rebuild the daily posts from all landed files, announced or not, or from one date's files.
 
@@ -101,8 +106,8 @@ def reddit_daily_merge_trusted(
     """
     table = Lake(spark, output_dir).table("trusted_reddit_current", keys=["id"])
     if not table.exists():
-        trusted = read_table(spark, data_dir, "trusted_questions").where(F.col("source") == "reddit")
-        trusted = require(trusted, "id").select("id", "row_no", *_MERGED_COLUMNS)
+        trusted = question_rows(spark, data_dir).where(F.col("source") == "reddit")
+        trusted = trusted.select("id", "row_no", *_MERGED_COLUMNS)
         table.overwrite(last_per_key(trusted, ["id"], ["row_no"]).drop("row_no"))
 
     posts = require(daily_posts(read_table(spark, data_dir, "landing_files")), *REQUIRED_FIELDS)

@@ -55,7 +55,7 @@ def landing_notice_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match daily files with notices, to find files the stream missed and notices without a file."""
+    """Match daily files with notices, to find files the stream missed and stray notices."""
     notices = read_table(spark, data_dir, "landing_notices").distinct()
     announced = (
         announced_files(notices)

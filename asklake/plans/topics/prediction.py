@@ -51,7 +51,9 @@ def fit_topic_model(examples: DataFrame) -> PipelineModel | None:
     return PipelineModel([tokenizer, vectorizer, classifier, namer])
 
 
-def topic_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def topic_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict a topic for each question without a real one, and save the model as ``topic_model``.
 
     A fifth of the labelled rows is held out of training and predicted too, to measure accuracy.

@@ -11,7 +11,7 @@ from asklake.operators.tiles import combine_within
 from asklake.operators.validation import require
 from asklake.plans.graph.similarity import MIN_USER_SIMILARITY
 from asklake.plans.questions import keywords_by, question_rows
-from asklake.plans.users.interests import interest_rows
+from asklake.plans.users.interests import followed_topics, interest_rows
 from asklake.runtime.scratch import materialize
 from asklake.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the topics by how many users follow them."""
-    followed = _followed_topics(spark, data_dir)
+    followed = followed_topics(interest_rows(spark, data_dir))
     audiences = followed.groupBy("topic").agg(F.count_distinct("user_id").alias("frequency"))
     user_count = followed.agg(F.count_distinct("user_id")).scalar()
     return number_rows(audiences, [F.desc("frequency"), "topic"], "rank").select(
@@ -57,7 +57,7 @@ def topic_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     and adds that number to the pairs of topics in it.
     """
     combinations = materialize(
-        _followed_topics(spark, data_dir)
+        followed_topics(interest_rows(spark, data_dir))
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_set("topic")).alias("topics"))
         .groupBy("topics")
@@ -90,7 +90,7 @@ def topic_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     interests = require(interest_rows(spark, data_dir), "topic")
 
     def mentions(kind: str, rows: DataFrame, offered: bool) -> DataFrame:
-        return rows.toDF("topic", "value").withColumns({"kind": F.lit(kind), "side": F.lit(offered)})
+        return rows.select("*", F.lit(kind), F.lit(offered)).toDF("topic", "value", "kind", "side")
 
     def count(kind: str, condition: Column) -> Column:
         return F.count_if((F.col("kind") == kind) & condition)
@@ -131,7 +131,8 @@ def topic_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_LG_K))
 
-    votes = F.percentile_approx(F.when(is_first, F.col("upvotes")), [0.5, 0.95], PERCENTILE_ACCURACY)
+    once_per_row = F.when(is_first, F.col("upvotes"))
+    votes = F.percentile_approx(once_per_row, [0.5, 0.95], PERCENTILE_ACCURACY)
     return rows.groupBy("topic").agg(
         F.count_if(is_first).alias("row_count"),
         distinct_estimate("author").alias("authors"),
@@ -139,7 +140,3 @@ def topic_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         votes[0].alias("upvotes_p50"),
         votes[1].alias("upvotes_p95"),
     )
-
-
-def _followed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return require(interest_rows(spark, data_dir), "topic").select("user_id", "topic")

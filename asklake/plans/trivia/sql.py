@@ -25,3 +25,9 @@ SELECT 'trivia' AS source, category AS topic, question AS title,
     coalesce(keywords, []) AS keywords, correct_answer, incorrect_answers
 FROM questions LEFT JOIN keyword_lists USING (doc)
 """
+
+TRIVIA_BATCHES_LANDING = """
+SELECT response_code, count(*) AS calls, coalesce(sum(len(results)), 0)::BIGINT AS results,
+    response_code = 0 AS landed
+FROM trivia_batches GROUP BY response_code
+"""

@@ -56,7 +56,7 @@ def build_accounts(files: DataFrame) -> DataFrame:
 def accounts_from_names(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Make a demo user base from the name lists, and export its private and sign-in halves as CSV."""
+    """Make demo accounts from the name lists, and export their names and emails as CSV."""
     lake = Lake(spark, output_dir)
     files = read_table(spark, data_dir, "landing_files")
     accounts = lake.table("accounts").overwrite(build_accounts(files))

@@ -7,7 +7,6 @@ from asklake.operators.draws import draw_at_random, draw_by_hash
 from asklake.operators.validation import require
 from asklake.plans.questions import keywords_by
 from asklake.plans.users.exports import latest_profiles, user_rows
-from asklake.sources import sinks
 from asklake.sources.store import Lake
 from asklake.sources.tables import read_table
 
@@ -20,6 +19,11 @@ def interest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return require(read_table(spark, data_dir, "user_interests"), "user_id")
 
 
+def followed_topics(interests: DataFrame) -> DataFrame:
+    """``user_id, topic`` for each interest that has a topic, repeats included."""
+    return require(interests, "topic").select("user_id", "topic")
+
+
 def interest_facts(interests: DataFrame, *kinds: str) -> DataFrame:
     """``user_id, kind, value`` for each ``keyword`` and the named columns, repeats included."""
     keywords = keywords_by(interests, "user_id").select("user_id", F.lit("keyword"), "keyword")
@@ -37,50 +41,58 @@ def keyword_pools(questions: DataFrame) -> DataFrame:
     return keywords_by(require(questions, "topic"), "topic").toDF("pool", "candidate").distinct()
 
 
-def store_interests(exports: DataFrame, questions: DataFrame, lake: Lake) -> DataFrame:
-    """Draw everyone's interests, replace ``user_interests`` and export it as plain Parquet."""
-    pools = keyword_pools(questions)
+def shared_topics(users: DataFrame, pools: DataFrame) -> DataFrame:
+    """Give all ``users`` the same topics, one row each as ``pool``: those with the lowest MD5."""
     by_lot = pools.select("pool").distinct().orderBy(F.md5("pool"), "pool")
-    topics = [row.pool for row in by_lot.limit(TOPICS_PER_USER).collect()]
-    drawers = latest_profiles(exports, "name").select(
-        F.col("user_id").alias("drawer"),
-        "name",
-        F.explode(F.lit(topics).cast("array<string>")).alias("pool"),
-    )
-    drawn = draw_at_random(drawers, pools.where(F.col("pool").isin(topics)), KEYWORDS_PER_TOPIC)
-    interests = drawn.select(
+    topics = [row.pool for row in by_lot.take(TOPICS_PER_USER)]
+    return users.withColumn("pool", F.explode(F.lit(topics).cast("array<string>")))
+
+
+def personal_topics(users: DataFrame, pools: DataFrame) -> DataFrame:
+    """Give every ``drawer`` topics of their own, one row each as ``draw_no, pool``."""
+    one_pool = F.lit("topics")
+    topics = pools.select(one_pool.alias("pool"), F.col("pool").alias("candidate")).distinct()
+    drawn = draw_by_hash(users.withColumn("pool", one_pool), topics, TOPICS_PER_USER)
+    listed = drawn.select(*users.columns, F.posexplode_outer("drawn").alias("draw_no", "pool"))
+    return listed.withColumn("draw_no", F.col("draw_no") + 1)
+
+
+def store_interests(
+    exports: DataFrame, questions: DataFrame, lake: Lake, own_topics: bool = False
+) -> DataFrame:
+    """Draw everyone's interests, and publish them as the table and export ``user_interests``."""
+    pools = keyword_pools(questions)
+    users = latest_profiles(exports, "name").select(F.col("user_id").alias("drawer"), "name")
+    drawers = personal_topics(users, pools) if own_topics else shared_topics(users, pools)
+    interests = draw_at_random(drawers, pools, KEYWORDS_PER_TOPIC).select(
         F.col("drawer").alias("user_id"),
         "name",
         F.col("pool").alias("topic"),
         F.size("drawn").alias("keyword_count"),
         F.col("drawn").alias("keywords"),
     )
-    stored = lake.table("user_interests").overwrite(interests, replace_schema=True)
-    sinks.replace_files(stored, lake.path("user_topic_keywords.parquet"), "parquet")
-    return stored
+    return lake.publish("user_interests", interests)
 
 
 def user_topic_keywords(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, own_topics: bool = False
 ) -> DataFrame:
-    """Build the daily interest table: ten topics for all, and each user's own keywords from them."""
+    """Build the daily interest table: ten topics per user, with their own keywords from each.
+
+    It replaces the table ``user_interests`` and its Parquet export. All users get the same topics,
+    unless ``own_topics`` is set.
+    """
     exports = read_table(spark, data_dir, "user_exports")
     questions = read_table(spark, data_dir, "trusted_questions")
-    return store_interests(exports, questions, Lake(spark, output_dir))
+    return store_interests(exports, questions, Lake(spark, output_dir), own_topics)
 
 
 def user_topics_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw ten topics for each user separately; a user's draw doesn't depend on anyone else."""
-    one_pool = F.lit("topics").alias("pool")
     pools = keyword_pools(read_table(spark, data_dir, "trusted_questions"))
-    topics = pools.select(F.col("pool").alias("candidate")).distinct().select(one_pool, "candidate")
     users = user_rows(read_table(spark, data_dir, "user_exports"))
-    drawers = users.select(F.col("user_id").alias("drawer")).distinct().select("drawer", one_pool)
-    return (
-        draw_by_hash(drawers, topics, TOPICS_PER_USER)
-        .select("drawer", F.posexplode_outer("drawn").alias("index", "topic"))
-        .select(F.col("drawer").alias("user_id"), (F.col("index") + 1).alias("draw_no"), "topic")
-    )
+    drawers = users.select(F.col("user_id").alias("drawer")).distinct()
+    return personal_topics(drawers, pools).toDF("user_id", "draw_no", "topic")
 
 
 def user_keyword_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +100,7 @@ def user_keyword_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Keywords are ranked by a hash of user and keyword, so a list changes only as far as the corpus.
     """
-    followed = require(interest_rows(spark, data_dir), "topic").select("user_id", "topic")
+    followed = followed_topics(interest_rows(spark, data_dir))
     pools = keyword_pools(read_table(spark, data_dir, "trusted_questions"))
     drawn = draw_by_hash(followed.toDF("drawer", "pool").distinct(), pools, KEYWORDS_PER_TOPIC)
     return drawn.select(

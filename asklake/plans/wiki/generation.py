@@ -159,7 +159,7 @@ def wiki_qa_generation(
 
     The run works in ``saves`` instalments and appends each, failures included, to
     ``wiki_qa_attempts``, so a restart pays for no title twice. That table is the result. In the end
-    the old and new articles that have pairs are exported to ``wikipedia/qa_pairs``.
+    the old and new articles that have pairs are exported to ``wikipedia/qa_pairs.json``.
     """
     lake = Lake(spark, output_dir)
     attempts = lake.table("wiki_qa_attempts")
@@ -187,7 +187,7 @@ def wiki_qa_generation(
         attempts.append(_as_attempts(replies))
 
     articles = require(everything_tried(), "qa_pairs")
-    sinks.replace_files(articles, lake.path("wikipedia", "qa_pairs"), "json")
+    sinks.replace_files(articles, lake.path("wikipedia", "qa_pairs.json"), "json")
     article_count, pair_count = articles.agg(F.count("*"), F.sum(F.size("qa_pairs"))).first()
     lake.report("wiki_qa_generation", articles=article_count, pairs=pair_count or 0)
     return attempts.read()

@@ -30,7 +30,7 @@ def surplus_titles(pages: DataFrame) -> DataFrame:
 
 
 def land_pages(pages: DataFrame, path: str) -> bool:
-    """Write the pages as JSON lines per category. False if ``path`` exists, which stays as it is."""
+    """Write the pages as JSON lines per category. False if ``path`` exists; it is left alone."""
     try:
         sinks.write_once(pages.select("category", "title", "content"), path, "json", ["category"])
     except FileExistsError:

@@ -1,36 +1,38 @@
-"""Raw files as the collectors leave them, read into the shape of the input tables.
+"""The raw files of a landing bucket, read into the shape of the input tables.
 
-Paths may be files, folders or glob patterns. A file is one JSON document, or with ``json_lines`` one
-document per line, which is how this library lands data and lets Spark split large files.
+A collector leaves one JSON document per file. This library's own landing jobs leave a folder of the
+same name with ``part-*`` files of JSON lines, which Spark can split. The readers take both, given
+the bucket and a glob pattern within it.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from asklake.functions.evaluation import evaluated_once
-from asklake.functions.parsing import json_value, parse_json
+from asklake.functions.parsing import parse_json
+from asklake.functions.times import from_epoch
 from asklake.operators.ranking import number_rows
 from asklake.runtime import filesystem
 from asklake.sources import schemas
 
-_OBJECT = "path string, modificationTime timestamp, length bigint, content binary"
 
+def read_objects(spark: SparkSession, bucket_dir: str, pattern: str) -> DataFrame:
+    """``landing_files``: each file whole, named by its path within the bucket.
 
-def read_objects(spark: SparkSession, bucket_dir: str, pattern: str = "") -> DataFrame:
-    """The files below a bucket folder, or below ``pattern`` in it, as ``landing_files`` rows."""
-    reader = spark.read.format("binaryFile").schema(_OBJECT).option("recursiveFileLookup", "true")
-    root = filesystem.qualified(spark, bucket_dir)
-    landed_at = F.timestamp_add(
-        "MICROSECOND", F.unix_micros("modificationTime"), F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    )
-    return reader.load(filesystem.join(root, pattern)).select(
-        F.regexp_replace("path", f"^{re.escape(root.rstrip('/'))}/", "").alias("name"),
-        F.lit(root.rstrip("/").rpartition("/")[2]).alias("bucket"),
-        landed_at.alias("landed_at"),
+    A daily document that Spark wrote as ``day=<date>/<part>.txt`` is named ``<date>/<part>.json``,
+    like those of the collector.
+    """
+    root = filesystem.qualified(spark, bucket_dir).rstrip("/")
+    name = F.regexp_replace("path", f"^{re.escape(root)}/", "")
+    files = spark.read.load(filesystem.join(root, pattern), "binaryFile", recursiveFileLookup=True)
+    return files.select(
+        F.regexp_replace(name, r"/day=([\d-]+/part-[^/]+)\.txt\z", "/$1.json").alias("name"),
+        F.lit(root.rpartition("/")[2]).alias("bucket"),
+        from_epoch(F.col("modificationTime").cast("double")).alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
@@ -48,54 +50,64 @@ def csv_files(files: DataFrame, folder: str, columns: Sequence[str]) -> DataFram
     )
 
 
-def read_post_listings(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
+def read_post_listings(spark: SparkSession, bucket_dir: str, pattern: str) -> DataFrame:
     """``reddit_posts`` from documents keyed by subreddit, whatever subreddits they name."""
-    parsed = parse_json(F.col("value"), schemas.POST_LISTINGS)
-    listings = F.when(F.col("parsed.whole"), json_value(F.col("parsed"))).otherwise(
-        F.raise_error(F.concat(F.lit("Not valid JSON: "), "file"))
-    )
+
+    def read(whole_files: bool) -> DataFrame:
+        path = filesystem.join(bucket_dir, pattern)
+        return spark.read.text(path, wholetext=whole_files, recursiveFileLookup=True)
+
+    refusal = F.raise_error(F.concat(F.lit("Not valid JSON: "), "file"))
+    listings = F.when(F.col("parsed.whole"), F.col("parsed.value")).otherwise(refusal)
     posts = (
-        spark.read.text(path, wholetext=not json_lines, recursiveFileLookup=True)
-        .select(*_origin(), parsed.alias("parsed"))
+        _in_both_layouts(read)
+        .withColumn("parsed", parse_json(F.col("value"), schemas.POST_LISTINGS))
         .select("file", "split", F.explode(listings).alias("subreddit", "children"))
         .select("file", "split", "subreddit", F.inline("children.data"))
     )
     return _as_table(posts, "reddit_posts")
 
 
-def read_stack_snapshots(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
+def read_stack_snapshots(spark: SparkSession, bucket_dir: str, pattern: str) -> DataFrame:
     """``stack_snapshots`` from time-stamped lists of site records."""
     name = F.regexp_extract("file", r"[^/]+/stackexchange_raw_[^/]*", 0)
-    records = _read_json(spark, path, schemas.STACK_RECORD, json_lines)
+    records = _read_json(spark, bucket_dir, pattern, schemas.STACK_RECORD)
     return _as_table(records.withColumn("file_name", name), "stack_snapshots")
 
 
-def read_trivia_batches(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
+def read_trivia_batches(spark: SparkSession, bucket_dir: str, pattern: str) -> DataFrame:
     """``trivia_batches`` from answers of the quiz service."""
-    return _as_table(_read_json(spark, path, schemas.TRIVIA_RESPONSE, json_lines), "trivia_batches")
+    answers = _read_json(spark, bucket_dir, pattern, schemas.TRIVIA_RESPONSE)
+    return _as_table(answers, "trivia_batches")
 
 
-def read_wiki_pages(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
-    """``wiki_pages`` from lists of pages named ``<category>_pages.json``; none has a reply yet."""
-    category = F.regexp_extract("file", r"([a-z]+)_pages\.json", 1)
-    pages = _read_json(spark, path, f"{schemas.WIKI_PAGE}, reply string", json_lines)
+def read_wiki_pages(spark: SparkSession, bucket_dir: str, pattern: str) -> DataFrame:
+    """``wiki_pages`` from ``<category>_pages.json`` files or ``category=<category>`` folders."""
+    category = F.regexp_extract("file", r"[a-z]+(?=_pages\.json)|(?<=/category=)[^/]+", 0)
+    pages = _read_json(spark, bucket_dir, pattern, f"{schemas.WIKI_PAGE}, reply string")
     return _as_table(pages.withColumn("category", category), "wiki_pages")
 
 
-def read_wiki_articles(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
+def read_wiki_articles(spark: SparkSession, bucket_dir: str, pattern: str) -> DataFrame:
     """``wiki_qa`` from lists of generated articles."""
-    return _as_table(_read_json(spark, path, schemas.WIKI_ARTICLE, json_lines), "wiki_qa")
+    return _as_table(_read_json(spark, bucket_dir, pattern, schemas.WIKI_ARTICLE), "wiki_qa")
+
 
+def _read_json(spark: SparkSession, bucket_dir: str, pattern: str, schema: str) -> DataFrame:
+    def read(whole_files: bool) -> DataFrame:
+        reader = spark.read.options(mode="FAILFAST", recursiveFileLookup=True)
+        return reader.json(filesystem.join(bucket_dir, pattern), schema, multiLine=whole_files)
 
-def _origin() -> list[Column]:
-    """The file that a record comes from, and where in it the task's split starts."""
-    metadata = F.col("_metadata")
-    return [metadata["file_path"].alias("file"), metadata["file_block_start"].alias("split")]
+    return _in_both_layouts(read)
 
 
-def _read_json(spark: SparkSession, path: str, schema: str, json_lines: bool) -> DataFrame:
-    records = spark.read.json(path, schema, multiLine=not json_lines, mode="FAILFAST")
-    return records.select("*", *_origin())
+def _in_both_layouts(read: Callable[[bool], DataFrame]) -> DataFrame:
+    """The records of whole documents and of JSON lines, with their ``file`` and file ``split``."""
+    source = F.col("_metadata")
+    is_part = source["file_name"].startswith("part-")
+    origin = [source["file_path"].alias("file"), source["file_block_start"].alias("split")]
+    documents, lines = read(True).where(~is_part), read(False).where(is_part)
+    return documents.select("*", *origin).union(lines.select("*", *origin))
 
 
 def _as_table(records: DataFrame, table: str) -> DataFrame:

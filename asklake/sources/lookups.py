@@ -1,11 +1,61 @@
 """The settings in ``lookup_lists``: stop words, and the topic of each subreddit and site."""
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from asklake.sources.schemas import TABLES
+from asklake.sources.tables import literal_table
+
 CATCH_ALL_TOPIC = "Other"
 MAX_STOP_WORDS = 50_000
 
+# The topic that a new lake gives to each collected subreddit and site.
+DEFAULT_TOPICS = {
+    "reddit": {
+        "AskReddit": "General Chat",
+        "NoStupidQuestions": "Advice & Life",
+        "ExplainLikeImFive": "Science",
+        "askscience": "Science",
+        "AskHistorians": "History",
+        "AskMen": "Social & Culture",
+        "AskWomen": "Social & Culture",
+        "Ask_Politics": "Social & Culture",
+        "AskScienceFiction": "Entertainment & Fiction",
+        "AskEngineers": "Engineering",
+        "DoesAnybodyElse": "General Chat",
+        "questions": "General Chat",
+        "ask": "General Chat",
+        "TrueAskReddit": "General Chat",
+    },
+    "stack_exchange": {
+        "stackoverflow": "Tech",
+        "softwareengineering": "Tech",
+        "superuser": "Tech",
+        "askubuntu": "Tech",
+        "movies": "Film",
+        "gaming": "Film",
+        "worldbuilding": "Film",
+        "cooking": "Other",
+        "travel": "Other",
+        "philosophy": "Other",
+    },
+}
+
+# Stop words of a question forum, which a new lake has on top of Spark's English ones.
+FORUM_STOP_WORDS = ("reddit", "ask", "question", "thanks", "please")
+
+
+def default_lookups(spark: SparkSession) -> DataFrame:
+    """The ``lookup_lists`` that a new lake starts with."""
+    words = [*StopWordsRemover.loadDefaultStopWords("english"), *FORUM_STOP_WORDS]
+    entries = [
+        {"list_name": name, "entry": entry, "topic": topic}
+        for name, topics in {**DEFAULT_TOPICS, "stop_word": dict.fromkeys(words)}.items()
+        for entry, topic in topics.items()
+    ]
+    return literal_table(spark, entries, TABLES["lookup_lists"])
+
 
 def stop_words(lookups: DataFrame) -> list[str]:
     """The stop words. They become part of the query plan, so their number is checked."""

@@ -27,16 +27,16 @@ def replace_files(
     rows: DataFrame, path: str, file_format: str, folders: Sequence[str] = (), **options: object
 ) -> None:
     """Write ``rows`` in place of the last export at ``path``."""
-    writer = _writer(rows, file_format, folders).options(partitionOverwriteMode="static", **options)
-    writer.mode("overwrite").save(path)
+    writer = _writer(rows, file_format, folders).mode("overwrite")
+    writer.save(path, partitionOverwriteMode="static", **options)
 
 
 def replace_folders(
     rows: DataFrame, path: str, file_format: str, folders: Sequence[str], **options: object
 ) -> None:
     """Write one subfolder per value of ``folders``, replacing only those that ``rows`` holds."""
-    writer = _writer(rows, file_format, folders).options(partitionOverwriteMode="dynamic", **options)
-    writer.mode("overwrite").save(path)
+    writer = _writer(rows, file_format, folders).mode("overwrite")
+    writer.save(path, partitionOverwriteMode="dynamic", **options)
 
 
 def write_once(rows: DataFrame, path: str, file_format: str, folders: Sequence[str] = ()) -> None:

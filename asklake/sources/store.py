@@ -138,7 +138,7 @@ class Table:
             self._write(self.read(), "full")
 
     def superseded_folders(self) -> list[str]:
-        """The subfolders that the current rows no longer need, for a retention policy to expire."""
+        """The subfolders that the current rows don't need, for a retention policy to expire."""
         current = self._current()
         return [c.path for c in self._attempts() if current and c.number < current[0].number]
 
@@ -215,6 +215,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
+        self.is_lasting = bool(root)
         self.root = str(root) if root else scratch_path(spark)
 
     def path(self, *names: str) -> str:
@@ -225,6 +226,20 @@ class Lake:
         """The table of that name, which need not exist yet."""
         return Table(self.spark, self.path(name), keys, version)
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Create or replace a table that other systems read too, and read it back.
+
+        It is a table of Spark's catalog whose files are the plain export ``<name>.parquet``, so one
+        write serves both. Output that ends with the application stays out of the catalog.
+        """
+        path = filesystem.qualified(self.spark, self.path(f"{name}.parquet"))
+        writer = rows.write.format("parquet").mode("overwrite")
+        if self.is_lasting:
+            writer.saveAsTable(name, path=path)
+        else:
+            writer.save(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def report(self, job: str, **figures: object) -> None:
         """Log a run's figures and keep them in ``reports/<job>.json``."""
         text = json.dumps(figures, default=str, ensure_ascii=False)

@@ -20,14 +20,14 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` (a file or folder) or else the table that a job stored as ``name``.
+    """Read the table that a job stored as ``name``, or else the file or folder ``<name>.parquet``.
 
     So the output folder of one job can be the data folder of the next.
     """
-    path = filesystem.join(data_dir, name)
-    if filesystem.exists(spark, f"{path}.parquet"):
-        return spark.read.schema(TABLES[name]).parquet(f"{path}.parquet")
-    return Table(spark, path).read()
+    stored = Table(spark, filesystem.join(data_dir, name))
+    if stored.exists():
+        return stored.read()
+    return spark.read.schema(TABLES[name]).parquet(f"{stored.path}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
