@@ -15,7 +15,7 @@ PUBLIC_HEADER = (
 MOMENT = datetime(2025, 5, 1, 12)
 
 # These two sort one way by code point and the other way in UTF-16.
-ASTRAL, FULL_WIDTH = "\U0001f600", "Ａ"
+ASTRAL, FULL_WIDTH = "\N{GRINNING FACE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}"
 
 
 def numbered(column: str, rows: list[dict], start: int = 10**9) -> list[dict]:
@@ -98,7 +98,7 @@ _POSTS = [
     post("o2", selftext="PURPLE the\twalrus\n\x0b\x0ctango 12345 one thing", created_utc=0.0),
     post("o3", selftext="?! é", title="purple walrus tango 12345 one thing"),
     post("o4", selftext=" ", title="purple walrus", score=-4, created_utc=4_102_444_799.000001),
-    post("o5", selftext="Café don't_ Kelvin İ a b\x1cc", subreddit="ODD"),
+    post("o5", selftext="Café don't_ \N{KELVIN SIGN}elvin İ a\xa0b\x1cc", subreddit="ODD"),
     post("o6", selftext="filler " * 6_000 + "purple walrus tango", created_utc=1_741_510_800.5),
     post("", author="", title="", subreddit="", score=0, created_utc=5.0),
     post(ASTRAL, score=3, created_utc=86_399.0),
@@ -201,13 +201,13 @@ _RESULTS = [
 
 _PAGES = [
     page("Twin", "Q1: a?\nA1: b", "tech", "later category"),
-    page("Twin", "Q1: c?\r\n A1: d: e　\r\nA2: spare", "sport", ASTRAL * 3_100),
+    page("Twin", "Q1: c?\r\n\xa0A1: d: e\N{EM SPACE}\r\nA2: spare", "sport", ASTRAL * 3_100),
     page("twin", "A0: early\nQ1: f?\nchatter\nAnswer:\nQ2: g?\nA2: h", content=""),
     page("Empty question", "Q1:\nA1: i"),
     page("Unanswered", "Q1: j?\nQ2: k?\nA2: l"),
     page("Bold", "**Q1:** m?\nq1: n?\nQ without colon"),
     page("Blank", ""),
-    page('100% {odd} "\\1" $2', None, content='Quote " and\nbreak %s {0}   end'),
+    page('100% {odd} "\\1" $2', None, content='Quote " and\nbreak %s {0} \N{LINE SEPARATOR} end'),
     page("Tried", "Q1: o?\nA1: p", content=""),
     page("Tried", "Q1: q?\nA1: r", "tech", "red fox jumps over red dog and the fox sleeps"),
 ]

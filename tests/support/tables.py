@@ -1,5 +1,6 @@
 """Writing small input tables, and comparing results with DuckDB."""
 
+import csv
 import json
 from collections import Counter
 from pathlib import Path
@@ -55,6 +56,16 @@ def json_lines(folder: Path) -> list:
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows in all CSV part files below a folder, with the values in their folders' names."""
+    rows = []
+    for part in sorted(folder.rglob("part-*")):
+        named = dict(name.split("=") for name in part.parent.relative_to(folder).parts)
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows += [row | named for row in csv.DictReader(lines)]
+    return rows
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Both hold the same rows equally often, in any order and with floats to nine digits."""
     found, wanted = (

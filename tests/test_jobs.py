@@ -1,6 +1,6 @@
 """What holds for every job: it agrees with its SQL, and it copes with empty tables."""
 
-import importlib
+import importlib.util
 
 import pytest
 
