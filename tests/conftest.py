@@ -40,7 +40,7 @@ def data_dir(spark, generated_data, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def larger_data_dir(generated_data) -> str:
-    """Tables with enough rows to judge estimates and models."""
+    """Tables with enough rows to measure estimates and models."""
     return str(generated_data / "sf0.01")
 
 

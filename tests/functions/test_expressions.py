@@ -76,7 +76,7 @@ def test_only_real_times_are_read_from_names(apply):
 def test_json_must_be_exactly_one_value(apply):
     # Broken on purpose for the test, except the first.
     texts = [' {"a": 1} ', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1', "{'a': 1}", "", None]
-    found = apply(lambda value: parsing.json_value(parsing.parse_json(value, "struct<a int>")), texts)
+    found = apply(lambda raw: parsing.json_value(parsing.parse_json(raw, "struct<a int>")), texts)
     assert found == [(1,), *[None] * 6]
 
 

@@ -18,7 +18,8 @@ def groups_of(communities) -> dict:
 
 
 def test_two_weakly_joined_cliques_are_two_communities(spark):
-    edges = {(f"{side}{a}", f"{side}{b}"): 1.0 for side in "lr" for a, b in combinations(range(5), 2)}
+    pairs = list(combinations(range(5), 2))
+    edges = {(f"{side}{a}", f"{side}{b}"): 1.0 for side in "lr" for a, b in pairs}
     edges["l0", "r0"] = 0.1
     communities = louvain(stored_edges(spark, edges))
     groups = groups_of(communities)

@@ -79,7 +79,8 @@ def test_intersections_of_packed_and_unpacked_sets(spark):
     wanted = list(combinations([*plain, "missing"], 2))
     pairs = spark.createDataFrame(wanted, ["node", "other"])
     pairs = pairs.join(sets.packed, "node", "left").join(sets.packed_as_other, "other", "left")
-    found = [(r.node, r.other, r.shared and sorted(r.shared)) for r in sets.intersect(pairs).collect()]
+    rows = sets.intersect(pairs).collect()
+    found = [(row.node, row.other, row.shared and sorted(row.shared)) for row in rows]
     expected = [(a, b, sorted(plain[a] & plain[b]) if b in plain else None) for a, b in wanted]
     assert sorted(found) == sorted(expected)
 
@@ -121,5 +122,6 @@ def test_best_offers_equal_brute_force(spark, monkeypatch, limits):
     expected = []
     for seeker, sought in seekers.items():
         scored = sorted((-len(sought & items), standings[node]) for node, items in offers.items())
-        expected += [(seeker, offer, -n, rank) for rank, (n, offer) in enumerate(scored[:3], 1) if n]
+        best = enumerate(scored[:3], start=1)
+        expected += [(seeker, offer, -lack, rank) for rank, (lack, offer) in best if lack]
     assert sorted(found.collect()) == sorted(expected)

@@ -33,7 +33,11 @@ def test_the_audit_trail_shows_what_each_overwrite_left(spark, output_dir):
     wide = spark.range(3).selectExpr("'b' AS source", "id")
     requests = [Overwrite(narrow), Overwrite(wide), Overwrite(wide, replace_schema=True)]
     trail = trusted_zone.apply_overwrites(Lake(spark, output_dir).table("guarded"), requests)
-    assert sorted(trail.collect()) == [(1, True, 2, 1, "a"), (2, False, 2, 1, "a"), (3, True, 3, 2, "b")]
+    assert sorted(trail.collect()) == [
+        (1, True, 2, 1, "a"),
+        (2, False, 2, 1, "a"),
+        (3, True, 3, 2, "b"),
+    ]
 
 
 def test_the_catalogue_counts_every_data_set_and_adds_up_by_zone(spark, data_dir, output_dir):

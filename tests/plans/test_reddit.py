@@ -55,7 +55,8 @@ def test_landing_a_day_again_replaces_that_day_only(spark, inbox, output_dir):
         return [listed["data"]["id"] for listed in document["odd"]]
 
     def posts(score):
-        return numbered("listing_no", [post(f"{d}/{score}", score=score, created_utc=d * 86_400.0) for d in (0, 1)], score)
+        rows = [post(f"{day}/{score}", score=score, created_utc=day * 86_400.0) for day in (0, 1)]
+        return numbered("listing_no", rows, start=score)
 
     reddit_daily_top_landing(spark, add_rows(inbox, reddit_posts=posts(10)), output_dir)
     data_dir = add_rows(inbox, reddit_posts=posts(20))
@@ -72,7 +73,8 @@ def test_backfilling_a_date_replaces_that_date_only(spark, inbox, output_dir):
     reddit_daily_backfill(spark, data_dir, output_dir)
     add_rows(inbox, landing_files=files("late"))
     posts = reddit_daily_backfill(spark, data_dir, output_dir, run_date="2025-05-02").collect()
-    assert sorted((p.ingest_date.day, p.id) for p in posts) == [(1, "early"), (2, "early"), (2, "late")]
+    stored = sorted((row.ingest_date.day, row.id) for row in posts)
+    assert stored == [(1, "early"), (2, "early"), (2, "late")]
 
 
 def test_a_merge_is_whole_or_absent_and_can_be_repeated(spark, inbox, output_dir):

@@ -27,7 +27,8 @@ def test_held_out_topics_are_predicted_by_the_saved_model(spark, larger_data_dir
     tested = [row for row in predicted if row.role == "test"]
     accuracy = sum(row.topic == row.predicted_topic for row in tested) / len(tested)
     assert accuracy >= 0.55
-    assert report(output_dir, "topic_prediction") == {"test_rows": len(tested), "accuracy": accuracy}
+    figures = {"test_rows": len(tested), "accuracy": accuracy}
+    assert report(output_dir, "topic_prediction") == figures
 
     titles = read_table(spark, larger_data_dir, "trusted_questions").select("row_no", "title")
     again = PipelineModel.load(f"{output_dir}/topic_model").transform(titles.dropna())

@@ -19,7 +19,10 @@ from tests.support.tables import (
 
 def test_both_account_exports_hold_the_same_accounts(spark, data_dir, output_dir):
     made = rows_of(accounts.accounts_from_names(spark, data_dir, output_dir))
-    exports = {"private_users": ["id", "first_name", "last_name", "username"], "auth_users": ["id", "email"]}
+    exports = {
+        "private_users": ["id", "first_name", "last_name", "username"],
+        "auth_users": ["id", "email"],
+    }
     for name, columns in exports.items():
         as_text = [{c: "" if row[c] is None else str(row[c]) for c in columns} for row in made]
         assert_same_rows(csv_rows(Path(output_dir, "csv", name)), as_text)
@@ -67,7 +70,8 @@ def test_documents_reach_the_writer_in_bounded_batches(spark, inbox, output_dir,
 
 def test_all_technology_combinations_are_stored(spark, data_dir, output_dir):
     accounts.account_documents_load(spark, data_dir, output_dir)
-    stored = {row.id: row[1:] for row in Lake(spark, output_dir).table("tech_dummy").read().collect()}
+    combinations = Lake(spark, output_dir).table("tech_dummy").read()
+    stored = {row.id: row[1:] for row in combinations.collect()}
     assert stored == {str(n): tuple(digit == "1" for digit in f"{n:05b}") for n in range(32)}
 
 

@@ -50,11 +50,14 @@ def test_prompts_hold_their_parts_verbatim(spark, data_dir):
 
 def test_recorded_replies_stand_in_for_the_model(spark, data_dir):
     answers = generation.wiki_qa_model_answers(spark, data_dir)
-    expected = f"SELECT page_no, outcome, if(outcome = 'no_reply', 5, 1) AS attempts FROM ({sql.PARSED_REPLIES})"
+    expected = f"""
+        SELECT page_no, outcome, if(outcome = 'no_reply', 5, 1) AS attempts
+        FROM ({sql.PARSED_REPLIES})
+    """
     assert_same_rows(answers.select("page_no", "outcome", "attempts"), query(data_dir, expected))
 
 
-def test_a_restart_asks_only_about_titles_that_were_not_saved(spark, inbox, output_dir, monkeypatch):
+def test_a_restart_asks_only_about_unsaved_titles(spark, inbox, output_dir, monkeypatch):
     pages = numbered("page_no", [page(f"Page {n}", None) for n in range(20)])
     data_dir = add_rows(inbox, wiki_pages=pages)
     with crash_writing("wiki_qa_attempts", after_writes=1):
@@ -74,7 +77,8 @@ def test_a_quota_counts_earlier_and_failed_attempts(spark, inbox, output_dir):
     data_dir = add_rows(inbox, wiki_pages=numbered("page_no", pages), wiki_qa=[earlier])
     for _ in range(2):
         attempts = generation.wiki_qa_generation(spark, data_dir, output_dir, quota=3).collect()
-        assert Counter(row[1:3] for row in attempts) == {("film", "failed"): 2, ("tech", "failed"): 3}
+        counts = Counter((row.category, row.status) for row in attempts)
+        assert counts == {("film", "failed"): 2, ("tech", "failed"): 3}
     assert json_lines(Path(output_dir, "wikipedia")) == [earlier]
 
 

@@ -140,7 +140,8 @@ _FILES = [
     ),
     landed(
         "users/public/odd.csv",
-        f"{PUBLIC_HEADER}\nTrue,,None,Odd,a,b,c,d,e,f,g,h,i,1\nTrue,True,True,,a,b,c,d,e,f,g,h,i,2\n"
+        f"{PUBLIC_HEADER}\nTrue,,None,Odd,a,b,c,d,e,f,g,h,i,1\n"
+        "True,True,True,,a,b,c,d,e,f,g,h,i,2\n"
         'False,False,False,odd,,None,"x, y",d,e,f,g,h,i,\nFalse,True,,Odd,,,,,,,,,,07\n',
     ),
 ]
@@ -188,9 +189,10 @@ _SNAPSHOTS = [
     _snapshot("20250601_250000", "odd", None),
 ]
 
+_ESCAPED = "Who&#039;s &quot;red fox&quot; &amp;quot; &nope; R&D?"
 _RESULTS = [
-    _result("Who&#039;s &quot;red fox&quot; &amp;quot; &nope; R&D?", incorrect_answers=["&lt;", None]),
-    _result("Who&#039;s &quot;red fox&quot; &amp;quot; &nope; R&D?", "later"),
+    _result(_ESCAPED, incorrect_answers=["&lt;", None]),
+    _result(_ESCAPED, "later"),
     _result("&#x1F600; &Eacute;&eacute; &#150; &#0; &#99999999999; &copy", category="A &amp; B"),
     _result("No answer here", None, incorrect_answers=[]),
     _result("echo echo echo"),
