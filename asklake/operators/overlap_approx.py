@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from asklake.functions.hashing import lane
 from asklake.operators.ranking import top_k
 from asklake.operators.sets import ItemSets, most_similar_first, overlap_coefficient
-from asklake.operators.skew import find_hot_keys, salted_join
+from asklake.operators.skew import find_hot_keys, salted_join, spread
 from asklake.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -92,7 +92,7 @@ def _introductions(sets: ItemSets, depth: int) -> DataFrame:
 
 
 def _shortlists(sets: ItemSets, depth: int, length: int) -> DataFrame:
-    """``node, other_hashes``. A set too large to pack gets a shortlist for each of its parts."""
+    """``node, other_hash``. A set too large to pack gets a shortlist for each of its parts."""
 
     def most_promising(own_sizes: pa.Array, hashes: pa.Array, sizes: pa.Array) -> pa.Array:
         ends = np.cumsum(hashes.value_lengths().to_numpy())[:-1]
@@ -108,21 +108,19 @@ def _shortlists(sets: ItemSets, depth: int, length: int) -> DataFrame:
     part = lane(["item"], F.ceil(F.col("size") / sets.max_packed)).alias("part")
     choose = F.arrow_udf(most_promising, "array<bigint>")
     chosen = choose("size", F.flatten("met.hashes"), F.flatten("met.sizes"))
-    return materialize(
+    shortlisted = (
         salted_join(sets.rows, _introductions(sets, depth), ["item"], hot=sets.hot_items)
         .groupBy("node", "size", part)
         .agg(F.collect_list(F.struct("hashes", "sizes")).alias("met"))
-        .select("node", chosen.alias("other_hashes"))
+        .select("node", F.explode(chosen).alias("other_hash"))
     )
+    return materialize(shortlisted if sets.all_packed else shortlisted.distinct())
 
 
-def _verify(sets: ItemSets, shortlists: DataFrame) -> DataFrame:
+def _verify(sets: ItemSets, shortlisted: DataFrame) -> DataFrame:
     """The exact similarity of the shortlisted pairs. A hash collision only adds a candidate."""
-    candidates = shortlists.select("node", F.explode("other_hashes").alias("other_hash"))
-    hot = find_hot_keys(candidates, ["other_hash"])
-    if not sets.all_packed:
-        candidates = candidates.distinct()
     others = sets.packed_as_other.withColumn("other_hash", F.xxhash64("other"))
-    pairs = salted_join(candidates, others, ["other_hash"], hot=hot).join(sets.packed, "node")
-    shared = sets.intersect(pairs.where(F.col("node") != F.col("other")))
+    hot = find_hot_keys(shortlisted, ["other_hash"])
+    pairs = salted_join(spread(shortlisted), others, ["other_hash"], hot=hot)
+    shared = sets.intersect(pairs.where(F.col("node") != F.col("other")).join(sets.packed, "node"))
     return shared.withColumn("similarity", overlap_coefficient(F.size("shared")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from asklake.functions.text import or_empty
 from asklake.operators.sets import ItemSets
-from asklake.operators.skew import find_hot_keys, salted_join
+from asklake.operators.skew import find_hot_keys, salted_join, spread
 from asklake.operators.undirected import to_arcs
 from asklake.plans.graph.links import PAIR, pair_writes
 from asklake.plans.users.exports import is_choice, latest_profiles
@@ -19,8 +19,9 @@ class LinkedPairs:
     """The distinct pairs of linked users, some of whom are linked to a large share of the rest."""
 
     def __init__(self, links: DataFrame):
-        self.pairs = materialize(pair_writes(links).select(*PAIR).distinct())
-        self.hubs = find_hot_keys(to_arcs(self.pairs, PAIR), ["user_a"])
+        pairs = materialize(pair_writes(links).select(*PAIR).distinct())
+        self.pairs = spread(pairs)
+        self.hubs = find_hot_keys(to_arcs(pairs, PAIR), ["user_a"])
 
     def with_both(self, users: DataFrame, how: str = "inner") -> DataFrame:
         """The pairs with the ``users`` row of each end, as the structs ``a`` and ``b``."""

@@ -11,13 +11,14 @@ from asklake.operators.validation import require
 from asklake.plans.users.exports import NO_CHOICE, TECH_COMBINATIONS, chosen_favorites, tech_flags
 from asklake.runtime.scratch import materialize
 from asklake.sources import sinks
-from asklake.sources.landing import csv_files
+from asklake.sources.landing import csv_lines
 from asklake.sources.schemas import FAVORITES, PROFILE_FLAGS
 from asklake.sources.store import Lake
 from asklake.sources.tables import read_table
 
 EMAIL_DOMAIN = "mail.invalid"
 WRITE_BATCH_SIZE = 499
+LINE_ORDER = ("file_name", "position")
 PUBLIC_COLUMNS = (*PROFILE_FLAGS, "username", *FAVORITES, "tech_dummy_id")
 
 # The interest that a user must have to name each favourite.
@@ -36,16 +37,15 @@ FLAG_OF_FAVORITE = {
 
 def build_accounts(files: DataFrame) -> DataFrame:
     """One numbered account for every first name with every last name of the same name list."""
-    lists = csv_files(files, "users/names/", ["first_name", "last_name"])
-    lists = lists.withColumn("group_size", F.size("lines").cast("long"))
+    lines = materialize(csv_lines(files, "users/names/", ["first_name", "last_name"]))
+    lists = lines.groupBy("file_name").agg(F.count("*").alias("group_size"))
     lists = running_offset(lists, ["file_name"], F.col("group_size") * F.col("group_size"), "start")
-    lines = lists.select("start", "group_size", F.posexplode("lines").alias("position", "line"))
 
-    first, last = F.col("left.line.first_name"), F.col("right.line.last_name")
+    first, last = F.col("left.first_name"), F.col("right.last_name")
     place = F.col("left.position") * F.col("left.group_size") + F.col("right.position")
     username = F.concat(F.lower(first), F.lower(last))
-    return combine_within(lines, "start").select(
-        (F.col("start") + place).alias("id"),
+    return combine_within(lines.join(lists, "file_name"), "file_name").select(
+        (F.col("left.start") + place).alias("id"),
         first,
         last,
         username.alias("username"),
@@ -113,19 +113,12 @@ def auth_import_records(
     """
     files = read_table(spark, data_dir, "landing_files")
     lines = materialize(
-        csv_files(files, "users/auth/", ["uid", "email", "password"])
-        .select("file_name", F.posexplode("lines").alias("position", "line"))
-        .select(
-            "line.uid",
-            "line.email",
-            F.lit(salt).alias("password_salt"),
-            hmac_sha256(F.col("line.password"), salt).alias("password_hash"),
-            "file_name",
-            "position",
-        )
+        csv_lines(files, "users/auth/", ["uid", "email", "password"])
+        .withColumn("password_salt", F.lit(salt))
+        .withColumn("password_hash", hmac_sha256(F.col("password"), salt))
+        .drop("password")
     )
-    line_order = ["file_name", "position"]
-    records = last_per_key(require(lines, "uid"), ["uid"], line_order).drop(*line_order)
+    records = last_per_key(require(lines, "uid"), ["uid"], LINE_ORDER).drop(*LINE_ORDER)
     lake = Lake(spark, output_dir)
     stored = lake.table("auth_import_records").overwrite(records)
 
@@ -168,17 +161,9 @@ def user_documents_load(
     Only a username's last line is written. ``batch_no`` is the batch that this line falls in when
     all lines are taken in order, and ``writes`` counts the lines that it stands for.
     """
-    files = csv_files(read_table(spark, data_dir, "landing_files"), "users/public/", PUBLIC_COLUMNS)
-    files = files.withColumn("lines", F.filter("lines", lambda line: line["username"].isNotNull()))
-    files = materialize(files.withColumn("line_count", F.size("lines")))
-    sizes = files.select("file_name", "line_count")
-    starts = running_offset(sizes, ["file_name"], F.col("line_count"), "start")
-    lines = (
-        files.join(starts, "file_name")
-        .select("start", F.posexplode("lines").alias("position", "line"))
-        .select((F.col("start") + F.col("position")).alias("line_no"), "line.*")
-        .fillna("")
-    )
+    files = read_table(spark, data_dir, "landing_files")
+    named = materialize(require(csv_lines(files, "users/public/", PUBLIC_COLUMNS), "username"))
+    lines = running_offset(named.fillna(""), LINE_ORDER, F.lit(1), "line_no").drop(*LINE_ORDER)
     documents = last_per_key(lines, ["username"], ["line_no"], F.count("*").alias("writes")).select(
         "username",
         F.expr(f"line_no div {WRITE_BATCH_SIZE}").alias("batch_no"),
@@ -189,7 +174,7 @@ def user_documents_load(
     )
     lake = Lake(spark, output_dir)
     collection = load_documents(documents, lake, "public_users", "username", writer)
-    lake.report("user_documents_load", lines=sizes.agg(F.sum("line_count")).first()[0] or 0)
+    lake.report("user_documents_load", lines=named.count())
     return collection
 
 

@@ -1,5 +1,8 @@
 """Folder look-ups through the session's Hadoop file systems, so any path Spark reads will do."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -49,12 +52,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder that is removed again when the application ends."""
-    path = join(parent, name)
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that is removed when the application ends. An existing one is refused."""
+    filesystem, location = _create_new(spark, path)
+    filesystem.deleteOnExit(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a folder that is removed when the block ends. An existing one is refused."""
+    filesystem, location = _create_new(spark, path)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)
+
+
+def _create_new(spark: SparkSession, path: str):
     filesystem, location = _resolve(spark, path)
     if filesystem.exists(location):
         raise FileExistsError(path)
     filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+    return filesystem, location

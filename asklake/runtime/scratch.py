@@ -6,7 +6,9 @@ choose join strategies from.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ from asklake.runtime import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,14 +35,26 @@ def scratch_path(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
     if owner not in _own_folders:
-        name = f"asklake-{uuid.uuid4().hex}"
-        _own_folders[owner] = filesystem.make_temporary_folder(spark, parent, name)
+        folder = filesystem.join(parent, f"asklake-{uuid.uuid4().hex}")
+        filesystem.make_temporary_folder(spark, folder)
+        _own_folders[owner] = folder
     return filesystem.join(_own_folders[owner], uuid.uuid4().hex)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized inside the block when it ends, not only with the application."""
+    with filesystem.temporary_folder(spark, scratch_path(spark)) as folder:
+        outer = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(outer)
+
+
 def materialize(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and return a scan of the stored result, partitioned by ``folders``."""
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+    spark, scope = rows.sparkSession, _scoped_folder.get()
+    path = filesystem.join(scope, uuid.uuid4().hex) if scope else scratch_path(spark)
     rows.write.partitionBy(*folders).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -14,8 +14,10 @@ DEFAULT_SETTINGS = {
     ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # With a class loader per session, every stream compiles its generated code anew.
+    # These let streams and iterative jobs reuse generated code instead of compiling it anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

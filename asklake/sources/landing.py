@@ -37,16 +37,19 @@ def read_objects(spark: SparkSession, bucket_dir: str, pattern: str) -> DataFram
     )
 
 
-def csv_files(files: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
-    """``file_name, lines`` for the CSV objects in ``folder``: the lines after the header, parsed.
+def csv_lines(files: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
+    """The lines below the header of the CSV objects in ``folder``, parsed into ``columns``.
 
-    Fields are text as written, and null if empty. A field may not contain a line break.
+    Each also has its ``file_name`` and its ``position`` from 0. Fields are text as written, and
+    null if empty. A field may not contain a line break.
     """
     schema = ", ".join(f"{column} string" for column in columns)
     body = F.filter(F.split("content", "\r?\n"), lambda line, index: (index > 0) & (line != ""))
-    lines = F.transform(body, lambda line: F.from_csv(line, schema, {"escape": '"'}))
-    return files.where(F.col("name").startswith(folder) & F.col("name").endswith(".csv")).select(
-        F.col("name").alias("file_name"), evaluated_once(lines).alias("lines")
+    return (
+        files.where(F.col("name").startswith(folder) & F.col("name").endswith(".csv"))
+        .select(F.col("name").alias("file_name"), F.posexplode(body).alias("position", "line"))
+        .withColumn("fields", evaluated_once(F.from_csv("line", schema, {"escape": '"'})))
+        .select("file_name", "position", "fields.*")
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from asklake.runtime import filesystem
+from asklake.runtime.scratch import scratch_scope
 from asklake.sources.store import Table
 from asklake.sources.tables import literal_table
 
@@ -20,8 +21,13 @@ def catch_up(
     ``process`` also gets a tag that names the batch. After a crash Spark replays the last batch
     with the same rows and tag, so writes that pass the tag on to their table happen exactly once.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            process(batch, f"batch{number}")
+
     query = (
-        stream.writeStream.foreachBatch(lambda batch, number: process(batch, f"batch{number}"))
+        stream.writeStream.foreachBatch(run_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", filesystem.join(target.path, "_checkpoint"))
         .trigger(availableNow=True)

@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from asklake.runtime.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from asklake.runtime import filesystem
+from asklake.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
@@ -11,6 +12,21 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_its_own_tables_only(spark):
+    before = materialize(spark.range(1)).inputFiles()
+    with scratch_scope(spark):
+        inside = materialize(spark.range(1)).inputFiles()
+    after = materialize(spark.range(1)).inputFiles()
+    kept = [filesystem.exists(spark, files[0]) for files in (before, inside, after)]
+    assert kept == [True, False, True]
+
+
+def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError), filesystem.temporary_folder(spark, str(tmp_path)):
+        pass
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
