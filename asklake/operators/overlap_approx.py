@@ -29,6 +29,8 @@ PANEL_SIZE = 200
 MIN_SIMILARITY_SHARE = 0.93
 MIN_SERVED_SHARE = 0.985
 
+_HOLDER = np.dtype([("hash", ">i8"), ("size", ">i8")])
+
 
 def approximate_top_overlaps(
     sets: ItemSets, k: int, min_similarity: float, depth: int = FIRST_DEPTH
@@ -78,41 +80,46 @@ def _all_partners(sets: ItemSets, on_panel: Column) -> DataFrame:
 
 
 def _introductions(sets: ItemSets, depth: int) -> DataFrame:
-    """Per shared item, the ``hashes`` and ``sizes`` of its smallest and its largest holders."""
+    """Per shared item, its smallest and its largest ``holders`` as a string of ``_HOLDER`` bytes.
+
+    They are copied to every node that has the item, and bytes are far cheaper to copy than arrays.
+    """
     lot = F.xxhash64("item", "node")
     smallest = top_k(sets.rows, ["item"], ["size", lot], depth)
     largest = top_k(sets.rows, ["item"], [F.desc("size"), lot], depth // SMALL_HOLDERS_PER_LARGE)
-    holders = F.collect_set(F.struct(F.xxhash64("node").alias("hash"), "size"))
+    fields = (F.lpad(F.hex(field), 16, "0") for field in (F.xxhash64("node"), "size"))
+    holders = F.collect_set(F.concat(*fields))
     return (
         smallest.union(largest)
         .groupBy("item")
-        .agg(holders["hash"].alias("hashes"), holders["size"].alias("sizes"))
-        .where(F.size("hashes") > 1)
+        .agg(F.unhex(F.array_join(holders, "")).alias("holders"))
+        .where(F.length("holders") > _HOLDER.itemsize)
     )
 
 
 def _shortlists(sets: ItemSets, depth: int, length: int) -> DataFrame:
     """``node, other_hash``. A set too large to pack gets a shortlist for each of its parts."""
 
-    def most_promising(own_sizes: pa.Array, hashes: pa.Array, sizes: pa.Array) -> pa.Array:
-        ends = np.cumsum(hashes.value_lengths().to_numpy())[:-1]
-        met = (np.split(lists.flatten().to_numpy(), ends) for lists in (hashes, sizes))
-        shortlists = []
-        for own_size, met_hashes, met_sizes in zip(own_sizes.to_numpy(), *met):
-            others, first, shared = np.unique(met_hashes, return_index=True, return_counts=True)
-            similarity = shared / np.minimum(met_sizes[first], own_size)
-            # The node may meet itself, which takes up one more place.
-            shortlists.append(others[np.lexsort((-met_sizes[first], -similarity))[: length + 1]])
-        return pa.array(shortlists, pa.list_(pa.int64()))
+    def most_promising(own_size: int, introductions: list[bytes]) -> np.ndarray:
+        met = np.frombuffer(b"".join(introductions), _HOLDER)
+        hashes = met["hash"].astype(np.int64)
+        others, first, shared = np.unique(hashes, return_index=True, return_counts=True)
+        sizes = met["size"][first]
+        best_first = np.lexsort((-sizes, -shared / np.minimum(sizes, own_size)))
+        # The node may meet itself, which takes up one more place.
+        return others[best_first[: length + 1]]
+
+    @F.arrow_udf("array<bigint>")
+    def shortlist(own_sizes: pa.Array, introductions: pa.Array) -> pa.Array:
+        lists = map(most_promising, own_sizes.to_pylist(), introductions.to_pylist())
+        return pa.array(lists, pa.list_(pa.int64()))
 
     part = lane(["item"], F.ceil(F.col("size") / sets.max_packed)).alias("part")
-    choose = F.arrow_udf(most_promising, "array<bigint>")
-    chosen = choose("size", F.flatten("met.hashes"), F.flatten("met.sizes"))
     shortlisted = (
         salted_join(sets.rows, _introductions(sets, depth), ["item"], hot=sets.hot_items)
         .groupBy("node", "size", part)
-        .agg(F.collect_list(F.struct("hashes", "sizes")).alias("met"))
-        .select("node", F.explode(chosen).alias("other_hash"))
+        .agg(F.collect_list("holders").alias("met"))
+        .select("node", F.explode(shortlist("size", "met")).alias("other_hash"))
     )
     return materialize(shortlisted if sets.all_packed else shortlisted.distinct())
 
