@@ -31,14 +31,15 @@ def best_offers(
 ) -> DataFrame:
     """Each seeker's best offers as ``seeker, offer, matched, rank``.
 
-    ``seekers`` has a seeker and the list of its distinct items, and ``holdings`` a node and one of
-    its items. ``standings`` gives each node the unique value that it is offered as; ties in
+    ``seekers`` has a seeker and the list of its distinct items, and ``holdings`` a node and a list
+    of its items. ``standings`` gives each node the unique value that it is offered as; ties in
     ``matched`` go to the one that sorts first. ``crowd`` only shifts work, never the result.
     """
     seekers = seekers.toDF("seeker", "sought").withColumn("number", F.monotonically_increasing_id())
     seekers, standings = materialize(seekers), standings.toDF("node", "offer")
     sets = ItemSets(holdings, MAX_OFFER_ITEMS)
     offers = sets.packed.where(F.col("items").isNotNull()).join(standings, "node")
+    offers = offers.withColumn("items", F.sort_array("items"))
     # Of offers with the very same items only the best k can ever be chosen.
     offers = materialize(top_k(offers, ["items"], ["offer"], k).select("offer", "items"))
 

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from asklake.functions.hashing import lane
 from asklake.operators.ranking import top_k
 from asklake.operators.sets import ItemSets, most_similar_first, overlap_coefficient
 from asklake.operators.skew import find_hot_keys, salted_join, spread
@@ -114,10 +113,9 @@ def _shortlists(sets: ItemSets, depth: int, length: int) -> DataFrame:
         lists = map(most_promising, own_sizes.to_pylist(), introductions.to_pylist())
         return pa.array(lists, pa.list_(pa.int64()))
 
-    part = lane(["item"], F.ceil(F.col("size") / sets.max_packed)).alias("part")
     shortlisted = (
         salted_join(sets.rows, _introductions(sets, depth), ["item"], hot=sets.hot_items)
-        .groupBy("node", "size", part)
+        .groupBy("node", "size", sets.part())
         .agg(F.collect_list("holders").alias("met"))
         .select("node", F.explode(shortlist("size", "met")).alias("other_hash"))
     )

@@ -1,56 +1,98 @@
-"""Sets of items, one per *node*: as rows, and as arrays where they were counted to be small."""
+"""Sets of items, one per *node*, from a table of two columns: a node and a list of its items.
+
+A node may have many rows, and repeats and nulls are dropped. Working on whole lists is much cheaper
+than on one row per item, so lists are used wherever a count has shown them to be bounded.
+"""
 
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from asklake.functions.hashing import lane
 from asklake.operators.skew import HotKeys, find_hot_keys, salted_join
 from asklake.runtime.scratch import materialize
 
+MAX_MERGED_LISTS = 64
 MAX_PACKED_ITEMS = 1_000
 
 
+def distinct_items(lists: DataFrame) -> DataFrame:
+    """The distinct ``node, item`` rows."""
+    merged, loose = _merge(lists)
+    rows = merged.select("node", F.explode_outer("items").alias("item")).dropna()
+    return rows if loose is None else rows.union(loose)
+
+
+def _merge(lists: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``node, items`` for the nodes with few lists, and ``node, item`` for any with many."""
+    lists, loose = lists.toDF("node", "items").where(F.col("node").isNotNull()), None
+    crowded = lists.groupBy("node").count().where(F.col("count") > MAX_MERGED_LISTS)
+    if not crowded.isEmpty():
+        counted = salted_join(lists, materialize(crowded), ["node"], "left")
+        lists, many = counted.where(F.isnull("count")), counted.where(F.isnotnull("count"))
+        loose = many.select("node", F.explode("items").alias("item")).dropna().distinct()
+    items = F.array_compact(F.array_distinct(F.flatten(F.collect_list("items"))))
+    return lists.groupBy("node").agg(items.alias("items")), loose
+
+
 class ItemSets:
-    """The sets in a table of two columns, node and item. Repeats and nulls are dropped."""
+    """The sets, stored for repeated use. Those of up to ``max_packed`` items are *packed*."""
 
-    def __init__(self, edges: DataFrame, max_packed: int = MAX_PACKED_ITEMS):
-        self.edges = materialize(edges.toDF("node", "item").dropna().distinct())
-        self.hot_nodes = find_hot_keys(self.edges, ["node"])
+    def __init__(self, lists: DataFrame, max_packed: int = MAX_PACKED_ITEMS):
         self.max_packed = max_packed
-
-    @cached_property
-    def hot_items(self) -> HotKeys:
-        """The items that a large share of the nodes holds."""
-        return find_hot_keys(self.edges, ["item"])
+        self._is_large = F.col("size") > max_packed
+        merged, loose = _merge(lists)
+        parts = merged.select("node", F.size("items").cast("long").alias("size"), "items")
+        if loose is not None:
+            loose = materialize(loose)
+            sizes = loose.groupBy("node").agg(F.count("*").alias("size"))
+            in_parts = salted_join(loose, sizes, ["node"]).groupBy("node", "size", self.part())
+            parts = parts.union(in_parts.agg(F.collect_list("item")).drop("part"))
+        self._parts = materialize(parts)
+
+    def part(self) -> Column:
+        """For ``rows``: a key that cuts a large set into parts the size of a packed one."""
+        return lane(["item"], F.ceil(F.col("size") / self.max_packed)).alias("part")
 
     @cached_property
     def rows(self) -> DataFrame:
-        """``node, item, size``, with the size of the node's set."""
-        sizes = self.edges.groupBy("node").agg(F.count("*").alias("size"))
-        return salted_join(self.edges, sizes, ["node"], hot=self.hot_nodes)
+        """``node, size, item``, with the size of the node's set."""
+        return self._parts.select("node", "size", F.explode("items").alias("item"))
 
-    @cached_property
-    def packed(self) -> DataFrame:
-        """``node, size, items``. The items are sorted, or null for a set too large to pack."""
-        fits = F.col("size") <= self.max_packed
-        items = F.when(fits, F.sort_array(F.collect_list(F.when(fits, F.col("item")))))
-        return materialize(self.rows.groupBy("node", "size").agg(items.alias("items")))
+    @property
+    def unpacked_rows(self) -> DataFrame:
+        """``node, item`` for the sets that are too large to pack."""
+        return self.rows.where(self._is_large).drop("size")
 
     @cached_property
-    def all_packed(self) -> bool:
-        """Whether no set is too large to pack."""
-        return self.packed.where(F.col("size") > self.max_packed).isEmpty()
+    def packed(self) -> DataFrame:
+        """``node, size, items`` for each non-empty set; the items of a large one are null."""
+        small = self._parts.where(F.col("size").between(1, self.max_packed))
+        if self.all_packed:
+            return small
+        large = materialize(self._parts.where(self._is_large).drop("items").distinct())
+        return small.unionByName(large, allowMissingColumns=True)
 
     @property
     def packed_as_other(self) -> DataFrame:
         """``packed`` as ``other, other_size, other_items``, for the second end of a pair."""
         return self.packed.toDF("other", "other_size", "other_items")
 
-    @property
-    def unpacked_rows(self) -> DataFrame:
-        """``node, item`` for the sets that are too large to pack."""
-        return self.rows.where(F.col("size") > self.max_packed).select("node", "item")
+    @cached_property
+    def all_packed(self) -> bool:
+        """Whether no set is too large to pack."""
+        return self._parts.where(self._is_large).isEmpty()
+
+    @cached_property
+    def hot_nodes(self) -> HotKeys:
+        """The nodes that have a large share of all ``rows``."""
+        return {} if self.all_packed else find_hot_keys(self.rows, ["node"])
+
+    @cached_property
+    def hot_items(self) -> HotKeys:
+        """The items that a large share of the nodes holds."""
+        return find_hot_keys(self.rows, ["item"])
 
     def intersect(self, pairs: DataFrame) -> DataFrame:
         """Replace the items of both ends of distinct ``pairs`` by those that are ``shared``.
@@ -71,7 +113,7 @@ class ItemSets:
         oriented = materialize(
             pairs.where(has_large).select(*kept, ends[0].alias("smaller"), ends[1].alias("larger"))
         )
-        walked = salted_join(oriented, self.edges.toDF("smaller", "item"), ["smaller"])
+        walked = salted_join(oriented, self.rows.drop("size").toDF("smaller", "item"), ["smaller"])
         held = self.unpacked_rows.toDF("larger", "item").withColumn("held", F.lit(True))
         looked_up = (
             salted_join(walked, materialize(held), ["larger", "item"], "left")

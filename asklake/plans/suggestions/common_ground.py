@@ -9,11 +9,13 @@ from asklake.operators.skew import find_hot_keys, salted_join, spread
 from asklake.operators.undirected import to_arcs
 from asklake.plans.graph.links import PAIR, pair_writes
 from asklake.plans.users.exports import is_choice, latest_profiles
-from asklake.plans.users.interests import interest_facts, interest_rows
+from asklake.plans.users.interests import interest_rows
 from asklake.runtime.scratch import materialize
 from asklake.sources.schemas import FAVORITES, PROFILE_FLAGS
 from asklake.sources.tables import read_table
 
+_TOPIC, _KEYWORD = "t", "k"
+
 
 class LinkedPairs:
     """The distinct pairs of linked users, some of whom are linked to a large share of the rest."""
@@ -46,20 +48,22 @@ def pair_shared_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     interests = interest_rows(spark, data_dir)
     topic_counts = interests.groupBy("user_id").agg(F.count_distinct("topic").alias("topics"))
 
-    # Both kinds share one set per user, with each value behind the initial of its kind.
-    item = F.concat(F.substring("kind", 1, 1), "value")
-    sets = ItemSets(interest_facts(interests, "topic").select("user_id", item))
+    # Both kinds share one set per user, with each value behind a mark of its kind.
+    def marked(values: Column | str, mark: str) -> Column:
+        return F.transform(or_empty(values), lambda value: F.concat(F.lit(mark), value))
 
-    def shared(kind: str) -> Column:
-        items = F.filter("shared", lambda item: item.startswith(kind[0]))
+    def shared(mark: str) -> Column:
+        items = F.filter("shared", lambda item: item.startswith(mark))
         return F.transform(items, lambda item: F.substr(item, F.lit(2)))
 
+    items = F.concat(marked(F.array("topic"), _TOPIC), marked("keywords", _KEYWORD))
+    sets = ItemSets(interests.select("user_id", items))
     fewer_topics = F.least(F.zeroifnull("a.topics"), F.zeroifnull("b.topics"))
     return linked.with_shared(linked.with_both(topic_counts, "left"), sets).select(
         *PAIR,
-        shared("topic").alias("shared_topics"),
-        shared("keyword").alias("shared_keywords"),
-        F.try_divide(F.size(shared("topic")), fewer_topics).alias("topic_overlap"),
+        shared(_TOPIC).alias("shared_topics"),
+        shared(_KEYWORD).alias("shared_keywords"),
+        F.try_divide(F.size(shared(_TOPIC)), fewer_topics).alias("topic_overlap"),
     )
 
 

@@ -50,11 +50,11 @@ def pair_question_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     Votes decide between questions that cover equally many.
     """
     questions = question_rows(spark, data_dir)
-    keywords = ItemSets(keywords_by(interest_rows(spark, data_dir), "user_id"))
+    keywords = ItemSets(interest_rows(spark, data_dir).select("user_id", "keywords"))
     linked = LinkedPairs(read_table(spark, data_dir, "user_links"))
     best = best_offers(
         linked.with_shared(linked.pairs, keywords).select(F.struct(*PAIR), "shared"),
-        keywords_by(questions, "id"),
+        questions.select("id", "keywords"),
         _standings(questions),
         QUESTIONS_PER_PAIR,
     )

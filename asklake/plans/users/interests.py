@@ -1,9 +1,11 @@
 """Giving users topics and keywords from the question corpus, and reading those interests back."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from asklake.functions.text import or_empty
 from asklake.operators.draws import draw_at_random, draw_by_hash
+from asklake.operators.sets import distinct_items
 from asklake.operators.validation import require
 from asklake.plans.questions import keywords_by
 from asklake.plans.users.exports import latest_profiles, user_rows
@@ -24,13 +26,6 @@ def followed_topics(interests: DataFrame) -> DataFrame:
     return require(interests, "topic").select("user_id", "topic")
 
 
-def interest_facts(interests: DataFrame, *kinds: str) -> DataFrame:
-    """``user_id, kind, value`` for each ``keyword`` and the named columns, repeats included."""
-    keywords = keywords_by(interests, "user_id").select("user_id", F.lit("keyword"), "keyword")
-    others = require(interests.unpivot("user_id", list(kinds), "kind", "value"), "value")
-    return others.union(keywords)
-
-
 def user_names(interests: DataFrame) -> DataFrame:
     """``user_id, name``; of several names the smallest is used."""
     return interests.groupBy("user_id").agg(F.min("name").alias("name"))
@@ -113,14 +108,16 @@ def user_keyword_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_interest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each user's interest rows into one profile with all their topics and keywords."""
-
-    def values_of(kind: str) -> Column:
-        return F.when(F.col("kind") == kind, F.col("value"))
-
-    facts = interest_facts(interest_rows(spark, data_dir), "user_id", "name", "topic").distinct()
-    return facts.groupBy("user_id").agg(
-        F.min(values_of("name")).alias("name"),
-        F.count(values_of("name")).alias("name_count"),
-        F.sort_array(F.collect_list(values_of("topic"))).alias("topics"),
-        F.sort_array(F.collect_list(values_of("keyword"))).alias("keywords"),
+    interests = interest_rows(spark, data_dir)
+    keywords = distinct_items(interests.select("user_id", "keywords")).toDF("user_id", "keyword")
+    keyword_lists = keywords.groupBy("user_id").agg(F.collect_list("keyword").alias("keywords"))
+    return (
+        interests.groupBy("user_id")
+        .agg(
+            F.min("name").alias("name"),
+            F.count_distinct("name").alias("name_count"),
+            F.sort_array(F.collect_set("topic")).alias("topics"),
+        )
+        .join(keyword_lists, "user_id", "left")
+        .withColumn("keywords", F.sort_array(or_empty("keywords")))
     )

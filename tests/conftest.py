@@ -17,6 +17,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the zone, so the tests run in one with daylight saving time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # The tests run thousands of tiny queries, for which compiling and describing cost most.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("asklake tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -27,6 +27,11 @@ def test_two_weakly_joined_cliques_are_two_communities(spark):
     assert communities.modularity() == pytest.approx(graphs.modularity(edges, groups))
 
 
+def test_faint_communities_are_recovered_by_refinement(spark):
+    edges = graphs.planted_graph(groups=8, size=100, inside=0.12, across=0.02)
+    graphs.assert_good_split(edges, groups_of(louvain(stored_edges(spark, edges))))
+
+
 def test_distributed_levels_alone_come_near_sequential_louvain(spark):
     edges = graphs.planted_graph(groups=60, size=12, inside=0.6, across=0.002)
     edges |= {("hub", f"n{n:04d}"): 0.3 for n in range(0, 720, 3)}

@@ -9,7 +9,7 @@ import pytest
 from asklake.operators import matching
 from asklake.operators.overlap import top_overlaps
 from asklake.operators.overlap_approx import approximate_top_overlaps
-from asklake.operators.sets import ItemSets
+from asklake.operators.sets import ItemSets, distinct_items
 
 
 def random_sets(count: int, items: int, largest: int, seed: int = 0) -> dict[str, set[str]]:
@@ -22,9 +22,11 @@ def random_sets(count: int, items: int, largest: int, seed: int = 0) -> dict[str
     }
 
 
-def as_edges(spark, sets: dict[str, set[str]]):
-    edges = [(node, item) for node, items in sets.items() for item in items]
-    return spark.createDataFrame([*edges, edges[0], ("0", None)], "node string, item string")
+def as_lists(spark, sets: dict[str, set[str]]):
+    """One list per item, so that large sets have many lists, and some repeats and nulls."""
+    lists = [(node, [item]) for node, items in sets.items() for item in items]
+    noise = [lists[0], ("0", [None]), ("1", None), ("without items", []), (None, [""])]
+    return spark.createDataFrame(lists + noise, "node string, items array<string>")
 
 
 def overlap(a: set, b: set) -> float:
@@ -53,7 +55,7 @@ def test_exact_lists_equal_brute_force(spark, items, largest, max_rare_holders):
     sets = random_sets(500, items, largest)
     sets["5 holds everything"] = set().union(*sets.values())
     sets |= {f"3 copy {n}": {"", "1", "item5"} for n in range(20)}
-    found = top_overlaps(as_edges(spark, sets), 4, 0.3, max_rare_holders)
+    found = top_overlaps(ItemSets(as_lists(spark, sets)), 4, 0.3, max_rare_holders)
     assert sorted(found.collect()) == best_lists(sets, 4, 0.3)
 
 
@@ -62,20 +64,27 @@ def test_exact_lists_where_no_set_contains_another(spark):
         node: items | {f"only in {node}, {n}" for n in range(1 + int(node) % 3)}
         for node, items in random_sets(500, 10, 5).items()
     }
-    assert sorted(top_overlaps(as_edges(spark, sets), 4, 0.2).collect()) == best_lists(sets, 4, 0.2)
+    found = top_overlaps(ItemSets(as_lists(spark, sets)), 4, 0.2)
+    assert sorted(found.collect()) == best_lists(sets, 4, 0.2)
 
 
 def test_an_item_that_everyone_holds_pairs_nobody_up(spark):
     count = 60_000
     nodes = spark.range(count).selectExpr("format_string('%05d', id) AS node")
-    edges = nodes.selectExpr("node", "explode(array('hot', node)) AS item")
-    partners = dict(top_overlaps(edges, 2, 0.2).groupBy("other").count().collect())
+    sets = ItemSets(nodes.selectExpr("node", "array('hot', node)"))
+    partners = dict(top_overlaps(sets, 2, 0.2).groupBy("other").count().collect())
     assert partners == {"59999": count - 1, "59998": count - 1, "59997": 2}
 
 
+def test_distinct_items_of_nodes_with_few_and_with_many_lists(spark):
+    plain = {"few": {"a", ""}, "many": {str(n) for n in range(100)}}
+    found = distinct_items(as_lists(spark, plain).union(as_lists(spark, plain)))
+    assert sorted(found.collect()) == sorted((node, item) for node in plain for item in plain[node])
+
+
 def test_intersections_of_packed_and_unpacked_sets(spark):
-    plain = random_sets(12, 30, 15)
-    sets = ItemSets(as_edges(spark, plain), max_packed=5)
+    plain = random_sets(12, 30, 15) | {"many lists": {f"item{n}" for n in range(100)}}
+    sets = ItemSets(as_lists(spark, plain), max_packed=5)
     wanted = list(combinations([*plain, "missing"], 2))
     pairs = spark.createDataFrame(wanted, ["node", "other"])
     pairs = pairs.join(sets.packed, "node", "left").join(sets.packed_as_other, "other", "left")
@@ -87,7 +96,7 @@ def test_intersections_of_packed_and_unpacked_sets(spark):
 
 def test_approximate_search_deepens_until_it_is_good(spark, caplog):
     plain = {node: items for node, items in random_sets(500, 60, 30).items() if len(items) > 6}
-    sets = ItemSets(as_edges(spark, plain), max_packed=20)
+    sets = ItemSets(as_lists(spark, plain), max_packed=20)
     with caplog.at_level(logging.INFO, "asklake"):
         found = approximate_top_overlaps(sets, 5, 0.1, depth=12).collect()
     best = best_lists(plain, 5, 0.1)
@@ -114,7 +123,7 @@ def test_best_offers_equal_brute_force(spark, monkeypatch, limits):
     standings = {node: int(node) * 7 % 400 for node in offers}
     found = matching.best_offers(
         spark.createDataFrame([(name, list(items)) for name, items in seekers.items()]),
-        as_edges(spark, offers),
+        as_lists(spark, offers),
         spark.createDataFrame(list(standings.items())),
         k=3,
         crowd=12,
