@@ -12,11 +12,11 @@ import logging
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from asklake.operators.ranking import top_k
-from asklake.operators.sets import ItemSets, most_similar_first, overlap_coefficient
+from asklake.operators.sets import ItemSets, most_similar_first, overlap_coefficient, part_of_set
 from asklake.operators.skew import find_hot_keys, salted_join, spread
 from asklake.runtime.scratch import materialize
 
@@ -24,7 +24,9 @@ log = logging.getLogger(__name__)
 
 FIRST_DEPTH = 32
 SMALL_HOLDERS_PER_LARGE = 3
+ITEMS_PER_SHORTLIST = 1_000
 PANEL_SIZE = 200
+MAX_BROADCAST_PANEL_ITEMS = 1_000_000
 MIN_SIMILARITY_SHARE = 0.93
 MIN_SERVED_SHARE = 0.985
 
@@ -45,9 +47,10 @@ def approximate_top_overlaps(
         best = top_k(similar, ["node"], most_similar_first(), k)
         return best.select("node", "other", "similarity")
 
-    panel = sets.packed.select("node").orderBy(F.xxhash64("node"), "node").take(PANEL_SIZE)
+    panel = sets.packed.drop("items").orderBy(F.xxhash64("node"), "node").take(PANEL_SIZE)
     on_panel = F.col("node").isin([row.node for row in panel])
-    possible = _score(best_lists(_all_partners(sets, on_panel)))
+    panel_items = sum(row.size for row in panel)
+    possible = _score(best_lists(_all_partners(sets, sets.rows.where(on_panel), panel_items)))
     shortlist = 2 * k
     while True:
         found = materialize(best_lists(_verify(sets, _shortlists(sets, depth, shortlist))))
@@ -68,11 +71,14 @@ def _score(panel_lists: DataFrame) -> Row:
     ).first()
 
 
-def _all_partners(sets: ItemSets, on_panel: Column) -> DataFrame:
+def _all_partners(sets: ItemSets, panel_rows: DataFrame, panel_items: int) -> DataFrame:
     others = sets.rows.withColumnsRenamed({"node": "other", "size": "other_size"})
+    if panel_items <= MAX_BROADCAST_PANEL_ITEMS:
+        met = others.join(F.broadcast(panel_rows), "item")
+    else:
+        met = salted_join(others, panel_rows.hint("merge"), ["item"], hot=sets.hot_items)
     return (
-        salted_join(others, sets.rows.where(on_panel), ["item"], hot=sets.hot_items)
-        .where(F.col("node") != F.col("other"))
+        met.where(F.col("node") != F.col("other"))
         .groupBy("node", "size", "other", "other_size")
         .agg(overlap_coefficient(F.count("*")).alias("similarity"))
     )
@@ -97,7 +103,7 @@ def _introductions(sets: ItemSets, depth: int) -> DataFrame:
 
 
 def _shortlists(sets: ItemSets, depth: int, length: int) -> DataFrame:
-    """``node, other_hash``. A set too large to pack gets a shortlist for each of its parts."""
+    """``node, other_hash``. A large set gets a shortlist for each of its parts."""
 
     def most_promising(own_size: int, introductions: list[bytes]) -> np.ndarray:
         met = np.frombuffer(b"".join(introductions), _HOLDER)
@@ -115,11 +121,12 @@ def _shortlists(sets: ItemSets, depth: int, length: int) -> DataFrame:
 
     shortlisted = (
         salted_join(sets.rows, _introductions(sets, depth), ["item"], hot=sets.hot_items)
-        .groupBy("node", "size", sets.part())
+        .groupBy("node", "size", part_of_set(ITEMS_PER_SHORTLIST))
         .agg(F.collect_list("holders").alias("met"))
         .select("node", F.explode(shortlist("size", "met")).alias("other_hash"))
     )
-    return materialize(shortlisted if sets.all_packed else shortlisted.distinct())
+    has_one_each = sets.all_within(ITEMS_PER_SHORTLIST)
+    return materialize(shortlisted if has_one_each else shortlisted.distinct())
 
 
 def _verify(sets: ItemSets, shortlisted: DataFrame) -> DataFrame:

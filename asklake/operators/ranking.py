@@ -26,7 +26,7 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
 
 
 def distinct_top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
-    """``top_k`` of the distinct rows, without a shuffle to find them. Only equal rows may tie."""
+    """``top_k`` of the distinct rows, without a shuffle to find them. Ties share a rank."""
     return _ranked(rows, F.dense_rank(), keys, order, k).distinct()
 
 

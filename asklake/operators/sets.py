@@ -14,7 +14,7 @@ from asklake.operators.skew import HotKeys, find_hot_keys, salted_join
 from asklake.runtime.scratch import materialize
 
 MAX_MERGED_LISTS = 64
-MAX_PACKED_ITEMS = 1_000
+MAX_PACKED_ITEMS = 6_000
 
 
 def distinct_items(lists: DataFrame) -> DataFrame:
@@ -47,14 +47,11 @@ class ItemSets:
         if loose is not None:
             loose = materialize(loose)
             sizes = loose.groupBy("node").agg(F.count("*").alias("size"))
-            in_parts = salted_join(loose, sizes, ["node"]).groupBy("node", "size", self.part())
+            sized = salted_join(loose, sizes, ["node"])
+            in_parts = sized.groupBy("node", "size", part_of_set(max_packed))
             parts = parts.union(in_parts.agg(F.collect_list("item")).drop("part"))
         self._parts = materialize(parts)
 
-    def part(self) -> Column:
-        """For ``rows``: a key that cuts a large set into parts the size of a packed one."""
-        return lane(["item"], F.ceil(F.col("size") / self.max_packed)).alias("part")
-
     @cached_property
     def rows(self) -> DataFrame:
         """``node, size, item``, with the size of the node's set."""
@@ -79,10 +76,14 @@ class ItemSets:
         """``packed`` as ``other, other_size, other_items``, for the second end of a pair."""
         return self.packed.toDF("other", "other_size", "other_items")
 
+    def all_within(self, size: int) -> bool:
+        """Whether no set has more than ``size`` items."""
+        return self._parts.where(F.col("size") > size).isEmpty()
+
     @cached_property
     def all_packed(self) -> bool:
         """Whether no set is too large to pack."""
-        return self._parts.where(self._is_large).isEmpty()
+        return self.all_within(self.max_packed)
 
     @cached_property
     def hot_nodes(self) -> HotKeys:
@@ -123,6 +124,11 @@ class ItemSets:
         return listed.where(~has_large).unionByName(looked_up)
 
 
+def part_of_set(items_per_part: int) -> Column:
+    """For ``ItemSets.rows``: a key that cuts a set into parts of about that many items at most."""
+    return lane(["item"], F.ceil(F.col("size") / items_per_part)).alias("part")
+
+
 def overlap_coefficient(shared: Column | str = "shared") -> Column:
     """The number of shared items divided by the smaller of ``size`` and ``other_size``."""
     return F.try_divide(shared, F.least("size", "other_size"))

@@ -11,7 +11,7 @@ from asklake.plans.reddit import posts
 from asklake.plans.stack import snapshots
 from asklake.plans.trivia import batches
 from asklake.plans.wiki.articles import generated_pairs
-from asklake.sources.lookups import with_topic
+from asklake.sources.lookups import Lookups
 from asklake.sources.store import Lake
 from asklake.sources.tables import read_table
 
@@ -29,12 +29,13 @@ def questions_conform_union(
     Ids can't collide by accident: a site's question number is prefixed with the site, and questions
     that have no id get the SHA-256 of their title.
     """
+    lookups = Lookups(spark, data_dir)
 
     def table(name: str) -> DataFrame:
         return read_table(spark, data_dir, name)
 
     def topical(rows: DataFrame, source: str, origin: str) -> DataFrame:
-        rows = with_topic(rows, table("lookup_lists"), source, origin)
+        rows = lookups.with_topic(rows, source, origin)
         return rows.withColumnRenamed(origin, "original_topic")
 
     def content_keyed(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from asklake.plans.questions import question_rows
 from asklake.plans.reddit.posts import REQUIRED_FIELDS
 from asklake.runtime.scratch import materialize
 from asklake.sources import schemas, sinks
-from asklake.sources.lookups import with_topic
+from asklake.sources.lookups import Lookups
 from asklake.sources.store import Lake
 from asklake.sources.tables import read_table
 
@@ -77,8 +77,8 @@ def reddit_daily_backfill(
     files = read_table(spark, data_dir, "landing_files")
     if run_date:
         files = files.where(F.col("name").startswith(f"{DAILY_PREFIX}{run_date}/"))
-    lookups = read_table(spark, data_dir, "lookup_lists")
-    posts = with_topic(daily_posts(files), lookups, "reddit", "subreddit").select(
+    lookups = Lookups(spark, data_dir)
+    posts = lookups.with_topic(daily_posts(files), "reddit", "subreddit").select(
         *POST_KEY,
         ingest_date("file_name").alias("ingest_date"),
         "topic",
@@ -113,7 +113,7 @@ def reddit_daily_merge_trusted(
     posts = require(daily_posts(read_table(spark, data_dir, "landing_files")), *REQUIRED_FIELDS)
     newest = last_per_key(posts.drop("selftext"), ["id"], POST_KEY)
     arrived = (
-        with_topic(newest, read_table(spark, data_dir, "lookup_lists"), "reddit", "subreddit")
+        Lookups(spark, data_dir).with_topic(newest, "reddit", "subreddit")
         .withColumnsRenamed({"subreddit": "original_topic", "score": "upvotes"})
         .withColumn("keywords", F.lit(None).cast("array<string>"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from asklake.operators.matching import best_offers
 from asklake.operators.ranking import distinct_top_k, top_k
-from asklake.operators.sets import ItemSets
+from asklake.operators.sets import ItemSets, distinct_items
 from asklake.operators.skew import find_hot_keys, salted_join
 from asklake.operators.validation import require
 from asklake.plans.graph.links import PAIR
@@ -35,11 +35,17 @@ def user_question_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     leaders = (
         top_k(offers, wish, ["offer"], QUESTIONS_PER_USER)
         .groupBy(*wish)
-        .agg(F.collect_list("offer").alias("leaders"))
+        .agg(F.sort_array(F.collect_list("offer")).alias("leaders"))
     )
-    wishes = keywords_by(require(interest_rows(spark, data_dir), "topic"), "user_id", "topic")
-    met = salted_join(wishes.distinct(), leaders, wish, hot=find_hot_keys(wishes, wish))
-    candidates = met.select("user_id", F.explode("leaders").alias("offer"))
+    interests = require(interest_rows(spark, data_dir), "topic")
+    wishes = distinct_items(interests.select(F.struct("user_id", "topic"), "keywords"))
+    wishes = wishes.select("node.*", F.col("item").alias("keyword"))
+    hot_wishes = find_hot_keys(keywords_by(interests, "topic"), wish)
+    met = salted_join(wishes, leaders, wish, hot=hot_wishes).select("user_id", "leaders")
+
+    # Likewise, a list can only contribute if its head is among the user's best heads.
+    promising = distinct_top_k(met, ["user_id"], [F.col("leaders")[0]], QUESTIONS_PER_USER)
+    candidates = promising.select("user_id", F.explode("leaders").alias("offer"))
     best = distinct_top_k(candidates, ["user_id"], ["offer"], QUESTIONS_PER_USER)
     return _with_titles(best, questions).select("user_id", *_SUGGESTION)
 

@@ -84,10 +84,11 @@ def public_profiles_generate(
 
     values = chosen_favorites(read_table(spark, data_dir, "user_exports")).distinct()
     choices = materialize(number_rows(values, ["value"], "choice", within=["field"]))
+    one_row_per_field = choices.groupBy("field").count()
     wanted = [F.when(F.col(flag), field) for field, flag in FLAG_OF_FAVORITE.items()]
     favorites = (
         profiles.select("id", F.explode(F.array(*wanted)).alias("field"))
-        .join(choices.groupBy("field").count(), "field")
+        .join(F.broadcast(one_row_per_field), "field")
         .withColumn("choice", draw(F.col("field"), F.col("count")) + 1)
         .join(choices, ["field", "choice"])
         .groupBy("id")

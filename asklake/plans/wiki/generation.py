@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from asklake.functions import dialogue
 from asklake.functions.hashing import lane
 from asklake.operators.ranking import number_rows
-from asklake.operators.skew import salted_join, spread
+from asklake.operators.skew import find_hot_keys, salted_join, spread
 from asklake.operators.validation import require
 from asklake.plans.wiki.pages import first_pages
 from asklake.runtime.scratch import materialize
@@ -70,9 +70,10 @@ def draw_untried_pages(pages: DataFrame, checkpoint: DataFrame, quota: int | Non
     target = F.ceil(F.count("*") / 2) if quota is None else F.lit(quota).cast("long")
     standing = pages.groupBy("category").agg(target.alias("quota"), _tried_titles().alias("done"))
     untried = pages.where(~F.col("tried"))
+    in_draw_order = number_rows(untried, [F.md5("title"), "page_no"], "draw_no", ["category"])
+    hot = find_hot_keys(untried, ["category"])
     return (
-        number_rows(untried, [F.md5("title"), "page_no"], "draw_no", within=["category"])
-        .join(materialize(standing), "category")
+        salted_join(in_draw_order, standing, ["category"], hot=hot)
         .where(F.col("draw_no") <= F.col("quota") - F.col("done"))
         .select("page_no", "category", "title", "draw_no", "quota", "done")
     )

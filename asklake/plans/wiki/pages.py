@@ -7,7 +7,7 @@ from asklake.operators.dedup import first_per_key
 from asklake.operators.skew import spread
 from asklake.plans.questions import ranked_words
 from asklake.sources import schemas, sinks
-from asklake.sources.lookups import stop_words
+from asklake.sources.lookups import Lookups
 from asklake.sources.store import Lake
 from asklake.sources.tables import read_table
 
@@ -79,7 +79,7 @@ def wiki_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_textrank_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most central words of each page's full text, with their TextRank scores."""
-    best = ranked_words("content", stop_words(read_table(spark, data_dir, "lookup_lists")))
+    best = ranked_words("content", Lookups(spark, data_dir).stop_words)
     return (
         spread(read_table(spark, data_dir, "wiki_pages").select("page_no", "content"))
         .select("page_no", F.posexplode(best).alias("index", "word"))

@@ -16,6 +16,9 @@ from asklake.runtime import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups keep the batches of a reader small even where rows hold long lists.
+ROW_GROUP_BYTES = 16 * 1024**2
+
 _own_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
@@ -56,5 +59,5 @@ def materialize(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and return a scan of the stored result, partitioned by ``folders``."""
     spark, scope = rows.sparkSession, _scoped_folder.get()
     path = filesystem.join(scope, uuid.uuid4().hex) if scope else scratch_path(spark)
-    rows.write.partitionBy(*folders).parquet(path)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*folders).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asklake.sources.schemas import TABLES
-from asklake.sources.tables import literal_table
+from asklake.sources.tables import literal_table, read_table
 
 CATCH_ALL_TOPIC = "Other"
-MAX_STOP_WORDS = 50_000
+MAX_ENTRIES = 200_000
 
 # The topic that a new lake gives to each collected subreddit and site.
 DEFAULT_TOPICS = {
@@ -57,21 +57,18 @@ def default_lookups(spark: SparkSession) -> DataFrame:
     return literal_table(spark, entries, TABLES["lookup_lists"])
 
 
-def stop_words(lookups: DataFrame) -> list[str]:
-    """The stop words. They become part of the query plan, so their number is checked."""
-    listed = lookups.where(F.col("list_name") == "stop_word").select("entry")
-    entries = listed.limit(MAX_STOP_WORDS + 1).collect()
-    if len(entries) > MAX_STOP_WORDS:
-        raise ValueError(f"lookup_lists holds more than {MAX_STOP_WORDS} stop words")
-    return sorted(row.entry for row in entries)
+class Lookups:
+    """The lists of a data folder. They are sent to every task, so their size is checked."""
 
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._table = read_table(spark, data_dir, "lookup_lists")
+        entries = self._table.take(MAX_ENTRIES + 1)
+        if len(entries) > MAX_ENTRIES:
+            raise ValueError(f"lookup_lists holds more than {MAX_ENTRIES} entries")
+        self.stop_words = sorted(row.entry for row in entries if row.list_name == "stop_word")
 
-def with_topic(rows: DataFrame, lookups: DataFrame, list_name: str, origin: str) -> DataFrame:
-    """Add the ``topic`` that a list gives to the ``origin`` column, or the catch-all topic.
-
-    The join has no hint: Spark broadcasts the list because it sees that the table is small.
-    """
-    topics = lookups.where(F.col("list_name") == list_name).select(
-        F.col("entry").alias(origin), "topic"
-    )
-    return rows.join(topics, origin, "left").fillna({"topic": CATCH_ALL_TOPIC})
+    def with_topic(self, rows: DataFrame, list_name: str, origin: str) -> DataFrame:
+        """Add the ``topic`` that a list gives to the ``origin`` column, or the catch-all topic."""
+        listed = self._table.where(F.col("list_name") == list_name)
+        topics = F.broadcast(listed.select(F.col("entry").alias(origin), "topic"))
+        return rows.join(topics, origin, "left").fillna({"topic": CATCH_ALL_TOPIC})

@@ -14,7 +14,7 @@ from asklake.plans.reddit.posts import REQUIRED_FIELDS, with_clean_text
 from asklake.runtime.scratch import materialize
 from asklake.runtime.session import parallelism
 from asklake.sources import schemas, sinks
-from asklake.sources.lookups import stop_words, with_topic
+from asklake.sources.lookups import Lookups
 from asklake.sources.store import Lake
 from asklake.sources.tables import read_table, stream_table
 from asklake.streaming.runner import catch_up
@@ -32,7 +32,7 @@ def reddit_daily_stream_to_trusted(
     folder per file. ``trusted_daily_files`` then records each file with its number of rows, and is
     what later notices for the same file are checked against.
     """
-    lake = Lake(spark, output_dir)
+    lake, lookups = Lake(spark, output_dir), Lookups(spark, data_dir)
     trusted, written_files = lake.table("trusted_daily_posts"), lake.table("trusted_daily_files")
 
     def process(notices: DataFrame, tag: str) -> None:
@@ -41,7 +41,6 @@ def reddit_daily_stream_to_trusted(
             done = written_files.read().select(F.col("file_name").alias("name"))
             due = due.join(done, "name", "left_anti")
         files = _files_named(read_table(spark, data_dir, "landing_files"), due)
-        lookups = read_table(spark, data_dir, "lookup_lists")
         posts = trusted.append(_as_trusted(daily.daily_posts(files), lookups), tag)
         _export_csv(posts, lake.path("trusted_daily_csv"))
         written_files.append(posts.groupBy("file_name").agg(F.count("*").alias("rows")), tag)
@@ -57,8 +56,8 @@ def _files_named(files: DataFrame, wanted: DataFrame) -> DataFrame:
     return in_range.join(wanted, ["bucket", "name"], "left_semi")
 
 
-def _as_trusted(posts: DataFrame, lookups: DataFrame) -> DataFrame:
-    return with_topic(posts, lookups, "reddit", "subreddit").select(
+def _as_trusted(posts: DataFrame, lookups: Lookups) -> DataFrame:
+    return lookups.with_topic(posts, "reddit", "subreddit").select(
         *daily.POST_KEY,
         F.lit("reddit").alias("source"),
         "topic",
@@ -142,7 +141,7 @@ def stream_daily_keywords(
     vocabulary = stored.read() if stored.exists() else reddit_vocabulary(spark, data_dir, lake.root)
 
     posts = daily.daily_posts(stream_table(spark, data_dir, "landing_files"))
-    tokens = words("text", stop_words(read_table(spark, data_dir, "lookup_lists"))).alias("tokens")
+    tokens = words("text", Lookups(spark, data_dir).stop_words).alias("tokens")
     posts = with_clean_text(require(posts, *REQUIRED_FIELDS)).select(*daily.POST_KEY, "id", tokens)
     posts = with_rarest_grams(posts, vocabulary, KEYWORDS_PER_POST)
     posts = posts.withColumn("keywords", useful_keywords("keywords"))

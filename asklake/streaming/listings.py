@@ -7,17 +7,17 @@ from asklake.functions.times import from_epoch, utc_day
 from asklake.operators.validation import require
 from asklake.plans.reddit.posts import REQUIRED_FIELDS, newest_copies
 from asklake.runtime.scratch import materialize
-from asklake.sources.lookups import with_topic
+from asklake.sources.lookups import Lookups
 from asklake.sources.store import Lake
-from asklake.sources.tables import read_table, stream_table
+from asklake.sources.tables import stream_table
 from asklake.streaming.runner import catch_up
 
 
 def complete_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of listed posts that have all required fields, with topic and creation time."""
     posts = require(stream_table(spark, data_dir, "reddit_posts"), *REQUIRED_FIELDS)
-    lookups = read_table(spark, data_dir, "lookup_lists")
-    return with_topic(posts, lookups, "reddit", "subreddit").select(
+    lookups = Lookups(spark, data_dir)
+    return lookups.with_topic(posts, "reddit", "subreddit").select(
         "id",
         "listing_no",
         "subreddit",
