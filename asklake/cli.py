@@ -25,10 +25,23 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="the folder of the input tables")
         command.add_argument("--output-dir", help="the folder to write to; else nothing is kept")
         command.add_argument("--show", type=int, default=10, metavar="N", help="rows to print")
+        command.add_argument(
+            "--conf",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="KEY=VALUE",
+            help="a Spark setting, which overrides those of this library",
+        )
         _add_job_options(command, job)
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is not parameter.KEYWORD_ONLY:
@@ -59,9 +72,9 @@ def run_job(
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
-    shown = options.pop("show")
+    shown, settings = options.pop("show"), dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("asklake").setLevel(logging.INFO)
-    result = run_job(build_session(f"asklake {options['job']}"), **options)
+    result = run_job(build_session(f"asklake {options['job']}", settings=settings), **options)
     if shown:
         result.show(shown)

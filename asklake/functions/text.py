@@ -53,16 +53,18 @@ def words(cleaned: Column | str, stop_words: Collection[str] = ()) -> Column:
     return or_empty(F.filter(F.split(cleaned, r"\s+"), lambda word: ~word.isin("", *stop_words)))
 
 
-def grams(tokens: Column) -> Column:
-    """All runs of one, two and three tokens, each joined by single spaces."""
+def runs(tokens: Column, length: int) -> Column:
+    """All runs of ``length`` consecutive tokens, each joined by single spaces."""
+
+    def run(last: Column, start: Column) -> Column:
+        return F.concat_ws(" ", *(tokens[start + step] for step in range(length - 1)), last)
 
-    def runs(length: int) -> Column:
-        def run(last: Column, start: Column) -> Column:
-            return F.concat_ws(" ", *(tokens[start + step] for step in range(length - 1)), last)
+    return F.transform(F.slice(tokens, length, F.size(tokens)), run)
 
-        return F.transform(F.slice(tokens, length, F.size(tokens)), run)
 
-    return F.concat(tokens, runs(2), runs(3))
+def grams(tokens: Column) -> Column:
+    """All runs of one, two and three tokens."""
+    return F.concat(tokens, runs(tokens, 2), runs(tokens, 3))
 
 
 def distinct_grams(tokens: Column) -> Column:

@@ -20,14 +20,12 @@ Total = tuple[Callable[[Column | str], Column], Column | str]
 """One of ``F.sum``, ``F.min`` and ``F.max``, and the value to apply it to."""
 
 
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_ROWS_PER_LANE
-) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys hold more than one task's fair share of ``rows``.
 
     The estimate only steers how work is divided; results never depend on it.
     """
-    fraction = min(1.0, SAMPLED_ROWS_PER_LANE / min_rows)
+    fraction = min(1.0, SAMPLED_ROWS_PER_LANE / MIN_ROWS_PER_LANE)
     heaviest = (
         rows.select(F.xxhash64(*keys).alias("key"))
         .sample(fraction, seed=0)
@@ -39,7 +37,7 @@ def find_hot_keys(
     )
     counts = {key: count for key, count in heaviest}
     fair_share = counts.pop(None, 0) / (2 * parallelism(rows.sparkSession))
-    lane_size = max(min_rows * fraction, fair_share)
+    lane_size = max(MIN_ROWS_PER_LANE * fraction, fair_share)
     return {key: math.ceil(count / lane_size) for key, count in counts.items() if count > lane_size}
 
 

@@ -9,16 +9,23 @@ from tests.support.tables import assert_same_rows, json_lines, table_rows
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
 
 
 def test_every_job_explains_itself(capsys):
     parser = cli.build_parser()
     overview = parser.format_help()
+    documented = Path(__file__).parent.parent.joinpath("docs", "jobs.md").read_text()
     for name in JOBS:
         with pytest.raises(SystemExit):
             parser.parse_args([name, "--help"])
-        assert name in overview and "--data-dir" in capsys.readouterr().out
+        assert name in overview and f"`{name}`" in documented
+        assert "--data-dir" in capsys.readouterr().out
+
+
+def test_spark_settings_may_contain_equals_signs():
+    arguments = ["topic_frequency", "--data-dir=in", "--conf", "a=b=c", "--conf", "d="]
+    assert cli.build_parser().parse_args(arguments).conf == [("a", "b=c"), ("d", "")]
 
 
 def test_options_reach_the_job(data_dir, output_dir, capsys):

@@ -1,12 +1,16 @@
 """What holds for every job: it agrees with its SQL, and it copes with empty tables."""
 
 import importlib.util
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
 from asklake.jobs import JOBS
+from asklake.operators import sets, skew
 from asklake.sources.schemas import TABLES
-from tests.support.tables import add_rows, assert_same_rows, query
+from tests.support.plans import AS_IF_LARGE, settings
+from tests.support.tables import add_rows, assert_same_rows, query, rows_of
 
 # These results have rows even without input: totals, or one row per stage or data set.
 ROWS_WITHOUT_INPUT = {
@@ -19,6 +23,21 @@ ROWS_WITHOUT_INPUT = {
     "zones_full_refresh": 11,
 }
 
+JOBS_THAT_SALT = [
+    "pair_question_suggestions",
+    "question_similarity",
+    "user_similarity",
+    "user_question_suggestions",
+    "pair_shared_interests",
+    "pair_profile_match",
+    "graph_user_topic_paths",
+    "user_link_components",
+    "partition_modularity",
+    "user_interest_profiles",
+    "wiki_quota_sample",
+    "wiki_restore_content",
+]
+
 
 def sql_of(name: str) -> str | None:
     """The statement named like the job, from the ``sql`` module beside it."""
@@ -32,13 +51,42 @@ def empty_data_dir(tmp_path_factory) -> str:
     return add_rows(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_agrees_with_its_sql(spark, data_dir, name):
-    result, expected = JOBS[name](spark, data_dir), query(data_dir, sql_of(name))
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="class")
+def run_ahead(request, spark):
+    """Run the jobs of a class's selected tests side by side, since each leaves most cores idle."""
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+
+    @cache
+    def run_all(data_dir: str) -> dict[str, Future]:
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(run_job, name, data_dir) for name in names}
+
+    def run_job(name: str, data_dir: str) -> list[dict]:
+        return rows_of(JOBS[name](spark, data_dir))
+
+    return lambda name, data_dir: run_all(data_dir)[name].result()
+
+
+class TestAgainstSql:
+    @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
+    def test_rows_and_columns_agree(self, run_ahead, data_dir, name):
+        result, expected = run_ahead(name, data_dir), query(data_dir, sql_of(name))
+        assert_same_rows(result, expected)
+        assert list(result[0]) == list(expected[0])
+
+
+class TestWithHotKeys:
+    @pytest.mark.parametrize("name", JOBS_THAT_SALT)
+    def test_salting_changes_nothing(self, spark, run_ahead, data_dir, monkeypatch, name):
+        monkeypatch.setattr(skew, "MIN_ROWS_PER_LANE", 1)
+        monkeypatch.setattr(skew, "parallelism", lambda session: 200)
+        monkeypatch.setattr(sets, "MAX_MERGED_LISTS", 1)
+        with settings(spark, AS_IF_LARGE):
+            assert_same_rows(run_ahead(name, data_dir), query(data_dir, sql_of(name)))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_data_dir, name):
-    assert len(JOBS[name](spark, empty_data_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+class TestWithEmptyTables:
+    @pytest.mark.parametrize("name", JOBS)
+    def test_only_fixed_rows_remain(self, run_ahead, empty_data_dir, name):
+        assert len(run_ahead(name, empty_data_dir)) == ROWS_WITHOUT_INPUT.get(name, 0)
