@@ -137,17 +137,18 @@ def auth_import_records(
 def load_documents(
     documents: DataFrame, lake: Lake, collection: str, key: str, writer: sinks.BatchWriter | None
 ) -> DataFrame:
-    """Upsert documents by ``key`` in batches that fit a document store's limit on one write.
+    """Hand documents over in batches that fit a document store's limit on one write.
 
-    With a ``writer`` the batches go to that store, and the lake keeps a mirror. Without one, each
-    file of the lake's collection is one batch, ready for a bulk importer.
+    The batches go to ``writer`` or, without one, to ``outbox/<collection>`` as one JSON line each.
+    The lake then upserts the documents by ``key`` into its mirror of the collection.
     """
-    table = lake.table(collection, keys=[key])
-    if writer is None:
-        return table.merge(documents, rows_per_file=WRITE_BATCH_SIZE)
     documents = materialize(documents)
-    sinks.send_in_batches(documents, writer, WRITE_BATCH_SIZE)
-    return table.merge(documents)
+    batches = sinks.in_batches(documents, WRITE_BATCH_SIZE)
+    if writer:
+        sinks.send_batches(batches, writer)
+    else:
+        sinks.replace_files(batches, lake.path("outbox", collection), "json")
+    return lake.table(collection, keys=[key]).merge(documents)
 
 
 def user_documents_load(

@@ -1,10 +1,11 @@
 """Exports for other systems: plain files, and batches for a document store."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, Row
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.types import ArrayType, StructType
 
 # RFC 4180 quoting, padding kept, and times to the microsecond.
 CSV_OPTIONS = {
@@ -54,14 +55,21 @@ def by_folder(rows: DataFrame, *folders: str) -> DataFrame:
     return rows.hint("rebalance", *folders)
 
 
-def send_in_batches(rows: DataFrame, writer: BatchWriter, batch_size: int) -> None:
-    """Call ``writer`` on the executors with lists of at most ``batch_size`` documents.
+def in_batches(rows: DataFrame, batch_size: int) -> DataFrame:
+    """One row per list of at most ``batch_size`` ``documents``, cut without a shuffle."""
 
-    A retried task sends its batches again, so the writer should upsert by key.
-    """
+    def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            bounds = [*range(0, chunk.num_rows, batch_size), chunk.num_rows]
+            documents = pa.ListArray.from_arrays(bounds, chunk.to_struct_array())
+            yield pa.record_batch({"documents": documents})
+
+    return rows.mapInArrow(cut, StructType().add("documents", ArrayType(rows.schema)))
 
-    def send(partition: Iterator[Row]) -> None:
-        while batch := [row.asDict(recursive=True) for row in islice(partition, batch_size)]:
-            writer(batch)
 
-    rows.foreachPartition(send)
+def send_batches(batches: DataFrame, writer: BatchWriter) -> None:
+    """Call ``writer`` on the executors with each of the ``batches``.
+
+    A retried task sends its batches again, so the writer should upsert by key.
+    """
+    batches.foreach(lambda batch: writer(batch.asDict(recursive=True)["documents"]))

@@ -107,18 +107,18 @@ class Table:
         self._check_schema(rows, commits)
         return self._scan([self._write(rows, "append" if commits else "full", tag)], rows.schema)
 
-    def upsert(self, rows: DataFrame, tag: str | None = None, *, rows_per_file: int = 0) -> None:
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once, without reading the table."""
         self._require_keys()
         if tag is not None and self.has_commit(tag):
             return
         commits = self._current()
         self._check_schema(rows, commits)
-        self._write(rows, "upsert" if commits else "full", tag, rows_per_file)
+        self._write(rows, "upsert" if commits else "full", tag)
         if len(commits) >= MAX_UPSERTS_BEFORE_COMPACTION:
             self.compact()
 
-    def merge(self, rows: DataFrame, *, rows_per_file: int = 0) -> DataFrame:
+    def merge(self, rows: DataFrame) -> DataFrame:
         """Upsert those of ``rows`` that aren't stored exactly so already, and read the table back.
 
         This suits loads that offer mostly known rows: repeating one writes no row.
@@ -129,7 +129,7 @@ class Table:
             offered, stored = rows.alias("offered"), self.read().alias("stored")
             same = [F.col(f"offered.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in rows.columns]
             rows = offered.join(stored, same, "left_anti")
-        self.upsert(rows, rows_per_file=rows_per_file)
+        self.upsert(rows)
         return self.read()
 
     def compact(self) -> None:
@@ -155,7 +155,7 @@ class Table:
         return filesystem.exists(self.spark, filesystem.join(commit.path, "_SUCCESS"))
 
     def _current(self) -> list[_Commit]:
-        """The last full commit and the upserts after it."""
+        """The last full commit and those after it."""
         commits = []
         for commit in filter(self._is_complete, reversed(self._attempts())):
             commits.insert(0, commit)
@@ -197,14 +197,10 @@ class Table:
                 f"and brings {sorted(offered - stored)}"
             )
 
-    def _write(
-        self, rows: DataFrame, kind: str, tag: str | None = None, rows_per_file: int = 0
-    ) -> _Commit:
+    def _write(self, rows: DataFrame, kind: str, tag: str | None = None) -> _Commit:
         number = max((commit.number for commit in self._attempts()), default=0) + 1
         path = filesystem.join(self.path, f"{number:08d}-{kind}" + (f"-{tag}" if tag else ""))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(path)
         self._schemas[path] = rows.schema
         return _Commit(number, kind, tag, path)

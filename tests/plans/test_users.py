@@ -10,6 +10,7 @@ from tests.support.tables import (
     add_rows,
     assert_same_rows,
     csv_rows,
+    json_lines,
     query,
     report,
     rows_of,
@@ -65,7 +66,11 @@ def test_documents_reach_the_writer_in_bounded_batches(spark, inbox, output_dir,
     assert max(map(len, batches)) == 499
     assert sorted(sum(batches, [])) == sorted(f"user{n}" for n in range(1_100))
     assert report(output_dir, "user_documents_load") == {"lines": 1_200}
+
     assert_same_rows(accounts.user_documents_load(spark, data_dir, output_dir), loaded)
+    outbox = [batch["documents"] for batch in json_lines(Path(output_dir, "outbox"))]
+    assert max(map(len, outbox)) == 499
+    assert_same_rows(sum(outbox, []), loaded)
 
 
 def test_all_technology_combinations_are_stored(spark, data_dir, output_dir):
