@@ -89,9 +89,9 @@ def _introductions(sets: ItemSets, depth: int) -> DataFrame:
 
     They are copied to every node that has the item, and bytes are far cheaper to copy than arrays.
     """
-    lot = F.xxhash64("item", "node")
-    smallest = top_k(sets.rows, ["item"], ["size", lot], depth)
-    largest = top_k(sets.rows, ["item"], [F.desc("size"), lot], depth // SMALL_HOLDERS_PER_LARGE)
+    # Ties go the same way under every item, so a set that has many copies is still met in full.
+    smallest = top_k(sets.rows, ["item"], ["size", "node"], depth)
+    largest = top_k(sets.rows, ["item"], [F.desc("size"), "node"], depth // SMALL_HOLDERS_PER_LARGE)
     fields = (F.lpad(F.hex(field), 16, "0") for field in (F.xxhash64("node"), "size"))
     holders = F.collect_set(F.concat(*fields))
     return (

@@ -1,5 +1,6 @@
 """Best rows per group and gapless numbering, without sorting a whole group in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,8 @@ from asklake.functions.hashing import lane
 from asklake.runtime.scratch import materialize
 from asklake.runtime.session import parallelism
 
+HEATS_PER_NEXT_HEAT = 200
+
 Order = Sequence[Column | str]
 
 
@@ -19,9 +22,12 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
     most ``k`` rows per task however large it is. For a larger ``k``, parallel heats do the same.
     """
     spark = rows.sparkSession
-    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        heats = rows.withColumn("_heat", lane(rows.columns, parallelism(spark)))
-        rows = _ranked(heats, F.row_number(), [*keys, "_heat"], order, k).select(*rows.columns)
+    is_small = k <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    heats = 1 if is_small else parallelism(spark)
+    while heats > 1:
+        dealt = rows.withColumn("_heat", lane(rows.columns, heats))
+        rows = _ranked(dealt, F.row_number(), [*keys, "_heat"], order, k).select(*rows.columns)
+        heats = math.ceil(heats / HEATS_PER_NEXT_HEAT)
     return _ranked(rows, F.row_number(), keys, order, k)
 
 

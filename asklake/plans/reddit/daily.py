@@ -112,7 +112,7 @@ def reddit_daily_merge_trusted(
 
     posts = require(daily_posts(read_table(spark, data_dir, "landing_files")), *REQUIRED_FIELDS)
     newest = last_per_key(posts.drop("selftext"), ["id"], POST_KEY)
-    arrived = (
+    arrived = materialize(
         Lookups(spark, data_dir).with_topic(newest, "reddit", "subreddit")
         .withColumnsRenamed({"subreddit": "original_topic", "score": "upvotes"})
         .withColumn("keywords", F.lit(None).cast("array<string>"))
@@ -126,7 +126,7 @@ def reddit_daily_merge_trusted(
         refreshed = refreshed.withField(name, F.col("arrived")[name])
     changes = materialize(
         packed(arrived, "arrived")
-        .join(packed(table.read(), "stored"), "id", "left")
+        .join(packed(table.lookup(arrived), "stored"), "id", "left")
         .withColumn("action", F.when(F.col("stored").isNull(), "inserted").otherwise("updated"))
         .withColumn("merged", F.coalesce(refreshed, "arrived"))
         .select("id", "action", "merged.*")

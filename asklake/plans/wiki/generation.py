@@ -30,7 +30,7 @@ def with_prompt(pages: DataFrame) -> DataFrame:
     return pages.withColumns(
         {
             "audience": dialogue.audience(F.col("category")),
-            "excerpt": F.substring("content", 1, EXCERPT_LENGTH),
+            "excerpt": _excerpt("content"),
             "pair_count": F.lit(PAIRS_PER_PAGE),
         }
     ).withColumn(
@@ -174,6 +174,8 @@ def wiki_qa_generation(
     pages, tried = read_table(spark, data_dir, "wiki_pages"), everything_tried()
     if quota is not None:
         pages = pages.join(draw_untried_pages(pages, tried, quota), "page_no", "left_semi")
+    # The prompt and the preview need no more of a page than this, so no more is shuffled.
+    pages = pages.withColumn("content", _excerpt("content"))
     pending = materialize(
         first_pages(pages, "content", "reply")
         .join(tried.select(F.col("article_title").alias("title")).distinct(), "title", "left_anti")
@@ -205,6 +207,10 @@ def _tried_titles() -> Column:
     return F.count_distinct(F.when(F.col("tried"), F.col("title")))
 
 
+def _excerpt(content: str) -> Column:
+    return F.substring(content, 1, EXCERPT_LENGTH)
+
+
 def _preview(content: str) -> Column:
     return F.concat(F.substring(content, 1, PREVIEW_LENGTH), F.lit(PREVIEW_ENDING))
 

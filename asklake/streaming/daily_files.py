@@ -36,11 +36,14 @@ def reddit_daily_stream_to_trusted(
     trusted, written_files = lake.table("trusted_daily_posts"), lake.table("trusted_daily_files")
 
     def process(notices: DataFrame, tag: str) -> None:
-        due = announced_files(notices).select("bucket", "name").distinct()
+        due = materialize(announced_files(notices).select("bucket", "name").distinct())
+        # Names begin with their date, so the range of a batch's names skips most of both scans.
+        in_range = F.col("name").between(*due.agg(F.min("name"), F.max("name")).first())
         if written_files.exists():
-            done = written_files.read().select(F.col("file_name").alias("name"))
+            done = written_files.read().select(F.col("file_name").alias("name")).where(in_range)
             due = due.join(done, "name", "left_anti")
-        files = _files_named(read_table(spark, data_dir, "landing_files"), due)
+        files = read_table(spark, data_dir, "landing_files").where(in_range)
+        files = files.join(due, ["bucket", "name"], "left_semi")
         posts = trusted.append(_as_trusted(daily.daily_posts(files), lookups), tag)
         _export_csv(posts, lake.path("trusted_daily_csv"))
         written_files.append(posts.groupBy("file_name").agg(F.count("*").alias("rows")), tag)
@@ -48,14 +51,6 @@ def reddit_daily_stream_to_trusted(
     return catch_up(stream_table(spark, data_dir, "landing_notices"), trusted, process)
 
 
-def _files_named(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``wanted`` files. Names begin with their date, so their range skips most of the scan."""
-    wanted = materialize(wanted)
-    first, last = wanted.agg(F.min("name"), F.max("name")).first()
-    in_range = files.where(F.col("name").between(first, last))
-    return in_range.join(wanted, ["bucket", "name"], "left_semi")
-
-
 def _as_trusted(posts: DataFrame, lookups: Lookups) -> DataFrame:
     return lookups.with_topic(posts, "reddit", "subreddit").select(
         *daily.POST_KEY,
