@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from asklake.operators.ranking import distinct_top_k, top_k
 from asklake.operators.sets import ItemSets
 from asklake.operators.skew import find_hot_keys, salted_join
+from asklake.operators.validation import require
 from asklake.runtime.scratch import materialize
 
 CROWD = 32
@@ -69,25 +70,25 @@ def _count_shared(many_sets: DataFrame, large_sets: DataFrame) -> DataFrame:
 
 
 def _descend(seekers: DataFrame, offers: DataFrame, k: int, crowd: int) -> DataFrame:
-    def single_items(owners: DataFrame, items: str) -> DataFrame:
-        singles = owners.withColumn("combination", F.explode(items))
-        return singles.withColumn("combination", F.array("combination"))
+    """The candidates that the seekers meet, with repeats, and how many items each has matched."""
+    sought = seekers.select("number", F.explode("sought").alias("item"))
+    offered = offers.withColumn("item", F.explode("items"))
+    # One row per seeker or offer and combination that it holds.
+    held = sought.unionByName(offered, allowMissingColumns=True)
+    held = held.withColumn("combination", F.array("item")).drop("item")
 
-    sought = single_items(seekers, "sought").select("number", "combination")
-    offered = single_items(offers, "items")
     candidates = []
     for length in range(1, MAX_COMBINATION + 1):
-        both_sides = sought.select("combination").union(offered.select("combination"))
-        hot = find_hot_keys(both_sides, ["combination"])
-        is_last = length == MAX_COMBINATION
+        sought = require(held, "number").select("number", "combination")
+        offered = require(held, "offer").drop("number")
+        hot, is_last = find_hot_keys(held, ["combination"]), length == MAX_COMBINATION
         index = materialize(offered if is_last else _leading_offers(offered, k, crowd))
         met = salted_join(sought, index, ["combination"], hot=hot)
         candidates.append(met.select("number", "offer", "items"))
         if is_last or index.where("crowded").isEmpty():
             break
         crowded = index.where(F.col("crowded") & (F.col("rank") == 1)).select("combination")
-        sought = _extend(salted_join(sought, crowded, ["combination"], "left_semi", hot))
-        offered = _extend(salted_join(offered, crowded, ["combination"], "left_semi", hot))
+        held = _extend(salted_join(held, crowded, ["combination"], "left_semi", hot))
 
     matched = F.size(F.array_intersect("sought", "items")).alias("matched")
     met = reduce(DataFrame.union, candidates).join(seekers, "number")

@@ -58,7 +58,9 @@ def salted_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     lanes = _lanes(keys, hot)
-    dealt = rows.withColumn("_lane", lane(rows.columns, lanes))
+    # A recomputed sum may differ in its last digit, and a row must never change lanes on a retry.
+    exact_columns = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
+    dealt = rows.withColumn("_lane", lane(exact_columns, lanes))
     copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 

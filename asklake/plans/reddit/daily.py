@@ -110,27 +110,37 @@ def reddit_daily_merge_trusted(
         trusted = trusted.select("id", "row_no", *_MERGED_COLUMNS)
         table.overwrite(last_per_key(trusted, ["id"], ["row_no"]).drop("row_no"))
 
-    posts = require(daily_posts(read_table(spark, data_dir, "landing_files")), *REQUIRED_FIELDS)
-    newest = last_per_key(posts.drop("selftext"), ["id"], POST_KEY)
-    arrived = materialize(
-        Lookups(spark, data_dir).with_topic(newest, "reddit", "subreddit")
+    files = read_table(spark, data_dir, "landing_files")
+    arrived = materialize(_newest_as_questions(daily_posts(files), Lookups(spark, data_dir)))
+    changes = materialize(_merge_changes(arrived, table.lookup(arrived)))
+    table.upsert(changes.drop("action"))
+    merged = table.read().join(changes.select("id", "action"), "id", "left")
+    return merged.fillna({"action": "kept"}).select("id", "action", *_MERGED_COLUMNS)
+
+
+def _newest_as_questions(posts: DataFrame, lookups: Lookups) -> DataFrame:
+    newest = last_per_key(require(posts, *REQUIRED_FIELDS).drop("selftext"), ["id"], POST_KEY)
+    return (
+        lookups.with_topic(newest, "reddit", "subreddit")
         .withColumnsRenamed({"subreddit": "original_topic", "score": "upvotes"})
         .withColumn("keywords", F.lit(None).cast("array<string>"))
+        .select("id", *_MERGED_COLUMNS)
     )
 
+
+def _merge_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each arrived post: its stored row with fresh counts, or else the post itself."""
+
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("id", F.struct(*_MERGED_COLUMNS).alias(name))
 
     refreshed = F.col("stored")
     for name in _REFRESHED_COLUMNS:
         refreshed = refreshed.withField(name, F.col("arrived")[name])
-    changes = materialize(
+    return (
         packed(arrived, "arrived")
-        .join(packed(table.lookup(arrived), "stored"), "id", "left")
+        .join(packed(stored, "stored"), "id", "left")
         .withColumn("action", F.when(F.col("stored").isNull(), "inserted").otherwise("updated"))
         .withColumn("merged", F.coalesce(refreshed, "arrived"))
         .select("id", "action", "merged.*")
     )
-    table.upsert(changes.drop("action"))
-    merged = table.read().join(changes.select("id", "action"), "id", "left")
-    return merged.fillna({"action": "kept"}).select("id", "action", *_MERGED_COLUMNS)

@@ -1,8 +1,9 @@
-"""Stopping a job at a chosen write, the way a lost application would."""
+"""Failures on purpose: a lost application, and lost executors."""
 
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -25,3 +26,22 @@ def crash_writing(table_name: str, after_writes: int = 0, committed: bool = Fals
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planned crash"):
         patch.setattr(Table, "_write", crashing_write)
         yield
+
+
+@contextmanager
+def losing_executors(spark, every_seconds: float):
+    """Drop all shuffle output, as the loss of every executor would: thrice, as Spark tolerates."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def lose_output():
+        for _ in range(3):
+            if not finished.wait(every_seconds):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    loser = Thread(target=lose_output)
+    loser.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        loser.join()

@@ -1,4 +1,4 @@
-"""What holds for every job: it agrees with its SQL, and it copes with empty tables."""
+"""Whole jobs against their SQL: as they are, with hot keys, empty tables and lost executors."""
 
 import importlib.util
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -9,6 +9,7 @@ import pytest
 from asklake.jobs import JOBS
 from asklake.operators import sets, skew
 from asklake.sources.schemas import TABLES
+from tests.support.crashes import losing_executors
 from tests.support.plans import AS_IF_LARGE, settings
 from tests.support.tables import add_rows, assert_same_rows, query, rows_of
 
@@ -90,3 +91,10 @@ class TestWithEmptyTables:
     @pytest.mark.parametrize("name", JOBS)
     def test_only_fixed_rows_remain(self, run_ahead, empty_data_dir, name):
         assert len(run_ahead(name, empty_data_dir)) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize("name", ["accounts_from_names", "user_link_components"])
+def test_lost_executors_change_nothing(spark, data_dir, name):
+    with settings(spark, AS_IF_LARGE), losing_executors(spark, every_seconds=0.5):
+        result = rows_of(JOBS[name](spark, data_dir))
+    assert_same_rows(result, query(data_dir, sql_of(name)))
