@@ -15,28 +15,38 @@ COLLECTIONS = {
     "trivia_batches": ("trivia_questions/*.json", landing.read_trivia_batches),
     "wiki_pages": ("wikipedia/{*_pages.json,pages}", landing.read_wiki_pages),
     "wiki_qa": ("wikipedia/*qa_pairs.json", landing.read_wiki_articles),
-    "landing_files": ("{reddit/daily_top_posts,users}", landing.read_objects),
 }
 
+# The folders whose files are kept whole, in landing_files.
+OBJECT_FOLDERS = "{reddit/daily_top_posts,users}"
+
 
 def landing_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the raw files of the landing bucket ``data_dir`` into input tables, and count the rows.
 
-    JSON is parsed once here, so that later jobs scan only the Parquet columns they need. Sources
-    that the bucket doesn't hold are skipped, and a broken collection file stops the job. A folder
-    without ``lookup_lists`` gets the default ones.
+    The collections are parsed once here and replace their tables, so that later jobs scan only the
+    Parquet columns they need; a broken one stops the job. ``landing_files`` only gains the files
+    that are new, so the streams that follow it see each once. Sources that the bucket doesn't hold
+    are skipped, and a folder without ``lookup_lists`` gets the default ones.
     """
+
+    def is_landed(pattern: str) -> bool:
+        return filesystem.matches_anything(spark, filesystem.join(data_dir, pattern))
+
     lake = Lake(spark, output_dir)
     tables = {
         name: read(spark, data_dir, pattern)
         for name, (pattern, read) in COLLECTIONS.items()
-        if filesystem.matches_anything(spark, filesystem.join(data_dir, pattern))
+        if is_landed(pattern)
     }
+    if is_landed(OBJECT_FOLDERS):
+        tables["landing_files"] = landing.stream_objects(spark, data_dir, OBJECT_FOLDERS)
     if not has_table(spark, lake.root, "lookup_lists"):
         tables["lookup_lists"] = default_lookups(spark)
 
     sizes = []
     for name, rows in tables.items():
-        sinks.replace_files(rows, lake.path(f"{name}.parquet"), "parquet")
+        write = sinks.append_available if rows.isStreaming else sinks.replace_files
+        write(rows, lake.path(f"{name}.parquet"), "parquet")
         sizes.append({"table_name": name, "row_count": read_table(spark, lake.root, name).count()})
     return literal_table(spark, sizes, "table_name string, row_count bigint")

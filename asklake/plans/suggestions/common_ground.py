@@ -7,7 +7,7 @@ from asklake.functions.text import or_empty
 from asklake.operators.sets import ItemSets
 from asklake.operators.skew import find_hot_keys, salted_join, spread
 from asklake.operators.undirected import to_arcs
-from asklake.plans.graph.links import PAIR, pair_writes
+from asklake.plans.graph.links import PAIR, ordered_pairs
 from asklake.plans.users.exports import is_choice, latest_profiles
 from asklake.plans.users.interests import interest_rows
 from asklake.runtime.scratch import materialize
@@ -21,7 +21,7 @@ class LinkedPairs:
     """The distinct pairs of linked users, some of whom are linked to a large share of the rest."""
 
     def __init__(self, links: DataFrame):
-        pairs = materialize(pair_writes(links).select(*PAIR).distinct())
+        pairs = materialize(ordered_pairs(links.select(*PAIR)).distinct())
         self.pairs = spread(pairs)
         self.hubs = find_hot_keys(to_arcs(pairs, PAIR), ["user_a"])
 

@@ -22,13 +22,23 @@ _SUGGESTION = ("rank", "question_id", "title", "upvotes")
 
 
 def user_question_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user the best-voted questions that match one of their keywords under its topic.
+    """Give each user the best-voted questions that match one of their keywords under its topic."""
+    return suggest_to_users(interest_rows(spark, data_dir), question_rows(spark, data_dir))
+
+
+def pair_question_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest to each linked pair the questions that cover most of the keywords both care about."""
+    links = read_table(spark, data_dir, "user_links")
+    return suggest_to_pairs(links, interest_rows(spark, data_dir), question_rows(spark, data_dir))
+
+
+def suggest_to_users(interests: DataFrame, questions: DataFrame) -> DataFrame:
+    """The best questions for each user, by votes.
 
     A question can only be among a user's best if it is among the best of the topic and keyword it
     matches by. So users meet just those few, however many questions a keyword has.
     """
     wish = ["topic", "keyword"]
-    questions = question_rows(spark, data_dir)
     mentions = keywords_by(require(questions, "topic"), "id", "topic")
     hot_ids = find_hot_keys(mentions, ["id"])
     offers = salted_join(mentions.distinct(), _standings(questions), ["id"], hot=hot_ids)
@@ -37,7 +47,7 @@ def user_question_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*wish)
         .agg(F.sort_array(F.collect_list("offer")).alias("leaders"))
     )
-    interests = require(interest_rows(spark, data_dir), "topic")
+    interests = require(interests, "topic")
     wishes = distinct_items(interests.select(F.struct("user_id", "topic"), "keywords"))
     wishes = wishes.select("node.*", F.col("item").alias("keyword"))
     hot_wishes = find_hot_keys(keywords_by(interests, "topic"), wish)
@@ -50,14 +60,9 @@ def user_question_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_titles(best, questions).select("user_id", *_SUGGESTION)
 
 
-def pair_question_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest to each linked pair the questions that cover most of the keywords both care about.
-
-    Votes decide between questions that cover equally many.
-    """
-    questions = question_rows(spark, data_dir)
-    keywords = ItemSets(interest_rows(spark, data_dir).select("user_id", "keywords"))
-    linked = LinkedPairs(read_table(spark, data_dir, "user_links"))
+def suggest_to_pairs(pairs: DataFrame, interests: DataFrame, questions: DataFrame) -> DataFrame:
+    """The best questions for any ``user_a, user_b`` pairs: by shared keywords, then by votes."""
+    linked, keywords = LinkedPairs(pairs), ItemSets(interests.select("user_id", "keywords"))
     best = best_offers(
         linked.with_shared(linked.pairs, keywords).select(F.struct(*PAIR), "shared"),
         questions.select("id", "keywords"),

@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is no folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.isFile(location)
+
+
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern names at least one file or folder."""
     filesystem, location = _resolve(spark, pattern)

@@ -19,16 +19,19 @@ from asklake.operators.ranking import number_rows
 from asklake.runtime import filesystem
 from asklake.sources import schemas
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_objects(spark: SparkSession, bucket_dir: str, pattern: str) -> DataFrame:
-    """``landing_files``: each file whole, named by its path within the bucket.
+
+def stream_objects(spark: SparkSession, bucket_dir: str, pattern: str) -> DataFrame:
+    """A stream of ``landing_files``: each new file whole, named by its path within the bucket.
 
     A daily document that Spark wrote as ``day=<date>/<part>.txt`` is named ``<date>/<part>.json``,
     like those of the collector.
     """
     root = filesystem.qualified(spark, bucket_dir).rstrip("/")
     name = F.regexp_replace("path", f"^{re.escape(root)}/", "")
-    files = spark.read.load(filesystem.join(root, pattern), "binaryFile", recursiveFileLookup=True)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    files = reader.load(filesystem.join(root, pattern), recursiveFileLookup=True)
     return files.select(
         F.regexp_replace(name, r"/day=([\d-]+/part-[^/]+)\.txt\z", "/$1.json").alias("name"),
         F.lit(root.rpartition("/")[2]).alias("bucket"),

@@ -7,6 +7,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import ArrayType, StructType
 
+from asklake.runtime import filesystem
+
 # RFC 4180 quoting, padding kept, and times to the microsecond.
 CSV_OPTIONS = {
     "header": "true",
@@ -40,6 +42,12 @@ def replace_folders(
     writer.save(path, partitionOverwriteMode="dynamic", **options)
 
 
+def append_available(stream: DataFrame, path: str, file_format: str) -> None:
+    """Append what has arrived on a stream since the last call with this path, exactly once."""
+    writer = stream.writeStream.option("checkpointLocation", filesystem.join(path, "_checkpoint"))
+    writer.trigger(availableNow=True).start(path, file_format).awaitTermination()
+
+
 def write_once(rows: DataFrame, path: str, file_format: str, folders: Sequence[str] = ()) -> None:
     """Write to a new location. An existing one raises ``FileExistsError`` and stays untouched."""
     try:

@@ -32,10 +32,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow the files of ``<name>.parquet`` as they arrive, in micro-batches of bounded size."""
-    # Spark streams a plain path only if it is a folder; as a pattern it may also be a single file.
-    pattern = filesystem.join(data_dir, f"{{{name}.parquet}}")
+    path = filesystem.join(data_dir, f"{name}.parquet")
+    if filesystem.is_file(spark, path):
+        # Spark streams a single file only if a pattern names it.
+        path = filesystem.join(data_dir, f"{{{name}.parquet}}")
     reader = spark.readStream.schema(TABLES[name])
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_MICRO_BATCH).parquet(pattern)
+    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_MICRO_BATCH).parquet(path)
 
 
 def literal_table(
