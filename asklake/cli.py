@@ -5,6 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from asklake.runtime.session import build_session
 from asklake.sources import sinks
 from asklake.sources.store import Lake
 
+OPTION_PARSERS = {int: int, str: str, date: date.fromisoformat}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
@@ -50,9 +53,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         if kind is bool:
             command.add_argument(flag, action="store_true")
-        elif kind in (int, float, str):
-            default = parameter.default
-            command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
+        elif kind in OPTION_PARSERS:
+            parse, default = OPTION_PARSERS[kind], parameter.default
+            command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
 
 
 def run_job(

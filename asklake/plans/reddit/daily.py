@@ -1,5 +1,7 @@
 """The daily files of forum posts, read in one batch."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def reddit_daily_backfill(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    run_date: str | None = None,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Rebuild the daily posts from all landed files, announced or not, or from one date's files.
 

@@ -18,6 +18,7 @@ from asklake.functions.times import from_epoch
 from asklake.operators.ranking import number_rows
 from asklake.runtime import filesystem
 from asklake.sources import schemas
+from asklake.sources.tables import FILE_STREAM_OPTIONS
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -30,8 +31,8 @@ def stream_objects(spark: SparkSession, bucket_dir: str, pattern: str) -> DataFr
     """
     root = filesystem.qualified(spark, bucket_dir).rstrip("/")
     name = F.regexp_replace("path", f"^{re.escape(root)}/", "")
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(filesystem.join(root, pattern), recursiveFileLookup=True)
+    reader = spark.readStream.schema(_BINARY_FILE).options(**FILE_STREAM_OPTIONS)
+    files = reader.load(filesystem.join(root, pattern), "binaryFile", recursiveFileLookup=True)
     return files.select(
         F.regexp_replace(name, r"/day=([\d-]+/part-[^/]+)\.txt\z", "/$1.json").alias("name"),
         F.lit(root.rpartition("/")[2]).alias("bucket"),

@@ -1,15 +1,14 @@
-"""Asking a language model from the executors, one request per row."""
+"""Asking a language model from the executors, one request per row and task at a time."""
 
 import json
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 Model = Callable[[dict], str]
@@ -32,11 +31,11 @@ class ChatEndpoint:
         messages = [{"role": "user", "content": request["prompt"]}]
         body = json.dumps({"model": self.model_name, "messages": messages, "stream": False})
         call = urllib.request.Request(self.url, body.encode(), {"Content-Type": "application/json"})
-        with urllib.request.urlopen(call, timeout=self.timeout_seconds) as response:
-            try:
+        try:
+            with urllib.request.urlopen(call, timeout=self.timeout_seconds) as response:
                 return json.load(response)["message"]["content"]
-            except (ValueError, LookupError, TypeError) as error:
-                raise OSError(f"unreadable answer from {self.url}") from error
+        except (HTTPException, ValueError, LookupError, TypeError) as error:
+            raise OSError(f"unreadable answer from {self.url}") from error
 
 
 def recorded_reply(request: dict) -> str:
@@ -46,9 +45,7 @@ def recorded_reply(request: dict) -> str:
     return request["reply"]
 
 
-def ask(
-    requests: DataFrame, model: Model, first_wait_seconds: float = 1.0, calls_per_task: int = 1
-) -> DataFrame:
+def ask(requests: DataFrame, model: Model, first_wait_seconds: float = 1.0) -> DataFrame:
     """Replace each row's ``prompt`` by ``reply``, ``attempts`` and the last ``error``, if any.
 
     A failed call is tried up to ``MAX_ATTEMPTS`` times, with twice the wait each time. If none
@@ -67,11 +64,11 @@ def ask(
         return {"attempts": MAX_ATTEMPTS, "error": last_error}
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(calls_per_task) as calls:
-            for batch in batches:
-                outcomes = list(calls.map(ask_patiently, batch.to_pylist()))
-                added = pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
-                columns = batch.select(kept.names).columns + added.columns
-                yield pa.record_batch(columns, names=kept.names + _OUTCOME.names)
-
-    return requests.mapInArrow(ask_all, StructType([*kept, *from_arrow_schema(_OUTCOME)]))
+        for batch in batches:
+            outcomes = [ask_patiently(request) for request in batch.to_pylist()]
+            added = pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
+            columns = batch.select(kept.names).columns + added.columns
+            yield pa.record_batch(columns, names=kept.names + _OUTCOME.names)
+
+    outcome = StructType.fromDDL("reply string, attempts int, error string")
+    return requests.mapInArrow(ask_all, StructType([*kept, *outcome]))

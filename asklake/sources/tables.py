@@ -10,7 +10,8 @@ from asklake.runtime import filesystem
 from asklake.sources.schemas import TABLES
 from asklake.sources.store import Table
 
-MAX_BYTES_PER_MICRO_BATCH = 256 * 1024**3
+# By default Spark would skip a new file whose time stamp is over a week behind the newest.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 1024**3, "maxFileAge": "36500d"}
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -36,8 +37,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if filesystem.is_file(spark, path):
         # Spark streams a single file only if a pattern names it.
         path = filesystem.join(data_dir, f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(TABLES[name])
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_MICRO_BATCH).parquet(path)
+    return spark.readStream.schema(TABLES[name]).options(**FILE_STREAM_OPTIONS).parquet(path)
 
 
 def literal_table(

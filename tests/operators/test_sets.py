@@ -55,6 +55,7 @@ def test_exact_lists_equal_brute_force(spark, items, largest, max_rare_holders):
     sets = random_sets(500, items, largest)
     sets["5 holds everything"] = set().union(*sets.values())
     sets |= {f"3 copy {n}": {"", "1", "item5"} for n in range(20)}
+    sets |= {f"{n} long copy": {f"item{i}" for i in range(4, 24)} for n in range(20)}
     found = top_overlaps(ItemSets(as_lists(spark, sets)), 4, 0.3, max_rare_holders)
     assert sorted(found.collect()) == best_lists(sets, 4, 0.3)
 
@@ -68,10 +69,11 @@ def test_exact_lists_where_no_set_contains_another(spark):
     assert sorted(found.collect()) == best_lists(sets, 4, 0.2)
 
 
-def test_an_item_that_everyone_holds_pairs_nobody_up(spark):
+@pytest.mark.parametrize("items", ["array('hot', node)", "split('abcdefghijklmnopqrst', '')"])
+def test_items_that_everyone_holds_pair_nobody_up(spark, items):
     count = 60_000
     nodes = spark.range(count).selectExpr("format_string('%05d', id) AS node")
-    sets = ItemSets(nodes.selectExpr("node", "array('hot', node)"))
+    sets = ItemSets(nodes.selectExpr("node", items))
     partners = dict(top_overlaps(sets, 2, 0.2).groupBy("other").count().collect())
     assert partners == {"59999": count - 1, "59998": count - 1, "59997": 2}
 

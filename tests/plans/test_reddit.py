@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -60,7 +61,7 @@ def test_landing_a_day_again_replaces_that_day_only(spark, inbox, output_dir):
 
     reddit_daily_top_landing(spark, add_rows(inbox, reddit_posts=posts(10)), output_dir)
     data_dir = add_rows(inbox, reddit_posts=posts(20))
-    reddit_daily_top_landing(spark, data_dir, output_dir, run_date="1970-01-02")
+    reddit_daily_top_landing(spark, data_dir, output_dir, run_date=date(1970, 1, 2))
     assert landed_ids("1970-01-01") == ["0/10"]
     assert landed_ids("1970-01-02") == ["1/20", "1/10"]
 
@@ -72,7 +73,7 @@ def test_backfilling_a_date_replaces_that_date_only(spark, inbox, output_dir):
     data_dir = add_rows(inbox, landing_files=files("early"), lookup_lists=[])
     reddit_daily_backfill(spark, data_dir, output_dir)
     add_rows(inbox, landing_files=files("late"))
-    posts = reddit_daily_backfill(spark, data_dir, output_dir, run_date="2025-05-02").collect()
+    posts = reddit_daily_backfill(spark, data_dir, output_dir, run_date=date(2025, 5, 2)).collect()
     stored = sorted((row.ingest_date.day, row.id) for row in posts)
     assert stored == [(1, "early"), (2, "early"), (2, "late")]
 

@@ -1,4 +1,5 @@
 import uuid
+from datetime import date
 from pathlib import Path
 
 from asklake.plans.users import accounts, sql
@@ -86,7 +87,7 @@ def test_exporting_a_date_again_replaces_that_date_only(spark, inbox, output_dir
 
     users_daily_export(spark, add_rows(inbox, user_exports=exports(10)), output_dir)
     data_dir = add_rows(inbox, user_exports=exports(20) * 2)
-    (day,) = users_daily_export(spark, data_dir, output_dir, run_date="2025-06-02").collect()
+    (day,) = users_daily_export(spark, data_dir, output_dir, run_date=date(2025, 6, 2)).collect()
     assert (day.documents, day.users, day.appeared) == (2, 2, 0)
     stored = spark.read.parquet(f"{output_dir}/user_profiles").collect()
     assert sorted((r.export_date.day, r.doc_key.id) for r in stored) == [(1, 10), (2, 10), (2, 20)]

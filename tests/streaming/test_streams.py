@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 from pathlib import Path
@@ -72,6 +73,14 @@ def test_the_vocabulary_is_fitted_only_once(spark, inbox, output_dir):
     assert Counter(tuple(row.keywords) for row in keyworded.collect()) == {("walrus",): 2}
 
 
+def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, inbox, output_dir):
+    data_dir = add_rows(inbox, landing_files=[landed("fresh", "")])
+    JOBS["stream_file_outcomes"](spark, data_dir, output_dir)
+    add_rows(inbox, landing_files=[landed("restored", "")])
+    os.utime(inbox / "landing_files.parquet" / "part-1.parquet", (10**9, 10**9))
+    assert JOBS["stream_file_outcomes"](spark, data_dir, output_dir).count() == 2
+
+
 def test_a_stream_without_any_file_gives_an_empty_table(spark, inbox):
     (inbox / "user_exports.parquet").mkdir(parents=True)
     result = JOBS["stream_favorite_counts"](spark, str(inbox))

@@ -28,6 +28,12 @@ def test_spark_settings_may_contain_equals_signs():
     assert cli.build_parser().parse_args(arguments).conf == [("a", "b=c"), ("d", "")]
 
 
+def test_a_mistyped_date_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["reddit_daily_backfill", "--data-dir=in", "--run-date=2025-5-1"])
+    assert "2025-5-1" in capsys.readouterr().err
+
+
 def test_options_reach_the_job(data_dir, output_dir, capsys):
     cli.main(["reddit_top_posts", "--data-dir", data_dir, "--output-dir", output_dir, "--limit=1"])
     documents = json_lines(Path(output_dir, "reddit"))
