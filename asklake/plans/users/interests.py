@@ -36,11 +36,10 @@ def keyword_pools(questions: DataFrame) -> DataFrame:
     return keywords_by(require(questions, "topic"), "topic").toDF("pool", "candidate").distinct()
 
 
-def shared_topics(users: DataFrame, pools: DataFrame) -> DataFrame:
-    """Give all ``users`` the same topics, one row each as ``pool``: those with the lowest MD5."""
+def shared_topics(pools: DataFrame) -> list[str]:
+    """The topics that all users get: those with the lowest MD5."""
     by_lot = pools.select("pool").distinct().orderBy(F.md5("pool"), "pool")
-    topics = [row.pool for row in by_lot.take(TOPICS_PER_USER)]
-    return users.withColumn("pool", F.explode(F.lit(topics).cast("array<string>")))
+    return [row.pool for row in by_lot.take(TOPICS_PER_USER)]
 
 
 def personal_topics(users: DataFrame, pools: DataFrame) -> DataFrame:
@@ -58,7 +57,12 @@ def store_interests(
     """Draw everyone's interests, and publish them as the table and export ``user_interests``."""
     pools = keyword_pools(questions)
     users = latest_profiles(exports, "name").select(F.col("user_id").alias("drawer"), "name")
-    drawers = personal_topics(users, pools) if own_topics else shared_topics(users, pools)
+    if own_topics:
+        drawers = personal_topics(users, pools)
+    else:
+        topics = shared_topics(pools)
+        drawers = users.withColumn("pool", F.explode(F.lit(topics).cast("array<string>")))
+        pools = pools.where(F.col("pool").isin(topics))
     interests = draw_at_random(drawers, pools, KEYWORDS_PER_TOPIC).select(
         F.col("drawer").alias("user_id"),
         "name",
