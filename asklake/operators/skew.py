@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from asklake.functions.hashing import lane
+from asklake.runtime.scratch import materialize
 from asklake.runtime.session import parallelism
 
 MIN_ROWS_PER_LANE = 5_000
@@ -65,6 +66,24 @@ def salted_join(
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``salted_join`` with an aggregate of ``rows`` whose column ``members`` counts each key.
+
+    Those counts tell the hot keys, so ``rows`` isn't sampled.
+    """
+    summary = materialize(summary)
+    lanes = F.ceil(F.col("members") / MIN_ROWS_PER_LANE)
+    heaviest = (
+        summary.where(F.col("members") > MIN_ROWS_PER_LANE)
+        .orderBy(F.desc("members"))
+        .limit(MAX_HOT_KEYS)
+        .select(F.xxhash64(*keys), F.least(lanes, F.lit(parallelism(rows.sparkSession))))
+    )
+    return salted_join(rows, summary, keys, how, hot=dict(heaviest.collect()))
+
+
 def _lanes(keys: Sequence[str], hot: HotKeys) -> Column:
     key = F.xxhash64(*keys)
     lanes_by_key = F.expr(f"map({', '.join(f'{hashed}L, {n}' for hashed, n in hot.items())})")

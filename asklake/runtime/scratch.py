@@ -6,19 +6,23 @@ choose join strategies from.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from asklake.runtime import filesystem
+from asklake.runtime.session import overridden
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Small row groups keep the batches of a reader small even where rows hold long lists.
 ROW_GROUP_BYTES = 16 * 1024**2
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _own_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
@@ -57,7 +61,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and return a scan of the stored result, partitioned by ``folders``."""
-    spark, scope = rows.sparkSession, _scoped_folder.get()
-    path = filesystem.join(scope, uuid.uuid4().hex) if scope else scratch_path(spark)
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*folders).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _table_path(rows.sparkSession), folders)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the tables that it materialized on the way."""
+    path = _table_path(spark)
+    with scratch_scope(spark):
+        return _store(build(), path)
+
+
+def _table_path(spark: SparkSession) -> str:
+    scope = _scoped_folder.get()
+    return filesystem.join(scope, uuid.uuid4().hex) if scope else scratch_path(spark)
+
+
+def _store(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    with overridden(rows.sparkSession, FREE_SHUFFLE_FILES):
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*folders).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
