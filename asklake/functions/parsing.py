@@ -1,20 +1,31 @@
 """Parsers for untrusted text that give null for bad input instead of failing or guessing."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from asklake.functions.evaluation import bind
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LAST_KEY = uuid.uuid4().hex
 
 
-def _enclosed(text: Column) -> Column:
-    # Spark's parsers stop after the first JSON value and may salvage part of a broken one. Placing
-    # the text before a last field exposes both: that field is reached only if the text is whole.
-    return F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
+def parse_json(text: Column, schema: str) -> Column:
+    """``struct<value, whole>``: ``whole`` is true if the text is exactly one JSON value, else null.
 
+    Spark's parser stops after the first value and may salvage part of a broken one. So the text is
+    put in a list, in an object whose last key no text can know. A text that breaks off or closes
+    too much never reaches that key, and one that goes on adds an element or a key.
+    """
 
-def parse_json(text: Column, schema: str) -> Column:
-    """``struct<value, whole>``: ``whole`` is true only if the text is exactly one JSON value."""
-    return F.from_json(_enclosed(text), f"value {schema}, whole boolean", _STRICT_JSON)
+    def checked(enclosed: Column) -> Column:
+        values = F.try_element_at(enclosed, F.lit("value"))
+        whole = (F.map_keys(enclosed) == F.lit(["value", _LAST_KEY])) & (F.size(values) == 1)
+        return F.struct(F.get(values, 0).alias("value"), F.when(whole, True).alias("whole"))
+
+    document = F.concat(F.lit('{"value":['), text, F.lit(f'],"{_LAST_KEY}":[]}}'))
+    return bind(F.from_json(document, f"map<string, array<{schema}>>", _STRICT_JSON), checked)
 
 
 def json_value(parsed: Column) -> Column:

@@ -76,8 +76,10 @@ def test_only_real_times_are_read_from_names(apply):
 def test_json_must_be_exactly_one_value(apply):
     # Broken on purpose for the test, except the first.
     texts = [' {"a": 1} ', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1', "{'a': 1}", "", None]
+    texts += ['{"a": 1},"b": [2]', '{"a": 1}}', '{"a": 1}]', '{"a": 1},{"a": 2}', '{"a": 1}],"b":[']
+    texts += ['{"a": 1}],"value":[{"a": 2}', '{"a": 1}],"b":[]}', '{"a": 1}],"b":7,"c":[']
     found = apply(lambda raw: parsing.json_value(parsing.parse_json(raw, "struct<a int>")), texts)
-    assert found == [(1,), *[None] * 6]
+    assert found == [(1,), *[None] * (len(texts) - 1)]
 
 
 def test_base64_must_be_standard_and_hold_utf8(apply):
