@@ -58,12 +58,20 @@ def salted_join(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    lanes = _lanes(keys, hot)
+    dealt, copied = deal_to_lanes(rows, keys, hot), copy_to_lanes(lookup, keys, hot)
+    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+
+
+def deal_to_lanes(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """The large side of a salted join: each row gets one ``_lane`` of its key."""
     # A recomputed sum may differ in its last digit, and a row must never change lanes on a retry.
     exact_columns = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
-    dealt = rows.withColumn("_lane", lane(exact_columns, lanes))
-    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+    return rows.withColumn("_lane", lane(exact_columns, _lanes(keys, hot)))
+
+
+def copy_to_lanes(lookup: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """The other side of a salted join: each row is copied to every ``_lane`` of its key."""
+    return lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), _lanes(keys, hot) - 1)))
 
 
 def join_summary(
@@ -85,6 +93,8 @@ def join_summary(
 
 
 def _lanes(keys: Sequence[str], hot: HotKeys) -> Column:
+    if not hot:
+        return F.lit(1)
     key = F.xxhash64(*keys)
     lanes_by_key = F.expr(f"map({', '.join(f'{hashed}L, {n}' for hashed, n in hot.items())})")
     return F.when(key.isin(*hot), lanes_by_key[key]).otherwise(1)

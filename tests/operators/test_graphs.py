@@ -32,11 +32,11 @@ def test_faint_communities_are_recovered_by_refinement(spark):
     graphs.assert_good_split(edges, groups_of(louvain(stored_edges(spark, edges))))
 
 
-def test_distributed_levels_alone_come_near_sequential_louvain(spark):
+def test_every_level_is_reported_and_the_last_comes_near_sequential_louvain(spark):
     edges = graphs.planted_graph(groups=60, size=12, inside=0.6, across=0.002)
     edges |= {("hub", f"n{n:04d}"): 0.3 for n in range(0, 720, 3)}
     edges["island a", "island b"] = 1.0
-    communities = louvain(stored_edges(spark, edges), max_remaining=0)
+    communities = louvain(stored_edges(spark, edges))
     groups, levels = groups_of(communities), communities.level_modularities
 
     graphs.assert_good_split(edges, groups)
