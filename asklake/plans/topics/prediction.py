@@ -1,54 +1,59 @@
 """Learning topics from titles, to place the questions that the topic lookup can't."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (
-    CountVectorizer,
-    CountVectorizerModel,
-    IndexToString,
-    RegexTokenizer,
-    StringIndexerModel,
-)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from asklake.operators.skew import salted_join, with_group_totals
 from asklake.operators.validation import require
+from asklake.runtime.scratch import materialize
 from asklake.sources.lookups import CATCH_ALL_TOPIC
 from asklake.sources.store import Lake
 from asklake.sources.tables import read_table
 
 HELD_OUT_EVERY = 5
-MAX_TOPICS = 2_000
-MAX_MODEL_WEIGHTS = 8_000_000
-"""The model has one weight per topic and word, so this bounds its vocabulary."""
 
 
-def fit_topic_model(examples: DataFrame) -> PipelineModel | None:
-    """A model that adds ``predicted_topic`` to rows with a ``title``; None without examples.
+def fit_topic_model(examples: DataFrame) -> DataFrame:
+    """The model for ``title, topic`` examples, as a table of ``word, topic, weight, baseline``.
 
-    It is complement naive Bayes (Rennie et al., 2003) over the words of the title, which needs a
-    single pass of counting and copes with topics of very unequal size.
+    It is complement naive Bayes (Rennie et al., 2003), which needs a single pass of counting and
+    copes with topics of very unequal size. A topic scores its ``baseline`` for every known word of
+    a title, plus the ``weight`` of those it was seen with. Every word and topic is kept. The row
+    without a word names the commonest topic.
     """
-    topics = examples.select("topic").distinct().limit(MAX_TOPICS + 1).collect()
-    topics = sorted(row.topic for row in topics)
-    if not topics:
-        return None
-    if len(topics) > MAX_TOPICS:
-        raise ValueError(f"More than {MAX_TOPICS} topics: the model wouldn't fit an executor")
-
-    tokenizer = RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[^\p{L}\p{N}]+")
-    tokenized = tokenizer.transform(examples.select("title", "topic"))
-    columns = {"inputCol": "words", "outputCol": "features", "binary": True}
-    vectorizer = CountVectorizer(vocabSize=MAX_MODEL_WEIGHTS // len(topics), **columns)
-    if tokenized.where(F.size("words") > 0).isEmpty():
-        vectorizer = CountVectorizerModel.from_vocabulary([""], **columns)
-    else:
-        vectorizer = vectorizer.fit(tokenized)
-
-    labelled = StringIndexerModel.from_labels(topics, "topic", "label").transform(tokenized)
-    classifier = NaiveBayes(modelType="complement").fit(vectorizer.transform(labelled))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics)
-    return PipelineModel([tokenizer, vectorizer, classifier, namer])
+    counts = materialize(examples.select(_each_word(), "topic").groupBy("word", "topic").count())
+    smoothed_total = counts.agg(F.sum("count") + F.count_distinct("word")).scalar()
+    counts = with_group_totals(counts, ["topic"], "word", in_topic=(F.sum, "count"))
+    everywhere = F.sum("count").over(Window.partitionBy("word")) + 1
+    weights = counts.select(
+        "word",
+        "topic",
+        _exact_log(everywhere / (everywhere - F.col("count"))).alias("weight"),
+        _exact_log(smoothed_total - F.col("in_topic")).alias("baseline"),
+    )
+    commonest = examples.groupBy("topic").count().orderBy(F.desc("count"), "topic").limit(1)
+    return weights.unionByName(commonest.select("topic"), allowMissingColumns=True)
+
+
+def predict_topics(questions: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_topic`` to rows with a unique ``row_no`` and a ``title``.
+
+    The best topic that was seen with a word of the title wins, and without any, the commonest.
+    """
+    evidence = F.collect_list(F.struct("topic", "weight", "baseline")).alias("evidence")
+    per_word = require(model, "word").groupBy("word").agg(evidence)
+    best = (
+        salted_join(questions.select("row_no", _each_word()), per_word, ["word"])
+        .withColumn("known_words", F.count("*").over(Window.partitionBy("row_no")))
+        .select("row_no", "known_words", F.inline("evidence"))
+        .groupBy("row_no", "topic")
+        .agg((F.sum("weight") + F.max(F.col("known_words") * F.col("baseline"))).alias("score"))
+        .groupBy("row_no")
+        .agg(F.max(F.struct("score", "topic"))["topic"].alias("predicted_topic"))
+    )
+    commonest = model.where(F.col("word").isNull()).select("topic").scalar()
+    predicted = questions.join(best, "row_no", "left")
+    return predicted.withColumn("predicted_topic", F.coalesce("predicted_topic", commonest))
 
 
 def topic_prediction(
@@ -69,12 +74,8 @@ def topic_prediction(
 
     lake = Lake(spark, output_dir)
     model = fit_topic_model(questions.where(F.col("role") == "training"))
-    if model is None:
-        predicted = unseen.withColumn("predicted_topic", F.lit(None).cast("string"))
-    else:
-        model.write().overwrite().save(lake.path("topic_model"))
-        predicted = model.transform(unseen)
-    predicted = predicted.select("row_no", "role", "topic", "predicted_topic")
+    model = lake.table("topic_model").overwrite(model)
+    predicted = predict_topics(unseen, model).select("row_no", "role", "topic", "predicted_topic")
     stored = lake.table("topic_predictions").overwrite(predicted)
 
     is_right = F.col("topic").eqNullSafe(F.col("predicted_topic")).cast("int")
@@ -82,3 +83,13 @@ def topic_prediction(
     score = tested.agg(F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy"))
     lake.report("topic_prediction", **score.first().asDict())
     return stored
+
+
+def _each_word() -> Column:
+    words = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.explode(F.array_distinct(words)).alias("word")
+
+
+def _exact_log(value: Column) -> Column:
+    """A logarithm in whole billionths, so that sums don't depend on the order of their terms."""
+    return F.round(F.log(value) * 1e9).cast("long")

@@ -1,8 +1,7 @@
-from pyspark.ml import PipelineModel
-
 from asklake.plans.topics import sql
-from asklake.plans.topics.prediction import topic_prediction
+from asklake.plans.topics.prediction import fit_topic_model, predict_topics, topic_prediction
 from asklake.plans.topics.statistics import topic_stats_approx
+from asklake.runtime.scratch import materialize
 from asklake.sources.tables import read_table
 from tests.support.odd_rows import numbered, question
 from tests.support.tables import add_rows, query, report
@@ -31,7 +30,7 @@ def test_held_out_topics_are_predicted_by_the_saved_model(spark, larger_data_dir
     assert report(output_dir, "topic_prediction") == figures
 
     titles = read_table(spark, larger_data_dir, "trusted_questions").select("row_no", "title")
-    again = PipelineModel.load(f"{output_dir}/topic_model").transform(titles.dropna())
+    again = predict_topics(titles.dropna(), spark.read.parquet(f"{output_dir}/topic_model"))
     reloaded = dict(again.select("row_no", "predicted_topic").collect())
     assert all(reloaded[row.row_no] == row.predicted_topic for row in predicted)
 
@@ -45,3 +44,11 @@ def test_only_training_topics_are_predicted_even_without_words(spark, inbox):
         (6, "unlabelled", "Other", "Learned"),
         (7, "unlabelled", None, "Learned"),
     ]
+
+
+def test_every_word_of_thousands_of_topics_is_kept(spark):
+    examples = spark.range(7_500).selectExpr(
+        "id AS row_no", "concat('word', id) AS title", "string(id % 2500) AS topic"
+    )
+    predicted = predict_topics(examples, materialize(fit_topic_model(examples)))
+    assert predicted.where("topic = predicted_topic").count() == 7_500
