@@ -6,25 +6,29 @@ offers hold a combination, all of them become candidates and the descent ends. I
 only its ``k`` best offers do, and it is extended by one more item.
 
 So an offer is either met under an uncrowded part of what it shares with the seeker, or the descent
-reaches all they share; there it is one of the ``k`` best, or ``k`` better ones match as much. Sets
-too large for combinations are joined directly.
+reaches all they share; there it is one of the ``k`` best, or ``k`` better ones match as much.
+
+A seeker with too many items for combinations goes through the offers instead, those that could
+match most first, and retires as soon as its ``k`` best cannot be beaten.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from asklake.operators.ranking import distinct_top_k, top_k
+from asklake.operators.ranking import distinct_top_k, number_rows, top_k
 from asklake.operators.sets import ItemSets
-from asklake.operators.skew import find_hot_keys, salted_join
+from asklake.operators.skew import find_hot_keys, join_summary, salted_join
 from asklake.operators.validation import require
 from asklake.runtime.scratch import materialize
 
 CROWD = 32
-MAX_SEEKER_ITEMS = 1_000
+MAX_SEEKER_ITEMS = 200
 MAX_OFFER_ITEMS = 64
 MAX_COMBINATION = 6
+FIRST_POSTINGS = 512
+POSTINGS_GROWTH = 4
 
 
 def best_offers(
@@ -47,8 +51,7 @@ def best_offers(
     is_large = F.size("sought") > MAX_SEEKER_ITEMS
     found = [_descend(seekers.where(~is_large), offers, k, max(crowd, k))]
     if not seekers.where(is_large).isEmpty():
-        offered = offers.select("offer", F.explode("items").alias("item"))
-        found.append(_count_shared(offered, _sought_items(seekers.where(is_large))))
+        found.append(_probe(_sought_items(seekers.where(is_large)), _postings(offers), k))
     if not sets.all_packed:
         offered = salted_join(sets.unpacked_rows, standings, ["node"], hot=sets.hot_nodes)
         found.append(_count_shared(_sought_items(seekers), offered))
@@ -69,6 +72,58 @@ def _count_shared(many_sets: DataFrame, large_sets: DataFrame) -> DataFrame:
     )
 
 
+def _postings(offers: DataFrame) -> DataFrame:
+    """Each offer under each of its items, numbered in the order of their ``promise``.
+
+    An offer's items are taken rarest first. A seeker that hasn't met it under an earlier one can
+    match at most this item and the ``later`` ones, so popular items promise little and come last.
+    """
+    held = offers.select("offer", F.explode("items").alias("item"))
+    holders = held.groupBy("item").agg(F.count("*").alias("members"))
+    postings = (
+        join_summary(held, holders, ["item"])
+        .groupBy("offer")
+        .agg(F.sort_array(F.collect_list(F.struct("members", "item")))["item"].alias("items"))
+        .select("offer", "items", F.posexplode("items").alias("place", "item"))
+        .withColumn("later", F.slice("items", F.col("place") + 2, F.size("items")))
+        .select("item", "later", "offer", _standing(F.size("later") + 1).alias("promise"))
+    )
+    return materialize(number_rows(materialize(postings), ["promise"], "turn"))
+
+
+def _standing(matched: Column) -> Column:
+    """Sorts the better of two offers first."""
+    return F.struct((-matched).alias("lack"), "offer")
+
+
+def _probe(sought: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+    """The best offers of each seeker, from ever longer stretches of the postings."""
+    hot = find_hot_keys(sought.select("item").union(postings.select("item")), ["item"])
+    best, first, last = None, 1, FIRST_POSTINGS
+    while True:
+        stretch = postings.where(F.col("turn").between(first, last))
+        checks = salted_join(stretch, sought, ["item"], hot=hot).select(
+            "number", "offer", F.explode(F.array_prepend("later", F.col("item"))).alias("item")
+        )
+        met = (
+            checks.distinct()
+            .join(sought, ["number", "item"])
+            .groupBy("number", "seeker", "offer")
+            .agg(F.count("*").cast("int").alias("matched"))
+        )
+        if best is not None:
+            met = met.union(best.drop("rank")).groupBy("number", "seeker", "offer")
+            met = met.agg(F.max("matched").alias("matched"))
+        best = materialize(top_k(met, ["number"], [_standing(F.col("matched"))], k))
+
+        upcoming = postings.where(F.col("turn") == last + 1).select("promise")
+        is_safe = (F.col("rank") == k) & (_standing(F.col("matched")) < upcoming.scalar())
+        sought = materialize(sought.join(best.where(is_safe), "number", "left_anti"))
+        if sought.isEmpty() or upcoming.isEmpty():
+            return best.drop("rank")
+        first, last = last + 1, last * POSTINGS_GROWTH
+
+
 def _descend(seekers: DataFrame, offers: DataFrame, k: int, crowd: int) -> DataFrame:
     """The candidates that the seekers meet, with repeats, and how many items each has matched."""
     sought = seekers.select("number", F.explode("sought").alias("item"))

@@ -4,11 +4,14 @@ A node's best partners are small sets that it largely contains, and large sets t
 it. So each item only introduces its smallest and its largest holders. The partners that a node
 meets most often are shortlisted, and their overlap is then counted exactly.
 
-How deep to look isn't guessed: a random panel of nodes gets its exact lists, and the search is
-repeated more deeply until it does well enough on that panel.
+How far to look isn't guessed: a random panel of nodes gets its exact lists, and the search goes on
+until it does well enough on that panel. Further rounds keep what was found and try the neighbours
+of neighbours (Dong, Charikar and Li, 2011), at a fixed cost per node. Only when those stall do the
+items introduce more holders.
 """
 
 import logging
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ PANEL_SIZE = 200
 MAX_BROADCAST_PANEL_ITEMS = 1_000_000
 MIN_SIMILARITY_SHARE = 0.93
 MIN_SERVED_SHARE = 0.985
+# A round stalls if it adds less than this part of the best lists' summed similarity.
+MIN_ROUND_GAIN = 0.003
 
 _HOLDER = np.dtype([("hash", ">i8"), ("size", ">i8")])
 
@@ -51,9 +56,9 @@ def approximate_top_overlaps(
     on_panel = F.col("node").isin([row.node for row in panel])
     panel_items = sum(row.size for row in panel)
     possible = _score(best_lists(_all_partners(sets, sets.rows.where(on_panel), panel_items)))
-    shortlist = 2 * k
+    shortlist, before = 2 * k, -math.inf
+    found = materialize(best_lists(_verify(sets, _shortlists(sets, depth, shortlist))))
     while True:
-        found = materialize(best_lists(_verify(sets, _shortlists(sets, depth, shortlist))))
         reached = _score(found.where(on_panel))
         log.info("Overlap search at depth %d reached %s of %s", depth, reached, possible)
         if (
@@ -61,7 +66,21 @@ def approximate_top_overlaps(
             and reached.served >= MIN_SERVED_SHARE * possible.served
         ):
             return found
-        depth, shortlist = 3 * depth, 2 * shortlist
+        if reached.similarity - before >= MIN_ROUND_GAIN * possible.similarity:
+            candidates = _neighbours_of_neighbours(found, k)
+        else:
+            depth, shortlist = 3 * depth, 2 * shortlist
+            candidates = _shortlists(sets, depth, shortlist)
+        fresh = best_lists(_verify(sets, candidates))
+        found, before = materialize(best_lists(found.union(fresh).distinct())), reached.similarity
+
+
+def _neighbours_of_neighbours(found: DataFrame, k: int) -> DataFrame:
+    """``node, other_hash`` two steps away, along a node's list or its ``k`` best listers."""
+    listers = top_k(found, ["other"], [F.desc("similarity"), F.xxhash64("node", "other")], k)
+    steps = materialize(found.select("node", "other").union(listers.select("other", "node")))
+    onward = steps.select(F.col("node").alias("other"), F.xxhash64("other").alias("other_hash"))
+    return materialize(salted_join(steps, onward, ["other"]).drop("other").distinct())
 
 
 def _score(panel_lists: DataFrame) -> Row:

@@ -8,7 +8,8 @@ import pytest
 
 from asklake.operators import matching
 from asklake.operators.overlap import top_overlaps
-from asklake.operators.overlap_approx import approximate_top_overlaps
+from asklake.operators.overlap_approx import FIRST_DEPTH, approximate_top_overlaps
+from asklake.operators.ranking import top_k
 from asklake.operators.sets import ItemSets, distinct_items
 
 
@@ -96,7 +97,7 @@ def test_intersections_of_packed_and_unpacked_sets(spark):
     assert sorted(found) == sorted(expected)
 
 
-def test_approximate_search_deepens_until_it_is_good(spark, caplog):
+def test_approximate_search_goes_on_until_it_is_good(spark, caplog):
     plain = {node: items for node, items in random_sets(500, 60, 30).items() if len(items) > 6}
     sets = ItemSets(as_lists(spark, plain), max_packed=20)
     with caplog.at_level(logging.INFO, "asklake"):
@@ -116,6 +117,7 @@ def test_approximate_search_deepens_until_it_is_good(spark, caplog):
         pytest.param(
             {"MAX_SEEKER_ITEMS": 6, "MAX_OFFER_ITEMS": 3, "MAX_COMBINATION": 2}, id="beyond limits"
         ),
+        pytest.param({"MAX_SEEKER_ITEMS": 0, "FIRST_POSTINGS": 40}, id="by probing"),
     ],
 )
 def test_best_offers_equal_brute_force(spark, monkeypatch, limits):
@@ -136,3 +138,28 @@ def test_best_offers_equal_brute_force(spark, monkeypatch, limits):
         best = enumerate(scored[:3], start=1)
         expected += [(seeker, offer, -lack, rank) for rank, (lack, offer) in best if lack]
     assert sorted(found.collect()) == sorted(expected)
+
+
+def test_large_seekers_meet_no_more_offers_when_there_are_more(spark, monkeypatch):
+    chance, items, met = random.Random(0), [f"item{n}" for n in range(600)], []
+    seekers = spark.createDataFrame([(n, chance.sample(items, 300)) for n in range(20)])
+
+    def counting_top_k(rows, keys, order, k):
+        if keys == ["number"]:
+            met[-1] += rows.count()
+        return top_k(rows, keys, order, k)
+
+    monkeypatch.setattr(matching, "top_k", counting_top_k)
+    for count in (3_000, 12_000):
+        offers = spark.createDataFrame([(n, chance.sample(items, 1 + n % 5)) for n in range(count)])
+        met.append(0)
+        matching.best_offers(seekers, offers, offers.select("_1", "_1"), k=3)
+    assert 0 < met[1] <= 1.2 * met[0] <= 20 * 1_000
+
+
+def test_dense_sets_are_served_without_deeper_introductions(spark, caplog):
+    chance, items = random.Random(0), [f"item{n}" for n in range(200)]
+    lists = spark.createDataFrame([(str(n), chance.sample(items, 30)) for n in range(3_000)])
+    with caplog.at_level(logging.INFO, "asklake"):
+        approximate_top_overlaps(ItemSets(lists), 10, 0.1)
+    assert {record.args[0] for record in caplog.records} == {FIRST_DEPTH}
