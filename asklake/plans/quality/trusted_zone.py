@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asklake.operators.ranking import number_rows
+from asklake.runtime.scratch import materialize
 from asklake.sources.store import Lake, SchemaMismatch, Table
 from asklake.sources.tables import read_table
 
@@ -88,15 +89,14 @@ def apply_overwrites(table: Table, requests: Iterable[Overwrite]) -> DataFrame:
         except SchemaMismatch:
             accepted = False
         stored = table.read()
-        trail.append(
-            stored.agg(
-                F.lit(attempt).alias("attempt"),
-                F.lit(accepted).alias("accepted"),
-                F.count("*").alias("row_count"),
-                F.lit(len(stored.columns)).alias("column_count"),
-                F.min("source").alias("stored_source"),
-            )
+        state = stored.agg(
+            F.lit(attempt).alias("attempt"),
+            F.lit(accepted).alias("accepted"),
+            F.count("*").alias("row_count"),
+            F.lit(len(stored.columns)).alias("column_count"),
+            F.min("source").alias("stored_source"),
         )
+        trail.append(materialize(state))
     return reduce(DataFrame.union, trail)
 
 

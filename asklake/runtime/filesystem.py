@@ -40,14 +40,6 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names inside a folder; none if the folder doesn't exist."""
-    filesystem, location = _resolve(spark, path)
-    if not filesystem.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     filesystem, location = _resolve(spark, path)

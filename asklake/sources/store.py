@@ -1,46 +1,31 @@
-"""Parquet tables that change by whole commits, so a stopped job never leaves one half-written.
+"""The tables that jobs write: plain Parquet folders, which any reader can open by their path.
 
-A commit is an ordinary Spark write into a new numbered subfolder, and counts once Spark has put
-its ``_SUCCESS`` marker there. It holds the full table, appended rows or upserted rows. Nothing is
-ever changed in place or deleted. A table has one writer at a time.
-
-A write may carry a *tag*. It is skipped if that tag has been committed before, which makes a replay
-harmless even where applying the same rows twice would not be.
+A table is either replaced whole, or grows by one partition ``batch=<name>`` per write. A named
+batch is written once, so replaying it is harmless. A table has one writer at a time.
 """
 
 import json
 import logging
-import re
+import uuid
 from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from asklake.operators.dedup import last_per_key
 from asklake.runtime import filesystem
-from asklake.runtime.scratch import scratch_path
+from asklake.runtime.scratch import materialize, scratch_path, scratch_scope
+from asklake.sources import sinks
 
 log = logging.getLogger(__name__)
 
-MAX_UPSERTS_BEFORE_COMPACTION = 32
-
-_COMMIT_NAME = re.compile(r"(\d+)-(full|append|upsert)(?:-(.+))?")
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class SchemaMismatch(ValueError):
     """A write was refused because its columns differ from the table's."""
 
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
-    tag: str | None
-    path: str
-
-
 class Table:
     """A stored table. With ``keys`` (never null) it holds one row per key and takes upserts.
 
@@ -55,155 +40,124 @@ class Table:
         self.path = path
         self.keys = list(keys)
         self.version = list(version)
-        self._schemas: dict[str, StructType] = {}
+        self._staging = self.side_folder("_staged")
+
+    def side_folder(self, purpose: str) -> str:
+        """A place for the table's working files, outside the folder that readers see."""
+        lake, _, name = self.path.rpartition("/")
+        return filesystem.join(lake, purpose, name)
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._current())
+        """Whether any write has completed."""
+        return self._has(self.path, "_SUCCESS") or filesystem.matches_anything(
+            self.spark, filesystem.join(self._folder("*"), "_SUCCESS")
+        )
 
-    def has_commit(self, tag: str) -> bool:
-        """Whether a write with this tag has completed."""
-        return self._tagged(tag) is not None
+    def has_batch(self, batch: str) -> bool:
+        """Whether the append with this name has completed."""
+        return self._has(self._folder(batch), "_SUCCESS")
 
-    def read(self) -> DataFrame:
-        """The current rows. Only keys that were upserted since the last full write are merged."""
-        commits = self._current()
-        if not commits:
+    def read(self, without_batch: str | None = None) -> DataFrame:
+        """The current rows."""
+        if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        schema = self._schema(commits[0])
-        if all(commit.kind != "upsert" for commit in commits):
-            return self._scan(commits, schema)
-        self._require_keys()
-        full, *upserts = commits
-        touched = self._scan(upserts, schema).select(*self.keys)
-        untouched = self._scan([full], schema).join(touched, self.keys, "left_anti")
-        return untouched.select(*schema.names).unionByName(self._merge(commits, touched))
+        self._finish_upsert()
+        rows = self.spark.read.parquet(self.path)
+        if without_batch:
+            rows = rows.where(F.col("batch") != without_batch)
+        return rows.drop("batch")
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``wanted``."""
-        return self._merge(self._current(), wanted.select(*self.keys))
-
-    def read_commit(self, tag: str) -> DataFrame:
-        """The rows that the write with this tag brought."""
-        commit = self._tagged(tag)
-        if commit is None:
-            raise FileNotFoundError(f"{self.path} has no commit tagged {tag}")
-        return self._scan([commit], self._schema(commit))
+        return self.read().join(wanted, self.keys, "left_semi")
 
     def overwrite(self, rows: DataFrame, *, replace_schema: bool = False) -> DataFrame:
         """Replace all rows and read them back. Other columns are refused unless asked for."""
         if not replace_schema:
-            self._check_schema(rows, self._current())
-        commit = self._write(rows, "full")
-        return self._scan([commit], rows.schema)
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add rows to a table without keys, and read back what this write (or its tag) added."""
-        if self.keys:
-            raise ValueError(f"{self.path} has keys, so rows must be upserted")
-        if tag is not None and self.has_commit(tag):
-            return self.read_commit(tag)
-        commits = self._current()
-        self._check_schema(rows, commits)
-        return self._scan([self._write(rows, "append" if commits else "full", tag)], rows.schema)
-
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Insert or replace ``rows``, which hold each key once, without reading the table."""
-        self._require_keys()
-        if tag is not None and self.has_commit(tag):
-            return
-        commits = self._current()
-        self._check_schema(rows, commits)
-        self._write(rows, "upsert" if commits else "full", tag)
-        if len(commits) >= MAX_UPSERTS_BEFORE_COMPACTION:
-            self.compact()
-
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Upsert those of ``rows`` that aren't stored exactly so already, and read the table back.
-
-        This suits loads that offer mostly known rows: repeating one writes no row.
+            self._check_schema(rows)
+        own_folder = filesystem.qualified(self.spark, self.path).partition(":")[2] + "/"
+        if any(own_folder in unquote(file) for file in rows.inputFiles()):
+            rows = materialize(rows)
+        return self._write(rows, self.path)
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Add rows unless that ``batch`` is there already, and read the batch back."""
+        if batch and self.has_batch(batch):
+            return self.spark.read.parquet(self._folder(batch))
+        self._check_schema(rows)
+        return self._write(rows, self._folder(batch or _unnamed_batch()))
+
+    def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Insert or replace ``rows``, which hold each key once, and read the table back.
+
+        New keys form a new partition, and only partitions with a changed row are rewritten. These
+        are staged first, so a merge that is cut short either leaves no trace or is finished by the
+        next use of the table. Replaying the last ``batch`` changes nothing.
         """
-        commits = self._current()
-        if commits:
-            self._check_schema(rows, commits)
-            offered, stored = rows.alias("offered"), self.read().alias("stored")
-            same = [F.col(f"offered.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in rows.columns]
-            rows = offered.join(stored, same, "left_anti")
-        self.upsert(rows)
+        if not self.keys:
+            raise ValueError(f"{self.path} must be opened with its keys to take upserts")
+        if not self.exists():
+            return self.append(rows, batch or "first")
+        self._check_schema(rows)
+        batch = batch or _unnamed_batch()
+        is_staged = all(self._has(self._staging, name) for name in ("_SUCCESS", f"upsert={batch}"))
+        if not is_staged and not self.has_batch(batch):
+            with scratch_scope(self.spark):
+                staged = self._changed_partitions(rows, batch).withColumn("upsert", F.lit(batch))
+                self._write(staged, self._staging, ["upsert"])
         return self.read()
 
-    def compact(self) -> None:
-        """Fold the upserts into one full commit, which any Parquet reader can use as it is."""
-        if len(self._current()) > 1:
-            self._write(self.read(), "full")
-
-    def superseded_folders(self) -> list[str]:
-        """The subfolders that the current rows don't need, for a retention policy to expire."""
-        current = self._current()
-        return [c.path for c in self._attempts() if current and c.number < current[0].number]
-
-    def _attempts(self) -> list[_Commit]:
-        """All writes that were started, oldest first."""
-        matches = map(_COMMIT_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
-        return sorted(
-            _Commit(int(match[1]), match[2], match[3], filesystem.join(self.path, match[0]))
-            for match in matches
-            if match
+    def _changed_partitions(self, rows: DataFrame, batch: str) -> DataFrame:
+        def stored_values(names: Sequence[str]) -> Column:
+            return F.struct(*(F.col("stored")[name].alias(name) for name in names))
+
+        stored = self.spark.read.parquet(self.path)
+        replaces = F.struct(*rows.columns) != stored_values(rows.columns)
+        if self.version:
+            replaces &= F.struct(*self.version) >= stored_values(self.version)
+        changes = materialize(
+            rows.join(stored.select(*self.keys, F.struct("*").alias("stored")), self.keys, "left")
+            .where(F.col("stored").isNull() | replaces)
+            .select(*stored.drop("batch").columns, F.coalesce("stored.batch", F.lit(batch)))
+            .toDF(*stored.columns)
         )
+        touched = [row.batch for row in changes.select("batch").distinct().collect()]
+        unchanged = stored.where(F.col("batch").isin(touched)).join(changes, self.keys, "left_anti")
+        return changes.unionByName(unchanged)
 
-    def _is_complete(self, commit: _Commit) -> bool:
-        return filesystem.exists(self.spark, filesystem.join(commit.path, "_SUCCESS"))
-
-    def _current(self) -> list[_Commit]:
-        """The last full commit and those after it."""
-        commits = []
-        for commit in filter(self._is_complete, reversed(self._attempts())):
-            commits.insert(0, commit)
-            if commit.kind == "full":
-                break
-        return commits
-
-    def _tagged(self, tag: str) -> _Commit | None:
-        return next((c for c in self._attempts() if c.tag == tag and self._is_complete(c)), None)
-
-    def _schema(self, commit: _Commit) -> StructType:
-        if commit.path not in self._schemas:
-            self._schemas[commit.path] = self.spark.read.parquet(commit.path).schema
-        return self._schemas[commit.path]
-
-    def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
-
-    def _merge(self, commits: Sequence[_Commit], wanted: DataFrame) -> DataFrame:
-        schema = self._schema(commits[0])
-        copies = reduce(
-            DataFrame.union,
-            (self._scan([c], schema).withColumn("_commit", F.lit(c.number)) for c in commits),
-        ).join(wanted, self.keys, "left_semi")
-        return last_per_key(copies, self.keys, [*self.version, "_commit"]).select(*schema.names)
-
-    def _require_keys(self) -> None:
-        if not self.keys:
-            raise ValueError(f"{self.path} takes upserts, so it must be opened with its keys")
-
-    def _check_schema(self, rows: DataFrame, commits: Sequence[_Commit]) -> None:
-        if not commits:
+    def _finish_upsert(self) -> None:
+        if not self._has(self._staging, "_SUCCESS") or self._has(self._staging, "_APPLIED"):
             return
-        stored = {(field.name, field.dataType.simpleString()) for field in self._schema(commits[0])}
-        offered = set(rows.dtypes)
+        # A replaced partition loses its own mark of success.
+        filesystem.write_text(self.spark, filesystem.join(self.path, "_SUCCESS"), "")
+        if filesystem.matches_anything(self.spark, filesystem.join(self._staging, "upsert=*")):
+            staged = self.spark.read.parquet(self._staging).drop("upsert")
+            sinks.replace_folders(staged, self.path, "parquet", ["batch"])
+        filesystem.write_text(self.spark, filesystem.join(self._staging, "_APPLIED"), "")
+
+    def _check_schema(self, rows: DataFrame) -> None:
+        if not self.exists():
+            return
+        stored, offered = set(self.read().dtypes), set(rows.dtypes)
         if stored != offered:
             raise SchemaMismatch(
                 f"Write to {self.path} refused: it lacks {sorted(stored - offered)} "
                 f"and brings {sorted(offered - stored)}"
             )
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None = None) -> _Commit:
-        number = max((commit.number for commit in self._attempts()), default=0) + 1
-        path = filesystem.join(self.path, f"{number:08d}-{kind}" + (f"-{tag}" if tag else ""))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path)
-        self._schemas[path] = rows.schema
-        return _Commit(number, kind, tag, path)
+    def _write(self, rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+        sinks.replace_files(rows, path, "parquet", folders, **MARK_SUCCESS)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _folder(self, batch: str) -> str:
+        return filesystem.join(self.path, f"batch={batch}")
+
+    def _has(self, folder: str, name: str) -> bool:
+        return filesystem.exists(self.spark, filesystem.join(folder, name))
+
+
+def _unnamed_batch() -> str:
+    return f"run-{uuid.uuid4().hex}"
 
 
 class Lake:

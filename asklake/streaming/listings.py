@@ -36,13 +36,12 @@ def stream_posts_upsert(
 ) -> DataFrame:
     """Keep the newest complete copy of every post in ``current_posts``.
 
-    The table is versioned by ``listing_no``, so a batch is written without reading the table, and
-    an old copy that comes late still loses.
+    The table is versioned by ``listing_no``, so an old copy that comes late still loses.
     """
     current = Lake(spark, output_dir).table("current_posts", keys=["id"], version=["listing_no"])
 
-    def process(posts: DataFrame, tag: str) -> None:
-        current.upsert(newest_copies(posts), tag)
+    def process(posts: DataFrame, batch: str) -> None:
+        current.upsert(newest_copies(posts), batch)
 
     return catch_up(complete_posts(spark, data_dir).drop("day"), current, process)
 
@@ -63,19 +62,14 @@ def stream_topic_daily_counts(
         totals = [F.sum("posts").alias("posts"), F.max("top_score").alias("top_score")]
         return figures.groupBy(*cell).agg(*totals)
 
-    def process(posts: DataFrame, tag: str) -> None:
+    def process(posts: DataFrame, batch: str) -> None:
         # Storing the changes also advances the state when a replayed batch is then skipped.
         changes = materialize(add_up(posts))
         if counts.exists():
             changes = add_up(changes.unionByName(counts.lookup(changes)))
-        counts.upsert(changes, tag)
+        counts.upsert(changes, batch)
 
-    # In a stream the current time is that of the batch, and a replay is given the same one.
-    is_new = F.min("batch_time") == F.max("batch_time")
-    touched_posts = (
-        require(complete_posts(spark, data_dir), "day")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*cell, "id")
-        .agg(is_new.cast("int").alias("posts"), F.max("upvotes").alias("top_score"))
-    )
-    return catch_up(touched_posts, counts, process, output_mode="update")
+    listed = require(complete_posts(spark, data_dir), "day")
+    scores = listed.select(*cell, F.lit(0).alias("posts"), F.col("upvotes").alias("top_score"))
+    new_posts = listed.select(*cell, "id").dropDuplicates().select(*cell, F.lit(1).alias("posts"))
+    return catch_up(scores.unionByName(new_posts, allowMissingColumns=True), counts, process)

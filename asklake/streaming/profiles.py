@@ -27,7 +27,7 @@ def stream_favorite_counts(
     users = lake.table("user_favorites", keys=["user_id"], version=_RECENCY)
     counts = lake.table("favorite_counts", keys=_FAVORITE)
 
-    def process(exports: DataFrame, tag: str) -> None:
+    def process(exports: DataFrame, batch: str) -> None:
         arrived = materialize(last_per_key(exports, ["user_id"], _RECENCY))
         changes = _tally(_votes(arrived, 1))
         if users.exists():
@@ -36,8 +36,8 @@ def stream_favorite_counts(
             changes = _tally(_votes(after, 1).union(_votes(before, -1))).where(F.col("users") != 0)
             changes = _tally(changes.unionByName(counts.lookup(changes)))
         # The counts go first: until they are committed, a replay must still find the old choices.
-        counts.upsert(changes, tag=tag)
-        users.upsert(arrived, tag=tag)
+        counts.upsert(changes, batch)
+        users.upsert(arrived, batch)
 
     exports = user_rows(stream_table(spark, data_dir, "user_exports"), *FAVORITES)
     return catch_up(exports, counts, process).where(F.col("users") > 0)

@@ -4,22 +4,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from asklake.runtime import filesystem
 from asklake.runtime.scratch import scratch_scope
 from asklake.sources.store import Table
 from asklake.sources.tables import literal_table
 
 
 def catch_up(
-    stream: DataFrame,
-    target: Table,
-    process: Callable[[DataFrame, str], object],
-    output_mode: str = "append",
+    stream: DataFrame, target: Table, process: Callable[[DataFrame, str], object]
 ) -> DataFrame:
     """Let ``process`` bring every micro-batch that has arrived into ``target``, and read that back.
 
-    ``process`` also gets a tag that names the batch. After a crash Spark replays the last batch
-    with the same rows and tag, so writes that pass the tag on to their table happen exactly once.
+    ``process`` also gets a name for the batch. After a crash Spark replays the last batch with
+    the same rows and name, so writes that pass the name on to their table happen exactly once.
     """
 
     def run_batch(batch: DataFrame, number: int) -> None:
@@ -28,8 +24,7 @@ def catch_up(
 
     query = (
         stream.writeStream.foreachBatch(run_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", filesystem.join(target.path, "_checkpoint"))
+        .option("checkpointLocation", target.side_folder("_checkpoints"))
         .trigger(availableNow=True)
         .start()
     )

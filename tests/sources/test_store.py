@@ -2,7 +2,6 @@ from pathlib import Path
 
 import pytest
 
-from asklake.sources import store
 from asklake.sources.store import Lake, SchemaMismatch
 from asklake.sources.tables import literal_table
 from tests.support.crashes import crash_writing
@@ -46,17 +45,24 @@ def test_other_columns_are_refused_unless_asked_for(lake, rows):
     assert content(table) == [("b", "2")]
 
 
-def test_an_unfinished_write_is_invisible(lake, rows):
-    table = lake.table("t")
-    table.overwrite(rows(a=1))
-    with crash_writing("t"):
-        table.overwrite(rows(b=2))
-    assert content(table) == [("a", 1)]
-    table.overwrite(table.read().union(rows(c=3)))
-    assert content(table) == [("a", 1), ("c", 3)]
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_stopped_upsert_is_absent_or_whole(lake, rows, committed):
+    table = lake.table("t", ["key"])
+    table.upsert(rows(a=1, b=1))
+    with crash_writing("t", committed=committed):
+        table.upsert(rows(b=2, c=2))
+    assert dict(content(table)) == ({"a": 1, "b": 2, "c": 2} if committed else {"a": 1, "b": 1})
+
+
+@pytest.mark.parametrize("write", ["overwrite", "upsert"])
+def test_a_plain_reader_sees_exactly_the_current_rows(spark, lake, rows, write):
+    table = lake.table("t", ["key"])
+    for version in range(3):
+        getattr(table, write)(rows(a=version, b=0))
+    assert sorted(spark.read.parquet(table.path).drop("batch").collect()) == [("a", 2), ("b", 0)]
 
 
-def test_a_tag_is_appended_once(lake, rows):
+def test_a_named_batch_is_appended_once(lake, rows):
     table = lake.table("t")
     table.append(rows(a=1), "first")
     assert table.append(rows(ignored=0), "first").collect() == [("a", 1)]
@@ -74,18 +80,19 @@ def test_the_greater_version_wins_and_else_the_later_write(lake, rows):
     assert sorted(versioned.lookup(rows(a=0, d=0, z=0)).collect()) == [("a", 5), ("d", 1)]
 
 
-def test_merge_writes_only_what_changed(spark, lake, rows):
+def test_an_upsert_rewrites_only_partitions_with_a_change(lake, rows):
     table = lake.table("t", ["key"])
-    table.merge(rows(a=1, b=None))
-    assert sorted(table.merge(rows(a=2, b=None)).collect()) == [("a", 2), ("b", None)]
-    assert spark.read.parquet(str(max(Path(table.path).iterdir()))).collect() == [("a", 2)]
+    table.upsert(rows(a=1, b=None), "old")
+    table.upsert(rows(c=1), "recent")
+    untouched = set(Path(table.path, "batch=old").iterdir())
+    table.upsert(rows(a=1, b=None, c=2, d=2))
+    assert content(table) == [("a", 1), ("b", None), ("c", 2), ("d", 2)]
+    assert set(Path(table.path, "batch=old").iterdir()) == untouched
 
 
-def test_upserts_are_compacted_and_their_tags_still_count(lake, rows, monkeypatch):
-    monkeypatch.setattr(store, "MAX_UPSERTS_BEFORE_COMPACTION", 2)
+def test_replaying_the_last_upsert_changes_nothing(lake, rows):
     table = lake.table("t", ["key"])
     for version in range(3):
         table.upsert(rows(a=version), f"batch{version}")
-    table.upsert(rows(a=1), "batch1")
-    assert content(table) == [("a", 2)]
-    assert len(table.superseded_folders()) == 3
+        table.upsert(rows(a=9), f"batch{version}")
+        assert content(table) == [("a", version)]

@@ -15,13 +15,13 @@ def crash_writing(table_name: str, after_writes: int = 0, committed: bool = Fals
     """Expect the job to die with the files of a write in place, before or after its commit."""
     write, writes = Table._write, count()
 
-    def crashing_write(table, *arguments, **options):
-        commit = write(table, *arguments, **options)
+    def crashing_write(table, rows, path, *folders):
+        written = write(table, rows, path, *folders)
         if Path(table.path).name == table_name and next(writes) == after_writes:
             if not committed:
-                Path(commit.path, "_SUCCESS").unlink()
+                Path(path, "_SUCCESS").unlink()
             raise RuntimeError("planned crash")
-        return commit
+        return written
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planned crash"):
         patch.setattr(Table, "_write", crashing_write)

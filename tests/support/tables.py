@@ -60,7 +60,8 @@ def csv_rows(folder: Path) -> list[dict]:
     """The rows in all CSV part files below a folder, with the values in their folders' names."""
     rows = []
     for part in sorted(folder.rglob("part-*")):
-        named = dict(name.split("=") for name in part.parent.relative_to(folder).parts)
+        folders = part.parent.relative_to(folder).parts
+        named = dict(name.split("=") for name in folders if "=" in name)
         with part.open(newline="", encoding="utf-8") as lines:
             rows += [row | named for row in csv.DictReader(lines)]
     return rows
