@@ -14,7 +14,7 @@ COLLECTIONS = {
     "stack_snapshots": ("stack_exchange/stackexchange_raw_*.json", landing.read_stack_snapshots),
     "trivia_batches": ("trivia_questions/*.json", landing.read_trivia_batches),
     "wiki_pages": ("wikipedia/{*_pages.json,pages}", landing.read_wiki_pages),
-    "wiki_qa": ("wikipedia/*qa_pairs.json", landing.read_wiki_articles),
+    "wiki_qa": ("wikipedia/*qa_pairs{,_full_content}.json", landing.read_wiki_articles),
 }
 
 # The folders whose files are kept whole, in landing_files.

@@ -44,6 +44,18 @@ def name_below_prefix(name: Column) -> Column:
     return F.substr(name, F.lit(len(DAILY_PREFIX) + 1))
 
 
+def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``landing_files``. Of a name that was landed again, only the newest counts."""
+    files = read_table(spark, data_dir, "landing_files")
+    relanded = materialize(
+        files.groupBy("name")
+        .agg(F.min("landed_at").alias("oldest"), F.max("landed_at").alias("newest"))
+        .where(F.col("oldest") < F.col("newest"))
+    )
+    is_current = F.col("newest").isNull() | (F.col("landed_at") == F.col("newest"))
+    return files.join(relanded, "name", "left").where(is_current).select(*files.columns)
+
+
 def daily_posts(files: DataFrame) -> DataFrame:
     """One row per listed post of the daily files among ``files``; invalid JSON gives none."""
     return (
@@ -76,7 +88,7 @@ def reddit_daily_backfill(
     def ingest_date(name: str) -> Column:
         return leading_date_folder(name_below_prefix(F.col(name)))
 
-    files = read_table(spark, data_dir, "landing_files")
+    files = landed_files(spark, data_dir)
     if run_date:
         files = files.where(F.col("name").startswith(f"{DAILY_PREFIX}{run_date}/"))
     lookups = Lookups(spark, data_dir)
@@ -103,20 +115,19 @@ def reddit_daily_merge_trusted(
 ) -> DataFrame:
     """Merge the daily posts into ``trusted_reddit_current``: new posts join, known ones get counts.
 
-    The table starts as a copy of the trusted forum questions, and each merge is a single commit.
+    The table starts as a copy of the trusted forum questions, and no merge is left half done.
     The result is the whole table with what this run did to each row as ``action``.
     """
     table = Lake(spark, output_dir).table("trusted_reddit_current", keys=["id"])
     if not table.exists():
         trusted = question_rows(spark, data_dir).where(F.col("source") == "reddit")
         trusted = trusted.select("id", "row_no", *_MERGED_COLUMNS)
-        table.overwrite(last_per_key(trusted, ["id"], ["row_no"]).drop("row_no"))
+        table.upsert(last_per_key(trusted, ["id"], ["row_no"]).drop("row_no"))
 
-    files = read_table(spark, data_dir, "landing_files")
+    files = landed_files(spark, data_dir)
     arrived = materialize(_newest_as_questions(daily_posts(files), Lookups(spark, data_dir)))
     changes = materialize(_merge_changes(arrived, table.lookup(arrived)))
-    table.upsert(changes.drop("action"))
-    merged = table.read().join(changes.select("id", "action"), "id", "left")
+    merged = table.upsert(changes.drop("action")).join(changes.select("id", "action"), "id", "left")
     return merged.fillna({"action": "kept"}).select("id", "action", *_MERGED_COLUMNS)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from asklake.functions import parsing
 from asklake.functions.evaluation import evaluated_once
-from asklake.plans.reddit.daily import is_daily_file
+from asklake.plans.reddit.daily import is_daily_file, landed_files
 from asklake.sources.tables import read_table
 
 _ENVELOPE = "struct<message variant, data variant>"
@@ -62,7 +62,7 @@ def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("bucket", "name")
         .agg(F.count("*").alias("notices"), F.min("published_at").alias("first_notice_at"))
     )
-    landed = read_table(spark, data_dir, "landing_files").where(is_daily_file(F.col("name")))
+    landed = landed_files(spark, data_dir).where(is_daily_file(F.col("name")))
     status = (
         F.when(F.col("notices").isNull(), "unannounced")
         .when(F.col("landed_at").isNull(), "missing_file")

@@ -26,15 +26,15 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def stream_objects(spark: SparkSession, bucket_dir: str, pattern: str) -> DataFrame:
     """A stream of ``landing_files``: each new file whole, named by its path within the bucket.
 
-    A daily document that Spark wrote as ``day=<date>/<part>.txt`` is named ``<date>/<part>.json``,
-    like those of the collector.
+    A daily document that Spark wrote into the folder ``day=<date>/document=<name>`` is named
+    ``<date>/<name>``, like those of the collector.
     """
     root = filesystem.qualified(spark, bucket_dir).rstrip("/")
     name = F.regexp_replace("path", f"^{re.escape(root)}/", "")
     reader = spark.readStream.schema(_BINARY_FILE).options(**FILE_STREAM_OPTIONS)
     files = reader.load(filesystem.join(root, pattern), "binaryFile", recursiveFileLookup=True)
     return files.select(
-        F.regexp_replace(name, r"/day=([\d-]+/part-[^/]+)\.txt\z", "/$1.json").alias("name"),
+        F.regexp_replace(name, r"/day=([\d-]+)/document=([^/]+)/[^/]+\z", "/$1/$2").alias("name"),
         F.lit(root.rpartition("/")[2]).alias("bucket"),
         from_epoch(F.col("modificationTime").cast("double")).alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
@@ -71,6 +71,7 @@ def read_post_listings(spark: SparkSession, bucket_dir: str, pattern: str) -> Da
         .withColumn("parsed", parse_json(F.col("value"), schemas.POST_LISTINGS))
         .select("file", "split", F.explode(listings).alias("subreddit", "children"))
         .select("file", "split", "subreddit", F.inline("children.data"))
+        .withColumn("place", F.monotonically_increasing_id())
     )
     return _as_table(posts, "reddit_posts")
 
@@ -96,8 +97,18 @@ def read_wiki_pages(spark: SparkSession, bucket_dir: str, pattern: str) -> DataF
 
 
 def read_wiki_articles(spark: SparkSession, bucket_dir: str, pattern: str) -> DataFrame:
-    """``wiki_qa`` from lists of generated articles."""
-    return _as_table(_read_json(spark, bucket_dir, pattern, schemas.WIKI_ARTICLE), "wiki_qa")
+    """``wiki_qa`` from lists of generated articles, with previews or with full content."""
+    articles = _read_json(spark, bucket_dir, pattern, schemas.WIKI_ARTICLE)
+    return _as_table(without_superseded_previews(articles), "wiki_qa")
+
+
+def without_superseded_previews(articles: DataFrame) -> DataFrame:
+    """Drop an article of ``<file>.json`` if ``<file>_full_content.json`` has its title too."""
+    full = articles.where(F.col("file").contains("_full_content.json"))
+    stem = F.regexp_replace("file", r"\.json(/[^/]+)?\z", "")
+    restored = full.select(stem.alias("restored_in"), "article_title").distinct()
+    previews = articles.withColumn("restored_in", F.concat(stem, F.lit("_full_content")))
+    return previews.join(restored, restored.columns, "left_anti").select(*articles.columns)
 
 
 def _read_json(spark: SparkSession, bucket_dir: str, pattern: str, schema: str) -> DataFrame:
@@ -109,16 +120,16 @@ def _read_json(spark: SparkSession, bucket_dir: str, pattern: str, schema: str)
 
 
 def _in_both_layouts(read: Callable[[bool], DataFrame]) -> DataFrame:
-    """The records of whole documents and of JSON lines, with their ``file`` and file ``split``."""
+    """The records of whole documents and of JSON lines, with their ``file, split, place``."""
     source = F.col("_metadata")
     is_part = source["file_name"].startswith("part-")
     origin = [source["file_path"].alias("file"), source["file_block_start"].alias("split")]
     documents, lines = read(True).where(~is_part), read(False).where(is_part)
-    return documents.select("*", *origin).union(lines.select("*", *origin))
+    records = documents.select("*", *origin).union(lines.select("*", *origin))
+    return records.withColumn("place", F.monotonically_increasing_id())
 
 
 def _as_table(records: DataFrame, table: str) -> DataFrame:
     """Fill the table's first column with the records' order: by file, then within the file."""
     columns = StructType.fromDDL(schemas.TABLES[table]).names
-    placed = records.withColumn("place", F.monotonically_increasing_id())
-    return number_rows(placed, ["file", "split", "place"], columns[0]).select(*columns)
+    return number_rows(records, ["file", "split", "place"], columns[0]).select(*columns)

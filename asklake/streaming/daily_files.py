@@ -1,10 +1,13 @@
 """Streams over the daily files of forum posts and their notices."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import count, filterfalse
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asklake.functions.parsing import json_value, parse_json
 from asklake.functions.text import useful_keywords, words
+from asklake.functions.times import leading_date_folder
 from asklake.operators.tfidf import with_rarest_grams
 from asklake.operators.validation import require
 from asklake.plans.reddit import daily
@@ -16,11 +19,13 @@ from asklake.runtime.session import parallelism
 from asklake.sources import schemas, sinks
 from asklake.sources.lookups import Lookups
 from asklake.sources.store import Lake
-from asklake.sources.tables import read_table, stream_table
+from asklake.sources.tables import stream_table
 from asklake.streaming.runner import catch_up
 
+FILE_KEY = ["bucket", "name"]
 ROWS_PER_CSV_PART = 1_000_000
-MAX_READABLE_NAME = 64
+# With its digest, a name of this length still fits the 255 bytes that file systems allow.
+ESCAPED_NAME_LENGTH = 200
 
 
 def reddit_daily_stream_to_trusted(
@@ -29,25 +34,35 @@ def reddit_daily_stream_to_trusted(
     """Follow the notices and bring each announced daily file into the trusted zone, once.
 
     The posts are appended to ``trusted_daily_posts`` and exported to ``trusted_daily_csv``, one
-    folder per file. ``trusted_daily_files`` then records each file with its number of rows, and is
-    what later notices for the same file are checked against.
+    folder per file, and ``trusted_daily_files`` records each file's rows. A notice that comes
+    before its file waits in ``awaited_daily_files``, where every later run looks first.
     """
     lake, lookups = Lake(spark, output_dir), Lookups(spark, data_dir)
     trusted, written_files = lake.table("trusted_daily_posts"), lake.table("trusted_daily_files")
+    awaited = lake.table("awaited_daily_files", keys=FILE_KEY)
+    landed = daily.landed_files(spark, data_dir)
 
-    def process(notices: DataFrame, tag: str) -> None:
-        due = materialize(announced_files(notices).select("bucket", "name").distinct())
+    def load(due: DataFrame, batch: str) -> None:
         # Names begin with their date, so the range of a batch's names skips most of both scans.
         in_range = F.col("name").between(*due.agg(F.min("name"), F.max("name")).first())
-        if written_files.exists():
-            done = written_files.read().select(F.col("file_name").alias("name")).where(in_range)
-            due = due.join(done, "name", "left_anti")
-        files = read_table(spark, data_dir, "landing_files").where(in_range)
-        files = files.join(due, ["bucket", "name"], "left_semi")
-        posts = trusted.append(_as_trusted(daily.daily_posts(files), lookups), tag)
+        if trusted.exists():
+            done = trusted.read(without_batch=batch).select(F.col("file_name").alias("name"))
+            due = due.join(done.where(in_range).distinct(), "name", "left_anti")
+        files = landed.where(in_range).join(due, FILE_KEY, "left_semi")
+        posts = trusted.append(_as_trusted(daily.daily_posts(files), lookups), batch)
         _export_csv(posts, lake.path("trusted_daily_csv"))
-        written_files.append(posts.groupBy("file_name").agg(F.count("*").alias("rows")), tag)
-
+        written_files.append(posts.groupBy("file_name").agg(F.count("*").alias("rows")), batch)
+
+    def process(notices: DataFrame, batch: str) -> None:
+        due = materialize(announced_files(notices).select(*FILE_KEY).distinct())
+        load(due, batch)
+        awaited.upsert(due.join(landed, FILE_KEY, "left_anti").withColumn("missing", F.lit(True)))
+
+    if awaited.exists():
+        arrived = materialize(awaited.read().where("missing").join(landed, FILE_KEY, "left_semi"))
+        if not arrived.isEmpty():
+            load(arrived, next(filterfalse(written_files.has_batch, map("late{}".format, count()))))
+            awaited.upsert(arrived.withColumn("missing", F.lit(False)))
     return catch_up(stream_table(spark, data_dir, "landing_notices"), trusted, process)
 
 
@@ -66,22 +81,22 @@ def _as_trusted(posts: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def _export_csv(posts: DataFrame, path: str) -> None:
+    """Write each file's posts to ``day=<date>/file=<escaped name>.<digest>.csv``.
+
+    The name below the daily prefix is escaped as in a URL, with ``~`` for ``%``. The digest keeps
+    names apart that agree in all that fits a folder name, and every row has its ``file_name``.
+    """
+    name = daily.name_below_prefix(F.col("file_name"))
+    escaped = F.translate(F.url_encode(name), "%", "~").substr(1, ESCAPED_NAME_LENGTH)
+    file = F.concat_ws(".", escaped, F.md5("file_name"), F.lit("csv"))
     part = F.floor(F.col("position") / ROWS_PER_CSV_PART)
     rows = (
-        posts.withColumn("file", _csv_folder(F.col("file_name")))
+        posts.withColumns({"day": leading_date_folder(name), "file": file})
         .repartition(parallelism(posts.sparkSession), "file", part)
-        .sortWithinPartitions("file", "subreddit", "position")
-        .drop("file_name", "position")
+        .sortWithinPartitions("day", "file", "subreddit", "position")
+        .drop("position")
     )
-    sinks.replace_folders(rows, path, "csv", ["file"])
-
-
-def _csv_folder(file_name: Column) -> Column:
-    """``2025-05-01~top.csv`` for ``…/2025-05-01/top.json``; a digest for unwieldy names."""
-    stem = F.regexp_replace(daily.name_below_prefix(file_name), r"\.json\z", "")
-    is_plain = stem.rlike(rf"^[\w./-]{{1,{MAX_READABLE_NAME}}}\z")
-    folder = F.when(is_plain, F.translate(stem, "/", "~")).otherwise(F.sha2(file_name, 384))
-    return F.concat(folder, F.lit(".csv"))
+    sinks.replace_folders(rows, path, "csv", ["day", "file"])
 
 
 def file_outcomes(files: DataFrame) -> DataFrame:

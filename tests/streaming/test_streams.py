@@ -1,7 +1,9 @@
+import json
 import os
 import random
 from collections import Counter
 from pathlib import Path
+from urllib.parse import unquote_plus
 
 import pytest
 
@@ -11,7 +13,7 @@ from asklake.sources.store import Lake
 from asklake.streaming import sql
 from asklake.streaming.daily_files import reddit_daily_stream_to_trusted, stream_daily_keywords
 from tests.support.crashes import crash_writing
-from tests.support.odd_rows import DAILY, announcing, child, landed, notice, numbered, post
+from tests.support.odd_rows import DAILY, announcing, child, encoded, landed, notice, numbered, post
 from tests.support.tables import add_rows, assert_same_rows, csv_rows, query, table_rows
 
 
@@ -19,6 +21,7 @@ from tests.support.tables import add_rows, assert_same_rows, csv_rows, query, ta
     ("job", "followed", "crashing"),
     [
         ("reddit_daily_stream_to_trusted", "landing_notices", "trusted_daily_files"),
+        ("reddit_daily_stream_to_trusted", "landing_notices", "trusted_daily_posts"),
         ("stream_file_outcomes", "landing_files", "file_outcomes"),
         ("stream_daily_keywords", "landing_files", "daily_post_keywords"),
         ("stream_posts_upsert", "reddit_posts", "current_posts"),
@@ -47,7 +50,7 @@ def test_crashes_and_order_of_arrival_leave_no_trace(
 
 def test_each_announced_file_with_posts_becomes_one_csv_file(spark, inbox, output_dir):
     posts = [child("a", title='Two\nlines, "quoted" ', created_utc=0.5), child("b")]
-    files = [landed(f"{DAILY}2025-05-01/top.json", {"odd": posts}), landed(f"{DAILY}no.json", {})]
+    files = [landed(f"{DAILY}2025-05-01/é ~.json", {"odd": posts}), landed(f"{DAILY}no.json", {})]
     notices = [notice(announcing(file["name"])) for file in files] * 2
     add_rows(inbox, landing_files=files, lookup_lists=[])
     for _ in range(2):
@@ -55,13 +58,45 @@ def test_each_announced_file_with_posts_becomes_one_csv_file(spark, inbox, outpu
 
     (written,) = Path(output_dir, "trusted_daily_csv").rglob("part-*")
     first, second = csv_rows(written.parent)
-    assert written.parent.name == "file=2025-05-01~top.csv"
+    assert written.parent.parent.name == "day=2025-05-01"
+    escaped = written.parent.name.removeprefix("file=").rsplit(".", 2)[0]
+    assert DAILY + unquote_plus(escaped.replace("~", "%")) == first["file_name"] == files[0]["name"]
     assert (first["title"], second["id"]) == (posts[0]["data"]["title"], "b")
     assert first["created_utc_ts"] == "1970-01-01 00:00:00.500000"
     logged = Lake(spark, output_dir).table("trusted_daily_files").read()
     assert logged.collect() == [(files[0]["name"], 2)]
 
 
+def test_a_notice_ahead_of_its_file_gives_the_rows_once_it_arrives(spark, inbox, output_dir):
+    file = landed(f"{DAILY}2025-05-01/{'long ' * 80}.json", {"odd": [child("a")]})
+    notices = [notice(announcing(file["name"]))]
+    data_dir = add_rows(inbox, landing_notices=notices, landing_files=[], lookup_lists=[])
+    assert reddit_daily_stream_to_trusted(spark, data_dir, output_dir).count() == 0
+
+    add_rows(inbox, landing_files=[file])
+    with crash_writing("trusted_daily_posts"):
+        reddit_daily_stream_to_trusted(spark, data_dir, output_dir)
+    for _ in range(2):
+        assert reddit_daily_stream_to_trusted(spark, data_dir, output_dir).count() == 1
+        add_rows(inbox, landing_notices=notices)
+    (exported,) = csv_rows(Path(output_dir, "trusted_daily_csv"))
+    assert exported["file_name"] == file["name"]
+
+
+def test_files_and_notices_with_a_stray_brace_are_rejected(spark, inbox):
+    # Broken on purpose for the test.
+    file = landed(f"{DAILY}stray.json", '{"a":[{"data":{"id":"x"}}]},"b":[{"data":{"id":"y"}}]')
+    payload = json.dumps({"bucket": "landing", "name": file["name"]}) + ',"x":1'
+    bodies = [json.dumps(announcing(file["name"])) + ',"x":1']
+    bodies.append({"message": {"data": encoded(payload.encode())}})
+    notices = numbered("message_id", [notice(body) for body in bodies])
+    data_dir = add_rows(inbox, landing_files=[file], landing_notices=notices)
+    (outcome,) = JOBS["stream_file_outcomes"](spark, data_dir).collect()
+    assert outcome == (file["name"], "invalid", 0, None)
+    decoded = sorted(JOBS["landing_notice_decode"](spark, data_dir).collect())
+    assert [row.status for row in decoded] == ["bad_envelope", "bad_payload"]
+
+
 def test_the_vocabulary_is_fitted_only_once(spark, inbox, output_dir):
     add_rows(inbox, lookup_lists=[])
     for number, word in enumerate(["walrus", "tango"]):
