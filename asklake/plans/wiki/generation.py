@@ -3,26 +3,27 @@
 Where no ``model_url`` is given, the reply recorded with each page stands in for the model.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asklake.functions import dialogue
-from asklake.functions.hashing import lane
 from asklake.operators.ranking import number_rows
-from asklake.operators.skew import find_hot_keys, salted_join, spread
+from asklake.operators.skew import find_hot_keys, salted_join
 from asklake.operators.validation import require
+from asklake.plans.wiki.checkpoint import ARTICLE_COLUMNS, ATTEMPTS_TABLE, read_checkpoint
 from asklake.plans.wiki.pages import first_pages
 from asklake.runtime.scratch import materialize
-from asklake.sources import language_model, schemas, sinks
+from asklake.sources import language_model, sinks
 from asklake.sources.store import Lake
-from asklake.sources.tables import has_table, literal_table, read_table
+from asklake.sources.tables import literal_table, read_optional_table, read_table
 
 PAIRS_PER_PAGE = 2
 EXCERPT_LENGTH = 3_000
 PREVIEW_LENGTH = 500
 PREVIEW_ENDING = "..."
-
-_ARTICLE_COLUMNS = ("article_title", "category", "article_content", "qa_pairs")
+TITLES_PER_CORE = 100
 
 
 def with_prompt(pages: DataFrame) -> DataFrame:
@@ -94,12 +95,12 @@ def wiki_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def wiki_quota_sample(spark: SparkSession, data_dir: str, *, quota: int | None = None) -> DataFrame:
     """Draw, reproducibly, the pages that would fill each category's quota of tried pages."""
     pages = read_table(spark, data_dir, "wiki_pages")
-    return draw_untried_pages(pages, _checkpoint(spark, data_dir), quota)
+    return draw_untried_pages(pages, read_checkpoint(spark, data_dir), quota)
 
 
 def wiki_generation_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per category and in total how far generation has come and what it has yielded."""
-    checkpoint = _checkpoint(spark, data_dir)
+    checkpoint = read_checkpoint(spark, data_dir)
     pages = read_table(spark, data_dir, "wiki_pages").select("page_no", "category", "title")
     supply = (
         with_tried_flag(pages, checkpoint)
@@ -137,9 +138,18 @@ def wiki_qa_model_answers(
 ) -> DataFrame:
     """Ask the model about every page, retrying failed calls, and store ``wiki_model_answers``.
 
-    Unlike ``wiki_qa_generation`` this keeps the raw replies, for judging a prompt or a model.
+    Unlike ``wiki_qa_generation`` this keeps the raw replies, for judging a prompt or a model. The
+    recorded model also repeats the errors in ``model_faults``, if there is such a table.
     """
-    pages = read_table(spark, data_dir, "wiki_pages")
+    faults = (
+        read_optional_table(spark, data_dir, "model_faults")
+        .where(F.col("attempt").between(1, language_model.MAX_ATTEMPTS))
+        .groupBy("title", "attempt")
+        .agg(F.max_by("error", "fault_no").alias("error"))
+        .groupBy("title")
+        .agg(F.collect_list(F.struct("attempt", "error")).alias("faults"))
+    )
+    pages = salted_join(read_table(spark, data_dir, "wiki_pages"), faults, ["title"], "left")
     answers = with_parsed_reply(_ask_about(pages, model_url, model_name)).select(
         "page_no", "category", "title", "attempts", "error", "reply", "outcome", "qa_pairs"
     )
@@ -152,57 +162,48 @@ def wiki_qa_generation(
     output_dir: str | None = None,
     *,
     quota: int | None = None,
-    saves: int = 2,
+    titles_per_save: int | None = None,
     model_url: str | None = None,
     model_name: str | None = None,
 ) -> DataFrame:
     """Generate questions for the titles that haven't been tried, up to ``quota`` per category.
 
-    The run works in ``saves`` instalments and appends each, failures included, to
-    ``wiki_qa_attempts``, so a restart pays for no title twice. That table is the result. In the end
-    the old and new articles that have pairs are exported to ``wikipedia/qa_pairs.json``.
+    After every ``titles_per_save`` titles, by default a hundred per core, the attempts are appended
+    to ``wiki_qa_attempts``, failures included. So a restart repeats one such instalment at most.
+    That table is the result, and part of the checkpoint that the other jobs read. In the end the
+    old and new articles that have pairs are exported to ``wikipedia/qa_pairs.json``.
     """
     lake = Lake(spark, output_dir)
-    attempts = lake.table("wiki_qa_attempts")
-    checkpoint = _checkpoint(spark, data_dir).select(*_ARTICLE_COLUMNS)
+    attempts = lake.table(ATTEMPTS_TABLE)
+    titles_per_save = titles_per_save or TITLES_PER_CORE * spark.sparkContext.defaultParallelism
 
-    def everything_tried() -> DataFrame:
-        if not attempts.exists():
-            return checkpoint
-        return checkpoint.unionByName(attempts.read().select(*_ARTICLE_COLUMNS))
-
-    pages, tried = read_table(spark, data_dir, "wiki_pages"), everything_tried()
+    pages = read_table(spark, data_dir, "wiki_pages")
+    tried = read_checkpoint(spark, data_dir, lake.root)
     if quota is not None:
         pages = pages.join(draw_untried_pages(pages, tried, quota), "page_no", "left_semi")
     # The prompt and the preview need no more of a page than this, so no more is shuffled.
-    pages = pages.withColumn("content", _excerpt("content"))
+    pages = first_pages(pages.withColumn("content", _excerpt("content")), "content", "reply")
+    tried_titles = tried.select(F.col("article_title").alias("title")).distinct()
     pending = materialize(
-        first_pages(pages, "content", "reply")
-        .join(tried.select(F.col("article_title").alias("title")).distinct(), "title", "left_anti")
+        number_rows(materialize(pages.join(tried_titles, "title", "left_anti")), ["title"], "turn")
         .withColumn("preview", _preview("content"))
-        .withColumn("instalment", lane(["title"], saves)),
+        .withColumn("instalment", F.floor((F.col("turn") - 1) / titles_per_save)),
         folders=["instalment"],
     )
-    for instalment in range(saves):
+    for instalment in range(math.ceil(pending.count() / titles_per_save) or 1):
         replies = pending.where(F.col("instalment") == instalment)
         if model_url:
             replies = _ask_about(replies, model_url, model_name)
         attempts.append(_as_attempts(replies))
 
-    articles = require(everything_tried(), "qa_pairs")
+    articles = require(read_checkpoint(spark, data_dir, lake.root), "qa_pairs")
+    articles = materialize(articles.select(*ARTICLE_COLUMNS))
     sinks.replace_files(articles, lake.path("wikipedia", "qa_pairs.json"), "json")
     article_count, pair_count = articles.agg(F.count("*"), F.sum(F.size("qa_pairs"))).first()
     lake.report("wiki_qa_generation", articles=article_count, pairs=pair_count or 0)
     return attempts.read()
 
 
-def _checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles tried by earlier runs; none before the first."""
-    if has_table(spark, data_dir, "wiki_qa"):
-        return read_table(spark, data_dir, "wiki_qa")
-    return literal_table(spark, [], schemas.TABLES["wiki_qa"])
-
-
 def _tried_titles() -> Column:
     return F.count_distinct(F.when(F.col("tried"), F.col("title")))
 
@@ -221,7 +222,8 @@ def _ask_about(pages: DataFrame, model_url: str | None, model_name: str | None)
         return language_model.ask(requests, language_model.recorded_reply, first_wait_seconds=0)
     if not model_name:
         raise ValueError("model_url needs a model_name")
-    return language_model.ask(spread(requests), language_model.ChatEndpoint(model_url, model_name))
+    requests = requests.repartition(pages.sparkSession.sparkContext.defaultParallelism)
+    return language_model.ask(requests, language_model.ChatEndpoint(model_url, model_name))
 
 
 def _as_attempts(replies: DataFrame) -> DataFrame:

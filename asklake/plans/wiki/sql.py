@@ -155,3 +155,35 @@ SELECT 'wikipedia' AS source, category AS topic, doc AS title,
     coalesce(keywords, []) AS keywords, a AS correct_answer
 FROM questions LEFT JOIN keyword_lists USING (doc)
 """
+
+WIKI_CHECKPOINT_MERGE = r"""
+WITH files AS (
+    SELECT name, from_json(if(json_valid(content), content, NULL), '{
+        "processed_data": ["VARCHAR"],
+        "qa_pairs": [{
+            "article_title": "VARCHAR", "category": "VARCHAR", "article_content": "VARCHAR",
+            "qa_pairs": [{"q": "VARCHAR", "a": "VARCHAR"}]
+        }]
+    }') AS run
+    FROM raw_documents
+    WHERE regexp_full_match(name, 'generated/[^/]*/qa_generation_checkpoint\.json')
+),
+entries AS (
+    SELECT * RENAME (entry_no AS place), 0 AS list_no FROM wiki_qa
+    UNION ALL BY NAME
+    SELECT name AS file_name, 0 AS list_no, generate_subscripts(run.qa_pairs, 1) AS place,
+        unnest(run.qa_pairs, max_depth := 2)
+    FROM files
+    UNION ALL BY NAME
+    SELECT name AS file_name, 1 AS list_no, unnest(run.processed_data) AS article_title FROM files
+)
+SELECT article_title, if(qa_pairs IS NULL, 'failed', 'ok') AS status,
+    coalesce(
+        category, (SELECT min(page.category) FROM wiki_pages AS page WHERE title = article_title)
+    ) AS category,
+    article_content, qa_pairs, file_name
+FROM entries
+QUALIFY row_number() OVER (
+    PARTITION BY article_title ORDER BY qa_pairs IS NULL, file_name NULLS FIRST, list_no, place
+) = 1
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 Model = Callable[[dict], str]
-"""Takes a request (a row with a ``prompt``) and returns the reply, or raises ``OSError``."""
+"""Takes a row with ``prompt`` and ``attempt``, and returns the reply or raises ``OSError``."""
 
 MAX_ATTEMPTS = 5
 
@@ -40,6 +40,9 @@ class ChatEndpoint:
 
 def recorded_reply(request: dict) -> str:
     """A model that replays the ``reply`` stored with a request, and fails where that call did."""
+    for fault in request.get("faults") or []:
+        if fault["attempt"] == request["attempt"]:
+            raise OSError(fault["error"] or "an error was recorded")
     if request["reply"] is None:
         raise OSError("no reply was recorded")
     return request["reply"]
@@ -54,11 +57,11 @@ def ask(requests: DataFrame, model: Model, first_wait_seconds: float = 1.0) -> D
     kept = requests.drop("prompt", "reply").schema
 
     def ask_patiently(request: dict) -> dict:
-        for attempt in range(MAX_ATTEMPTS):
-            if attempt:
-                time.sleep(first_wait_seconds * 2 ** (attempt - 1))
+        for attempt in range(1, MAX_ATTEMPTS + 1):
+            if attempt > 1:
+                time.sleep(first_wait_seconds * 2 ** (attempt - 2))
             try:
-                return {"reply": model(request), "attempts": attempt + 1}
+                return {"reply": model(request | {"attempt": attempt}), "attempts": attempt}
             except OSError as error:
                 last_error = str(error)
         return {"attempts": MAX_ATTEMPTS, "error": last_error}

@@ -58,6 +58,8 @@ TABLES = {
     ),
     "user_interests": "user_id string, name string, topic string, keywords array<string>",
     "user_links": "link_no bigint, user_a string, user_b string, similarity double",
+    "raw_documents": "name string, landed_at timestamp_ntz, content string",
+    "model_faults": "fault_no bigint, title string, attempt int, error string",
     "lookup_lists": "list_name string, entry string, topic string",
 }
 

@@ -31,6 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{stored.path}.parquet")
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table``, but a table that doesn't exist yet is empty."""
+    if has_table(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return literal_table(spark, [], TABLES[name])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow the files of ``<name>.parquet`` as they arrive, in micro-batches of bounded size."""
     path = filesystem.join(data_dir, f"{name}.parquet")

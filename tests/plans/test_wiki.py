@@ -1,27 +1,39 @@
 """The pages and model replies built here are made up for the tests."""
 
+import json
 from collections import Counter
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from asklake.plans.wiki import articles, generation, sql
+from asklake.plans.wiki.checkpoint import wiki_checkpoint_merge
 from asklake.plans.wiki.pages import wiki_pages_landing
 from asklake.sources import language_model
-from asklake.sources.store import Lake, SchemaMismatch
-from tests.support.crashes import crash_writing
+from asklake.sources.store import Lake, SchemaMismatch, Table
 from tests.support.odd_rows import numbered, page
-from tests.support.tables import add_rows, assert_same_rows, json_lines, query, report, table_rows
+from tests.support.tables import (
+    add_rows,
+    assert_same_rows,
+    json_lines,
+    query,
+    report,
+    rows_of,
+    table_rows,
+)
 
 
-def use_model(monkeypatch, answer: str) -> dict:
-    """Options for a model that answers every prompt with one pair."""
+def use_model(monkeypatch, answer: str, calls: Path) -> dict:
+    """Options for a model that notes every call in a file and answers it with one pair."""
 
     def model(request):
+        with calls.open("a") as notes:
+            notes.write(".")
         return f"Q1: {request['title'] in request['prompt']}\nA1: {answer}"
 
     monkeypatch.setattr(language_model, "ChatEndpoint", lambda url, name: model)
-    return {"model_url": "http://model.invalid/chat", "model_name": "small"}
+    return {"model_url": "http://model.invalid/chat", "model_name": "small", "titles_per_save": 6}
 
 
 def test_trusted_pairs_have_keywords_and_an_id_per_title(spark, data_dir, output_dir):
@@ -48,29 +60,69 @@ def test_prompts_hold_their_parts_verbatim(spark, data_dir):
     assert not prompts
 
 
-def test_recorded_replies_stand_in_for_the_model(spark, data_dir):
+def test_recorded_replies_and_faults_stand_in_for_the_model(spark, data_dir):
     answers = generation.wiki_qa_model_answers(spark, data_dir)
     expected = f"""
-        SELECT page_no, outcome, if(outcome = 'no_reply', 5, 1) AS attempts
-        FROM ({sql.PARSED_REPLIES})
+        SELECT page_no, if(lucky IS NULL, 'no_reply', parsed.outcome) AS outcome,
+            if(lucky IS NULL OR parsed.outcome = 'no_reply', 5, lucky) AS attempts
+        FROM ({sql.PARSED_REPLIES}) AS parsed
+        LEFT JOIN (
+            SELECT page_no, min(attempt) AS lucky
+            FROM (SELECT page_no, title, unnest(range(1, 6)) AS attempt FROM wiki_pages)
+            ANTI JOIN model_faults USING (title, attempt)
+            GROUP BY page_no
+        ) USING (page_no)
     """
     assert_same_rows(answers.select("page_no", "outcome", "attempts"), query(data_dir, expected))
 
 
-def test_a_restart_asks_only_about_unsaved_titles(spark, inbox, output_dir, monkeypatch):
+def test_a_restart_repeats_one_instalment_at_most(spark, inbox, output_dir, monkeypatch):
     pages = numbered("page_no", [page(f"Page {n}", None) for n in range(20)])
-    data_dir = add_rows(inbox, wiki_pages=pages)
-    with crash_writing("wiki_qa_attempts", after_writes=1):
-        generation.wiki_qa_generation(spark, data_dir, output_dir, **use_model(monkeypatch, "old"))
-    saved = Lake(spark, output_dir).table("wiki_qa_attempts").read().count()
-
-    generation.wiki_qa_generation(spark, data_dir, output_dir, **use_model(monkeypatch, "new"))
+    data_dir, calls = add_rows(inbox, wiki_pages=pages), inbox / "calls"
+    append, saves = Table.append, count()
+
+    def losing_the_third_save(table, rows):
+        if next(saves) == 2:
+            rows.collect()
+            raise InterruptedError
+        return append(table, rows)
+
+    def generate(answer: str):
+        options = use_model(monkeypatch, answer, calls)
+        generation.wiki_qa_generation(spark, data_dir, output_dir, **options)
+
+    monkeypatch.setattr(Table, "append", losing_the_third_save)
+    with pytest.raises(InterruptedError):
+        generate("old")
+    generate("new")
     exported = json_lines(Path(output_dir, "wikipedia"))
     pairs = Counter(tuple(article["qa_pairs"][0].values()) for article in exported)
-    assert pairs == {("True", "old"): saved, ("True", "new"): 20 - saved}
+    assert pairs == {("True", "old"): 12, ("True", "new"): 8} and len(calls.read_text()) == 20 + 6
     assert report(output_dir, "wiki_qa_generation") == {"articles": 20, "pairs": 20}
 
 
+def test_all_jobs_see_merged_and_new_attempts_with_their_failures(spark, inbox):
+    replies = {"given": None, "merged": None, "lost": None, "new": "Q: a\nA: b", "bad": "chatter"}
+    article = {"article_title": "merged", "category": "film", "qa_pairs": [{"q": "c", "a": "d"}]}
+    run = json.dumps({"processed_data": ["merged", "lost"], "qa_pairs": [article]})
+    folder = add_rows(
+        inbox,
+        wiki_pages=numbered("page_no", [page(*entry, "film") for entry in replies.items()]),
+        wiki_qa=numbered("entry_no", [{"article_title": "given", "category": "film"}]),
+        raw_documents=[{"name": "generated/1/qa_generation_checkpoint.json", "content": run}],
+        lookup_lists=[],
+    )
+    merged = rows_of(wiki_checkpoint_merge(spark, folder, folder))
+    assert_same_rows(wiki_checkpoint_merge(spark, folder, folder), merged)
+    attempts = generation.wiki_qa_generation(spark, folder, folder).collect()
+    assert {row.article_title: row.status for row in attempts} == {"new": "ok", "bad": "failed"}
+
+    progress = generation.wiki_generation_progress(spark, folder).collect()
+    trusted = articles.wikipedia_to_trusted(spark, folder).collect()
+    assert ("TOTAL", 5, 5, 0, 2, 3, 2) in progress and {row.title for row in trusted} == {"a", "c"}
+    assert generation.wiki_quota_sample(spark, folder, quota=9).isEmpty()
+
+
 def test_a_quota_counts_earlier_and_failed_attempts(spark, inbox, output_dir):
     pages = [page(f"{kind} {n}", "no pairs", kind) for kind in ("film", "tech") for n in range(9)]
     earlier = {"article_title": "film 0", "category": "film", "qa_pairs": [{"q": "q", "a": "a"}]}
