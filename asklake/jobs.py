@@ -2,19 +2,19 @@
 
 from asklake.plans import refresh
 from asklake.plans.graph import browse, communities, links, load, similarity
-from asklake.plans.landing import ingest
+from asklake.plans.landing import documents, ingest
 from asklake.plans.quality import catalog, raw_records, trusted_zone
 from asklake.plans.reddit import daily, keywords, notices, posts
 from asklake.plans.stack import snapshots
-from asklake.plans.suggestions import common_ground, questions
+from asklake.plans.suggestions import common_ground, questions, topics
 from asklake.plans.topics import prediction, statistics
 from asklake.plans.trivia import batches
 from asklake.plans.users import accounts, exports, interests
-from asklake.plans.wiki import articles, generation, pages
+from asklake.plans.wiki import articles, checkpoint, generation, pages
 from asklake.streaming import daily_files, listings, profiles
 
 JOBS_BY_SUBJECT = {
-    "End to end": [ingest.landing_ingest, refresh.zones_full_refresh],
+    "End to end": [ingest.landing_ingest, documents.landing_raw_ingest, refresh.zones_full_refresh],
     "Forum posts": [
         posts.reddit_top_posts,
         posts.reddit_daily_top_landing,
@@ -50,6 +50,7 @@ JOBS_BY_SUBJECT = {
         generation.wiki_qa_model_answers,
         generation.wiki_reply_audit,
         generation.wiki_qa_generation,
+        checkpoint.wiki_checkpoint_merge,
         generation.wiki_generation_progress,
         articles.wiki_qa_spot_check,
         articles.wiki_restore_content,
@@ -62,6 +63,7 @@ JOBS_BY_SUBJECT = {
         accounts.account_documents_load,
         accounts.user_documents_load,
         exports.users_daily_export,
+        exports.users_export_folders_load,
         exports.users_latest_export,
         exports.user_export_changes,
         exports.user_tech_flags,
@@ -80,6 +82,7 @@ JOBS_BY_SUBJECT = {
         browse.graph_bulk_export,
         similarity.question_similarity,
         similarity.user_similarity,
+        similarity.similar_pairs_ranked,
         similarity.keyword_similarity,
         similarity.question_similarity_approx,
         similarity.user_similarity_approx,
@@ -104,6 +107,7 @@ JOBS_BY_SUBJECT = {
         common_ground.pair_profile_match,
         questions.pair_question_suggestions,
         questions.user_question_suggestions,
+        topics.user_topic_recommendations,
     ],
     "Quality": [
         raw_records.landing_rejects,

@@ -5,12 +5,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asklake.plans.graph.model import PropertyGraph
+from asklake.plans.graph.model import END_LABELS, PROPERTIES, PropertyGraph
 from asklake.plans.questions import question_rows
 from asklake.plans.users.interests import interest_rows
+from asklake.runtime.scratch import materialize
 from asklake.sources import sinks
 from asklake.sources.store import Lake
 
+# What bulk importers call Spark's types.
+IMPORT_TYPES = {"string": "string", "bigint": "long", "timestamp_ntz": "string"}
+
 
 def graph_user_topic_paths(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -28,18 +32,47 @@ def graph_user_topic_paths(
 def graph_bulk_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the graph for a graph database's bulk importer, and count what was exported.
+    """Export the graph for a graph database's bulk importer, and count the rows in the files.
 
-    ``graph_csv`` gets a folder of CSV files per node label and edge type. Lists are JSON text.
+    ``graph_csv`` gets a folder of CSV files per node label and edge type. Each label has its own
+    properties and its own id space, which the headers name, so a keyword and a topic may share a
+    key. Lists are JSON text.
     """
     lake = Lake(spark, output_dir)
     graph = _loaded_graph(data_dir, lake)
     nodes = graph.nodes.read().withColumn("incorrect_answers", F.to_json("incorrect_answers"))
-    edges, counts = graph.all_edges(), []
-    for element, rows, kind in [("nodes", nodes, "label"), ("edges", edges, "edge_type")]:
-        sinks.replace_files(rows, lake.path("graph_csv", element), "csv", [kind])
-        counts.append(rows.groupBy(F.lit(element), kind).count())
-    return reduce(DataFrame.union, counts).toDF("element", "kind", "row_count")
+    nodes, edges = materialize(nodes, ["label"]), materialize(graph.all_edges(), ["edge_type"])
+    files = [("nodes", label, _node_file(nodes, label)) for label in PROPERTIES]
+    files += [("edges", edge_type, _edge_file(edges, edge_type)) for edge_type in END_LABELS]
+
+    written = []
+    for element, kind, rows in files:
+        path = lake.path("graph_csv", element, kind)
+        sinks.replace_files(rows, path, "csv")
+        lines = spark.read.options(**sinks.CSV_OPTIONS).csv(path, rows.schema, multiLine=True)
+        written.append(lines.select(F.lit(element).alias("element"), F.lit(kind).alias("kind")))
+    counted = reduce(DataFrame.union, written).groupBy("element", "kind")
+    return counted.agg(F.count("*").alias("row_count"))
+
+
+def _node_file(nodes: DataFrame, label: str) -> DataFrame:
+    kinds = dict(nodes.dtypes)
+    return nodes.where(F.col("label") == label).select(
+        F.col("node_key").alias(f"key:ID({label})"),
+        *(F.col(name).alias(f"{name}:{IMPORT_TYPES[kinds[name]]}") for name in PROPERTIES[label]),
+        F.col("label").alias(":LABEL"),
+    )
+
+
+def _edge_file(edges: DataFrame, edge_type: str) -> DataFrame:
+    start, end = END_LABELS[edge_type]
+    weight = [F.col("similarity").alias("similarity:double")] if start == end else []
+    return edges.where(F.col("edge_type") == edge_type).select(
+        F.col("src").alias(f":START_ID({start})"),
+        F.col("dst").alias(f":END_ID({end})"),
+        *weight,
+        F.col("edge_type").alias(":TYPE"),
+    )
 
 
 def _loaded_graph(data_dir: str, lake: Lake) -> PropertyGraph:

@@ -193,3 +193,12 @@ SELECT 'nodes' AS element, label AS kind, count(*) AS row_count FROM ({GRAPH_LOA
 UNION ALL
 SELECT 'edges', edge_type, count(*) FROM ({GRAPH_LOAD_EDGES}) GROUP BY 2
 """
+
+SIMILAR_PAIRS_RANKED = f"""
+WITH names AS ({USER_NAMES})
+SELECT row_number() OVER (ORDER BY similarity DESC, user_a, user_b) AS rank,
+    user_a, user_b, a.name AS name_a, b.name AS name_b, similarity
+FROM ({LINK_EDGES})
+LEFT JOIN names AS a ON a.user_id = user_a
+LEFT JOIN names AS b ON b.user_id = user_b
+"""

@@ -3,7 +3,13 @@
 The statements are plain rather than economical, and meant for test-sized tables only.
 """
 
-from asklake.plans.sql import LAST_QUESTION_ROWS, LINK_EDGES, QUESTION_KEYWORDS, USER_KEYWORDS
+from asklake.plans.sql import (
+    LAST_QUESTION_ROWS,
+    LINK_EDGES,
+    QUESTION_KEYWORDS,
+    USER_KEYWORDS,
+    USER_TOPICS,
+)
 from asklake.plans.users.sql import CHOSEN_FAVORITES, USER_INTEREST_PROFILES, USERS_LATEST_EXPORT
 
 PAIR_SHARED_INTERESTS = f"""
@@ -64,3 +70,20 @@ SELECT user_id,
 FROM matches JOIN ({LAST_QUESTION_ROWS}) USING (id)
 QUALIFY rank <= 10
 """
+
+USER_TOPIC_RECOMMENDATIONS = f"""
+WITH edges AS ({LINK_EDGES}), followed AS ({USER_TOPICS}),
+neighbours(user_id, neighbour, similarity) AS (
+    SELECT * FROM edges UNION ALL SELECT user_b, user_a, similarity FROM edges
+),
+candidates AS (
+    SELECT neighbours.user_id, topic, count(*) AS supporters, sum(similarity) AS score
+    FROM neighbours JOIN followed ON followed.user_id = neighbour
+    GROUP BY ALL
+)
+SELECT user_id,
+    row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, topic)::INT AS rank,
+    topic, supporters, score
+FROM candidates ANTI JOIN followed USING (user_id, topic)
+QUALIFY rank <= 3
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asklake.operators.ranking import number_rows
-from asklake.operators.skew import with_group_totals
+from asklake.operators.skew import find_hot_keys, salted_join, with_group_totals
 from asklake.operators.tiles import combine_within
+from asklake.operators.undirected import to_arcs
 from asklake.operators.validation import require
 from asklake.plans.graph.similarity import MIN_USER_SIMILARITY
 from asklake.plans.questions import keywords_by, question_rows
@@ -70,15 +71,18 @@ def topic_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("topics").alias("group_size"),
         F.posexplode("topics").alias("position", "topic"),
     )
-    audiences = members.groupBy("topic").agg(F.sum("users"))
-    return (
+    pairs = materialize(
         combine_within(members, "combination")
         .where(F.col("left.position") < F.col("right.position"))
         .groupBy(F.col("left.topic").alias("topic_a"), F.col("right.topic").alias("topic_b"))
         .agg(F.sum("left.users").alias("shared"))
-        .join(audiences.toDF("topic_a", "users_a"), "topic_a")
-        .join(audiences.toDF("topic_b", "users_b"), "topic_b")
-        .withColumn("similarity", F.col("shared") / F.least("users_a", "users_b"))
+    )
+    audiences = members.groupBy("topic").agg(F.sum("users"))
+    popular = find_hot_keys(to_arcs(pairs, ["topic_a", "topic_b"]), ["topic_a"])
+    for topic, users in [("topic_a", "users_a"), ("topic_b", "users_b")]:
+        pairs = salted_join(pairs, audiences.toDF(topic, users), [topic], hot=popular)
+    return (
+        pairs.withColumn("similarity", F.col("shared") / F.least("users_a", "users_b"))
         .where(F.col("similarity") >= MIN_USER_SIMILARITY)
         .select("topic_a", "topic_b", "users_a", "users_b", "shared", "similarity")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from asklake.functions.hashing import hmac_sha256, lane
 from asklake.operators.dedup import last_per_key
 from asklake.operators.ranking import number_rows, running_offset
+from asklake.operators.skew import salted_join
 from asklake.operators.tiles import combine_within
 from asklake.operators.validation import require
 from asklake.plans.users.exports import NO_CHOICE, TECH_COMBINATIONS, chosen_favorites, tech_flags
@@ -86,11 +87,13 @@ def public_profiles_generate(
     choices = materialize(number_rows(values, ["value"], "choice", within=["field"]))
     one_row_per_field = choices.groupBy("field").count()
     wanted = [F.when(F.col(flag), field) for field, flag in FLAG_OF_FAVORITE.items()]
-    favorites = (
+    drawn = (
         profiles.select("id", F.explode(F.array(*wanted)).alias("field"))
         .join(F.broadcast(one_row_per_field), "field")
-        .withColumn("choice", draw(F.col("field"), F.col("count")) + 1)
-        .join(choices, ["field", "choice"])
+        .withColumn("choice", draw(F.col("field"), F.col("count")).cast("long") + 1)
+    )
+    favorites = (
+        salted_join(drawn, choices, ["field", "choice"])
         .groupBy("id")
         .agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("chosen"))
     )
@@ -145,10 +148,10 @@ def load_documents(
     documents = materialize(documents)
     batches = sinks.in_batches(documents, WRITE_BATCH_SIZE)
     if writer:
-        sinks.send_batches(batches, writer)
+        sinks.send_batches(batches, collection, writer)
     else:
         sinks.replace_files(batches, lake.path("outbox", collection), "json")
-    return lake.table(collection, keys=[key]).merge(documents)
+    return lake.table(collection, keys=[key]).upsert(documents)
 
 
 def user_documents_load(
@@ -189,12 +192,13 @@ def account_documents_load(
 ) -> DataFrame:
     """Load the demo accounts into the ``private_users`` collection, keyed by their id as text.
 
-    The ``tech_dummy`` collection that public profiles point to is stored alongside.
+    The ``tech_dummy`` collection that public profiles point to is loaded too, and exported as CSV.
     """
     lake = Lake(spark, output_dir)
     combinations = spark.range(TECH_COMBINATIONS, numPartitions=1)
     flags = combinations.select(F.col("id").cast("string"), *tech_flags(F.col("id")))
-    lake.table("tech_dummy", keys=["id"]).merge(flags)
+    load_documents(flags, lake, "tech_dummy", "id", writer)
+    sinks.replace_files(flags, lake.path("csv", "tech_dummy"), "csv")
 
     accounts = build_accounts(read_table(spark, data_dir, "landing_files"))
     documents = accounts.drop("email").withColumn("id", F.col("id").cast("string"))

@@ -18,7 +18,7 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-BatchWriter = Callable[[list[dict]], None]
+BatchWriter = Callable[[str, list[dict]], None]
 
 
 def _writer(rows: DataFrame, file_format: str, folders: Sequence[str]) -> DataFrameWriter:
@@ -75,9 +75,9 @@ def in_batches(rows: DataFrame, batch_size: int) -> DataFrame:
     return rows.mapInArrow(cut, StructType().add("documents", ArrayType(rows.schema)))
 
 
-def send_batches(batches: DataFrame, writer: BatchWriter) -> None:
-    """Call ``writer`` on the executors with each of the ``batches``.
+def send_batches(batches: DataFrame, collection: str, writer: BatchWriter) -> None:
+    """Call ``writer`` on the executors with the ``collection`` and each of its ``batches``.
 
     A retried task sends its batches again, so the writer should upsert by key.
     """
-    batches.foreach(lambda batch: writer(batch.asDict(recursive=True)["documents"]))
+    batches.foreach(lambda batch: writer(collection, batch.asDict(recursive=True)["documents"]))

@@ -2,6 +2,7 @@ import uuid
 from datetime import date
 from pathlib import Path
 
+from asklake.jobs import JOBS
 from asklake.plans.users import accounts, sql
 from asklake.plans.users.exports import users_daily_export
 from asklake.plans.users.interests import user_topic_keywords
@@ -59,7 +60,8 @@ def test_documents_reach_the_writer_in_bounded_batches(spark, inbox, output_dir,
     lines = [PUBLIC_HEADER, *(f",,,user{n % 1_100},,,,,,,,,,{n}" for n in range(1_200))]
     data_dir = add_rows(inbox, landing_files=[landed("users/public/a.csv", "\n".join(lines))])
 
-    def writer(batch):
+    def writer(collection, batch):
+        assert collection == "public_users"
         (tmp_path / f"{uuid.uuid4()}.batch").write_text(" ".join(d["username"] for d in batch))
 
     loaded = rows_of(accounts.user_documents_load(spark, data_dir, output_dir, writer=writer))
@@ -74,11 +76,23 @@ def test_documents_reach_the_writer_in_bounded_batches(spark, inbox, output_dir,
     assert_same_rows(sum(outbox, []), loaded)
 
 
-def test_all_technology_combinations_are_stored(spark, data_dir, output_dir):
+def test_all_technology_combinations_are_handed_over_and_exported(spark, data_dir, output_dir):
     accounts.account_documents_load(spark, data_dir, output_dir)
     combinations = Lake(spark, output_dir).table("tech_dummy").read()
     stored = {row.id: row[1:] for row in combinations.collect()}
     assert stored == {str(n): tuple(digit == "1" for digit in f"{n:05b}") for n in range(32)}
+    (batch,) = json_lines(Path(output_dir, "outbox", "tech_dummy"))
+    assert_same_rows(batch["documents"], combinations)
+    assert {row["id"] for row in csv_rows(Path(output_dir, "csv", "tech_dummy"))} == set(stored)
+
+
+def test_the_export_folders_feed_the_users_table(spark, data_dir, output_dir):
+    for _ in range(2):
+        users_daily_export(spark, data_dir, output_dir)
+        staged = JOBS["users_export_folders_load"](spark, output_dir, output_dir)
+    assert staged.count() == len(query(data_dir, "SELECT DISTINCT row_no FROM user_exports"))
+    latest = JOBS["users_latest_export"]
+    assert_same_rows(latest(spark, output_dir), latest(spark, data_dir))
 
 
 def test_exporting_a_date_again_replaces_that_date_only(spark, inbox, output_dir):

@@ -7,7 +7,8 @@ from functools import cache
 import pytest
 
 from asklake.jobs import JOBS
-from asklake.operators import sets, skew
+from asklake.operators import draws, sets, skew
+from asklake.plans.users.exports import EXPORT_FOLDER
 from asklake.sources.schemas import TABLES
 from tests.support.crashes import losing_executors
 from tests.support.plans import AS_IF_LARGE, settings
@@ -37,6 +38,9 @@ JOBS_THAT_SALT = [
     "user_interest_profiles",
     "wiki_quota_sample",
     "wiki_restore_content",
+    "topic_similarity",
+    "similar_pairs_ranked",
+    "user_topic_recommendations",
 ]
 
 
@@ -49,7 +53,9 @@ def sql_of(name: str) -> str | None:
 
 @pytest.fixture(scope="module")
 def empty_data_dir(tmp_path_factory) -> str:
-    return add_rows(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / EXPORT_FOLDER).mkdir()
+    return add_rows(folder, **dict.fromkeys(TABLES, []))
 
 
 @pytest.fixture(scope="class")
@@ -87,6 +93,23 @@ class TestWithHotKeys:
             assert_same_rows(run_ahead(name, data_dir), query(data_dir, sql_of(name)))
 
 
+@pytest.mark.parametrize("name", ["public_profiles_generate", "user_topic_keywords"])
+def test_draws_from_few_choices_are_salted_and_stay_the_same(spark, data_dir, monkeypatch, name):
+    expected, salted_keys, deal = rows_of(JOBS[name](spark, data_dir)), [], skew.deal_to_lanes
+
+    def noting_deal(rows, keys, hot):
+        salted_keys.append(keys)
+        return deal(rows, keys, hot)
+
+    monkeypatch.setattr(skew, "deal_to_lanes", noting_deal)
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_LANE", 1)
+    monkeypatch.setattr(skew, "parallelism", lambda session: 2_000)
+    monkeypatch.setattr(draws, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert ["field", "choice"] in salted_keys or ["pool", "position"] in salted_keys
+
+
 class TestWithEmptyTables:
     @pytest.mark.parametrize("name", JOBS)
     def test_only_fixed_rows_remain(self, run_ahead, empty_data_dir, name):
