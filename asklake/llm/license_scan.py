@@ -18,8 +18,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from asklake.functions.evaluation import bind
 from asklake.llm.corpus import whole_text
-from asklake.llm.expressions import bind, constant, places, with_fields
+from asklake.llm.expressions import constant, places, with_fields
 from asklake.llm.license_templates import FAMILY_PHRASES, LICENSE_WORD, TEMPLATES, Template
 
 # The rarer half of a template's words is indexed, but no fewer than this.

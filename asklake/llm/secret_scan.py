@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from asklake.functions.evaluation import bind
 from asklake.llm.corpus import sample_texts, whole_text
-from asklake.llm.expressions import bind, constant, located_matches, one_of, with_fields
+from asklake.llm.expressions import constant, located_matches, one_of, with_fields
 
 ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
