@@ -26,6 +26,7 @@ from asklake.llm.corpus import whole_text
 from asklake.llm.tokenizing import EncodedTexts, share_encoder
 from asklake.operators.ranking import collect_in_order, running_offset
 from asklake.runtime.scratch import materialize, scratch_scope
+from asklake.runtime.session import parallelism
 
 RUN_BYTES = 4 * 1024**2
 # Bounds the list of shard starts that is sent to the tasks. Larger shards hold several runs.
@@ -84,7 +85,8 @@ def pack_documents(
     run_in_shard = F.floor(F.ifnull(F.sum(size).over(earlier), F.lit(0)) / run_bytes)
     runs = (
         stream.withColumns({"shard": _shard_of(F.col("place"), starts), "tie": F.xxhash64("text")})
-        .withColumn("run", F.shiftleft("shard", RUN_BITS) + run_in_shard)
+        .repartitionById(min(len(starts) or 1, parallelism(docs.sparkSession)), "shard")
+        .withColumn("run", F.shiftleft(F.col("shard").cast("long"), RUN_BITS) + run_in_shard)
         .sortWithinPartitions("shard", *order)
         .select("run", "doc_id", "text")
     )
@@ -146,9 +148,9 @@ def _shard_starts(sizes: DataFrame, run_bytes: int) -> np.ndarray:
 
 
 def _shard_of(place: Column, starts: np.ndarray) -> Column:
-    @F.arrow_udf("long")
+    @F.arrow_udf("int")
     def shard_number(places: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(starts, places.to_numpy(), "right") - 1)
+        return pa.array(np.searchsorted(starts, places.to_numpy(), "right") - 1, pa.int32())
 
     return shard_number(place)
 

@@ -22,7 +22,8 @@ from tokenizers import Tokenizer
 from asklake.llm.batches import flat_bytes, offsets_of, split_bytes
 
 BATCH_BYTES = 4 * 1024**2
-WORDS_PER_CALL = 1_024
+WORDS_PER_CALL = 512
+WORD_MARK = " ^"
 REMEMBERED_BYTES = 48 * 1024**2
 MAX_MODEL_BYTES = 64 * 1024**2
 
@@ -142,16 +143,38 @@ class Encoder:
         slots[unknown] = len(self._words) + np.arange(len(unknown))
 
         fresh = coded.dictionary.take(unknown)
-        texts = pc.utf8_slice_codeunits(fresh.cast(pa.large_string()), len(self._implied_lead))
-        encoded = (
-            pa.array(self._encode(texts[at : at + WORDS_PER_CALL].to_pylist()), self._ids.type)
-            for at in range(0, len(texts), WORDS_PER_CALL)
-        )
-        ids = pa.concat_arrays([self._ids, *encoded])
+        ids = pa.concat_arrays([self._ids, self._encode_words(fresh.cast(pa.large_string()))])
         if self._words.nbytes + fresh.nbytes + ids.nbytes <= REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, fresh]), ids
         return ids, slots[coded.indices.to_numpy()]
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A word with a safe boundary at both ends is encoded in a row with others of its kind."""
+        is_plain = np.zeros(len(words), bool)
+        if self._separators:
+            plain = f"^[{self._separators.decode()}][!-~À-\u07ff]+$"
+            is_plain = pc.match_substring_regex(words, plain).to_numpy(zero_copy_only=False)
+        parts = [self._ids[:0]]
+        for chosen, encode in [(~is_plain, self._encode_apart), (is_plain, self._encode_in_a_row)]:
+            some = words.filter(chosen)
+            for first in range(0, len(some), WORDS_PER_CALL):
+                parts.append(encode(some[first : first + WORDS_PER_CALL].to_pylist()))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_apart(self, words: list[str]) -> pa.ListArray:
+        texts = [word.removeprefix(self._implied_lead) for word in words]
+        return pa.array(self._encode(texts), self._ids.type)
+
+    def _encode_in_a_row(self, words: list[str]) -> pa.ListArray:
+        """One text with a mark after every word costs about half as much as a text per word."""
+        row, mark = self._encode_apart([WORD_MARK.join([*words, ""]), WORD_MARK])
+        ids = row.values.to_numpy()
+        marks = np.flatnonzero(ids == ids[-1])
+        if len(mark) != 1 or len(marks) != len(words):
+            return self._encode_apart(words)
+        ends = marks - np.arange(len(marks))
+        return pa.ListArray.from_arrays(np.append(0, ends), np.delete(ids, marks))
+
 
 def tokenizer_path(name: str) -> Path:
     """A file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
