@@ -28,9 +28,12 @@ from asklake.llm.shingles import mix, shingle_sets, shingled
 from asklake.llm.tiles import deal_into_tiles, first_reachable, gather_tiles, read_tiles
 from asklake.operators.skew import join_summary, salted_join
 from asklake.runtime.scratch import materialize, materialize_result
+from asklake.runtime.session import parallelism
 
 HALF_KEY_HASHES = 3
 BLOCK_SIZE = 256
+# Small blocks connect a crowd as well as large ones, and cost less to verify.
+CROWD_BLOCK_SIZE = 64
 # A document takes one place in a block for every so many shingles.
 SHINGLES_PER_PLACE = 2_000
 
@@ -208,8 +211,9 @@ def _cells(entries: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _random_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """Each document in two blocks of its cell, so that the blocks of one crowd hang together."""
-    blocks = F.ceil(F.col("members") / block_size)
+    """A crowded cell's documents go to two blocks each, so that the blocks hang together."""
+    in_crowd = F.ceil(2 * F.col("members") / min(block_size, CROWD_BLOCK_SIZE))
+    blocks = F.when(F.col("members") > block_size, in_crowd).otherwise(1)
     chosen = F.array_distinct(F.array(*(lane([F.lit(turn), "id"], blocks) for turn in range(2))))
     dealt = members.select("bucket", "id", "text", F.explode(chosen).alias("block"))
     return gather_tiles(dealt.withColumns({"partner": F.col("block"), "label": F.col("id")}))
@@ -235,6 +239,7 @@ def _undecided(
         return None
 
     documents = candidates.join(members.select("id", "label").distinct(), "id")
+    documents = documents.select("label", "text").repartition(parallelism(roots.sparkSession))
     held = materialize(
         documents.mapInArrow(likeness.list_shingles, "label long, shingle long").distinct()
     )
