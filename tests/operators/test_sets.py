@@ -6,7 +6,8 @@ from itertools import combinations
 
 import pytest
 
-from asklake.operators import matching
+from asklake.operators import matching, overlap_dense
+from asklake.operators import overlap as overlap_module
 from asklake.operators.overlap import top_overlaps
 from asklake.operators.overlap_approx import FIRST_DEPTH, approximate_top_overlaps
 from asklake.operators.ranking import top_k
@@ -61,6 +62,22 @@ def test_exact_lists_equal_brute_force(spark, items, largest, max_rare_holders):
     assert sorted(found.collect()) == best_lists(sets, 4, 0.3)
 
 
+@pytest.mark.parametrize(("size", "items"), [(10, 35), (17, 35), (30, 200)])
+def test_dense_sets_are_compared_in_blocks_and_never_joined(spark, monkeypatch, size, items):
+    chance, direct_partners = random.Random(0), overlap_module._direct_partners
+    sets = {str(node): set(map(str, chance.sample(range(items), size))) for node in range(400)}
+
+    def expecting_none(*tables):
+        assert direct_partners(*tables).isEmpty()
+        return direct_partners(*tables)
+
+    monkeypatch.setattr(overlap_module, "_direct_partners", expecting_none)
+    monkeypatch.setattr(overlap_dense, "BLOCK_NODES", 150)
+    monkeypatch.setattr(overlap_dense, "ITEMS_AT_ONCE", 16)
+    found = top_overlaps(ItemSets(as_lists(spark, sets)), 10, 0.1)
+    assert sorted(found.collect()) == best_lists(sets, 10, 0.1)
+
+
 def test_exact_lists_where_no_set_contains_another(spark):
     sets = {
         node: items | {f"only in {node}, {n}" for n in range(1 + int(node) % 3)}
