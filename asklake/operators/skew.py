@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from asklake.functions.hashing import lane
-from asklake.runtime.scratch import materialize
+from asklake.runtime import filesystem
+from asklake.runtime.scratch import ROW_GROUP_BYTES, materialize
 from asklake.runtime.session import parallelism
 
 MIN_ROWS_PER_LANE = 5_000
@@ -120,9 +121,13 @@ def with_group_totals(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Let CPU-heavy work use every core when its input is a handful of files.
+    """Let CPU-heavy work use every core when its input is a handful of small files.
 
-    A table with at least one file per core is left as it is, so large inputs aren't shuffled.
+    A table with a file or a row group's worth of bytes per core is left as it is, so large inputs
+    aren't shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores or filesystem.total_bytes(spark, files) >= cores * ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(cores)

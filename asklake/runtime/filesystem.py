@@ -1,7 +1,8 @@
 """Folder look-ups through the session's Hadoop file systems, so any path Spark reads will do."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,12 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
+def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The size of some files, named as ``DataFrame.inputFiles`` names them."""
+    files = (_resolve(spark, unquote(uri)) for uri in uris)
+    return sum(filesystem.getFileStatus(location).getLen() for filesystem, location in files)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     filesystem, location = _resolve(spark, path)
