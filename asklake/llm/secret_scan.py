@@ -114,8 +114,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_evidence: float =
     """Add ``secrets``: the ``kind, start, end`` of every secret in ``text``, by start and kind.
 
     Places count code points, the end exclusive. Matches of the ``FORMAT_KINDS`` always count and
-    may overlap across kinds. A token of 20 or more characters that none of them holds is added as
-    ``random`` if its log-likelihood ratio reaches ``min_evidence``.
+    may overlap across kinds. A token of 20 or more characters is added as ``random`` if its
+    log-likelihood ratio reaches ``min_evidence``, unless the span before it holds it already.
 
     Every row is scanned alone and in full, so repeated rows get equal results and ids don't matter.
     A null or empty text has no secrets. An input column ``secrets`` is replaced.
