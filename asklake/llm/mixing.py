@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from asklake.functions.evaluation import evaluated_once
 from asklake.llm.corpus import WORD, uniform_draw, whole_text
 from asklake.llm.expressions import constant, unpack
 from asklake.operators.ranking import number_rows, running_offset
@@ -60,7 +61,7 @@ def plan_mix(
         F.struct("*").alias("row"),
         # Unlike null itself, a struct that holds null joins with its like.
         F.struct("source").alias("key"),
-        size.alias("size"),
+        evaluated_once(size).alias("size"),
         uniform_draw(seed).alias("draw"),
         (F.lit(0.0) if importance is None else F.greatest(importance, F.lit(0.0))).alias("given"),
     ).withColumn("importance", F.log1p("size") if importance is None else F.col("given"))
