@@ -1,7 +1,9 @@
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
+from asklake.operators import louvain as louvain_module
 from asklake.operators.components import connected_components
 from asklake.operators.louvain import louvain
 from asklake.runtime.scratch import materialize
@@ -44,6 +46,14 @@ def test_every_level_is_reported_and_the_last_comes_near_sequential_louvain(spar
     assert levels[-1] >= graphs.modularity(edges, graphs.sequential_louvain(edges)) - 0.05
 
 
+def test_a_crowd_around_a_few_hubs_settles_in_few_sweeps(spark, monkeypatch):
+    edges = {(f"hub{hub}", f"user{n}"): 1.0 for hub in range(10) for n in range(1_000)}
+    best_moves = Mock(wraps=louvain_module._best_moves)
+    monkeypatch.setattr(louvain_module, "_best_moves", best_moves)
+    graphs.assert_good_split(edges, groups_of(louvain(stored_edges(spark, edges))))
+    assert best_moves.call_count <= 25
+
+
 @pytest.mark.parametrize("max_remaining", [0, 1_000])
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, max_remaining):
     pairs = [(f"chain{n}", f"chain{n + 1}") for n in range(150)]
