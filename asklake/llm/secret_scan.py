@@ -36,6 +36,7 @@ SMOOTHING = 0.5
 SAMPLE_DOCUMENTS = 1_000
 IDENTIFIERS_PER_DOCUMENT = 40
 RANDOM_STRINGS = 4_000
+ORDINARY_WORD = r"(?<![\w+/])[A-Z]?[a-z]{2,40}+(?![\w+/])"
 
 # Words that names in source code are often made of, whatever the language of the corpus.
 CODE_WORDS = """
@@ -101,8 +102,7 @@ def labelled_samples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
         constant(CODE_WORDS, "array<string>").alias("words"), F.col("id").alias("seed")
     )
     prose = sample_texts(docs, sample_documents).select(
-        F.regexp_extract_all("text", F.lit(r"(?<![\w+/])[A-Z]?[a-z]{2,}+(?![\w+/])"), 0),
-        F.xxhash64("text"),
+        F.regexp_extract_all("text", F.lit(ORDINARY_WORD), 0), F.xxhash64("text")
     )
     ordinary = _identifiers(code.union(prose).where(F.size("words") > 0))
     return ordinary.withColumn("is_secret", F.lit(False)).union(

@@ -74,6 +74,11 @@ def test_a_token_inside_a_known_format_is_not_reported_twice(spark, model):
     assert row.secrets == [("assign", 0, 30)]
 
 
+def test_an_endless_run_of_letters_is_no_word_to_learn_from(spark):
+    samples = labelled_samples(documents(spark, ["short " + "a" * 10**6]))
+    assert samples.where("length(value) > 200").isEmpty()
+
+
 def test_the_labels_decide_what_looks_secret(spark):
     samples = [("ab" * 50, True), ("cd" * 50, False), (None, True), ("", False), ("x", None)]
     model = fit_randomness_model(table(spark, samples, "value string, is_secret boolean"))
