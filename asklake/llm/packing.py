@@ -156,7 +156,9 @@ def _shard_of(place: Column, starts: np.ndarray) -> Column:
 
 
 def _window_bounds(doc_ends: np.ndarray, sentence_ends: np.ndarray, windows: Windows) -> np.ndarray:
-    natural = np.union1d(np.append(doc_ends, 0), sentence_ends)
+    is_natural = np.zeros(doc_ends[-1] + 1, bool)
+    is_natural[0] = is_natural[doc_ends] = is_natural[sentence_ends] = True
+    natural = np.flatnonzero(is_natural)
     gaps, step = np.diff(natural), max(1, windows.size // 256)
     is_long = gaps > min(windows.forced_penalty, windows.size)
     forced = ranges(natural[:-1][is_long] + step, (gaps[is_long] - 1) // step, step)

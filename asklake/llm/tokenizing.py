@@ -114,6 +114,8 @@ class Encoder:
             is_bound[text_bounds] = is_bound[0] = is_bound[-1] = True
             bounds = np.flatnonzero(is_bound)
             yield start + bounds, *self._look_up(split_bytes(data[start:stop], bounds))
+            # The tables grow with every batch, so Arrow could not reuse what it holds back.
+            pa.default_memory_pool().release_unused()
             start = stop
 
     def _next_boundary(self, data: np.ndarray, offsets: np.ndarray, place: int) -> int:
