@@ -7,8 +7,9 @@ one table. So 48 minhashes give 120 tables, for which plain banding would need 7
 2. Half keys that no other document has are dropped before they are paired.
 3. Buckets led by the same document are merged into a cell, so a text travels about once however
    many tables it collides in. Each cell is verified on full sets and returns a spanning forest.
-4. A cell too large for one task is verified in random blocks, which joins a crowd of near copies.
-   What is then still apart, and shares enough shingles to matter, is compared exactly in tiles.
+4. A cell too large for one task is verified in random blocks, each with the cell's most typical
+   text, which joins a crowd of near copies. What is then still apart, and shares enough shingles to
+   matter, is compared exactly in tiles.
 """
 
 from collections.abc import Iterator
@@ -160,10 +161,11 @@ def _components(
         .distinct()
         .withColumn("weight", F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE))
     )
-    loads = cells.join(candidates, "id").groupBy("bucket").agg(F.sum("weight").alias("members"))
+    figures = [F.sum("weight").alias("members"), F.max(F.struct("reach", "id")).alias("centre")]
+    loads = cells.join(candidates, "id").groupBy("bucket").agg(*figures)
     cells = join_summary(cells, loads, ["bucket"])
 
-    in_blocks = _random_blocks(cells.join(candidates, "id"), block_size)
+    in_blocks = _random_blocks(cells, candidates, block_size)
     verified = in_blocks.mapInArrow(likeness.verify, "id long, root long")
     roots = lowest_reachable(verified.union(sketches.select("id", "leader")))
 
@@ -199,23 +201,35 @@ def _table_entries(originals: DataFrame) -> DataFrame:
 
 
 def _cells(entries: DataFrame, likeness: Likeness) -> DataFrame:
-    """``bucket, id`` of fewer and larger buckets, which keep every colliding pair together."""
+    """``bucket, id, reach`` of fewer and larger buckets, which keep every colliding pair together.
+
+    ``reach`` counts a document's collisions there, so the most typical text has the greatest.
+    """
     followers = materialize(
-        _with_leader(entries, ["bucket"]).groupBy("id", "leader").agg(F.count("*").alias("tables"))
+        _with_leader(entries, ["bucket"])
+        .groupBy("id", "leader")
+        .agg(F.count("*").alias("tables"), F.sum("members").alias("reach"))
     )
     # A leader hands its cell on to a likely duplicate, but not to one that only shares a passage.
     likely = likeness.tables * likeness.threshold ** (2 * HALF_KEY_HASHES) / 3
     heirs = followers.where(F.col("tables") >= likely).groupBy("id").agg(F.min("leader"))
     merged = salted_join(followers, heirs.toDF("leader", "heir"), ["leader"], "left")
-    return merged.select(F.coalesce("heir", "leader").alias("bucket"), "id").distinct()
+    cell = F.coalesce("heir", "leader").alias("bucket")
+    return merged.groupBy(cell, "id").agg(F.sum("reach").alias("reach"))
 
 
-def _random_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """A crowded cell's documents go to two blocks each, so that the blocks hang together."""
+def _random_blocks(cells: DataFrame, candidates: DataFrame, block_size: int) -> DataFrame:
+    """A crowded cell's documents go to two blocks each, so that the blocks hang together.
+
+    Its centre goes to all, for the variants that are near their original but not near each other.
+    """
     in_crowd = F.ceil(2 * F.col("members") / min(block_size, CROWD_BLOCK_SIZE))
-    blocks = F.when(F.col("members") > block_size, in_crowd).otherwise(1)
-    chosen = F.array_distinct(F.array(*(lane([F.lit(turn), "id"], blocks) for turn in range(2))))
-    dealt = members.select("bucket", "id", "text", F.explode(chosen).alias("block"))
+    blocks = F.when(F.col("members") > block_size, in_crowd).otherwise(1).cast("int")
+    drawn = F.array_distinct(F.array(*(lane([F.lit(turn), "id"], blocks) for turn in range(2))))
+    is_centre = F.col("id") == F.col("centre.id")
+    chosen = F.when(is_centre, F.sequence(F.lit(0), blocks - 1)).otherwise(drawn)
+    dealt = cells.select("bucket", "id", F.explode(chosen).alias("block"))
+    dealt = salted_join(dealt, candidates.select("id", "text"), ["id"])
     return gather_tiles(dealt.withColumns({"partner": F.col("block"), "label": F.col("id")}))
 
 

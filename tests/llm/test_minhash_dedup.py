@@ -56,6 +56,13 @@ def test_near_copies_and_shared_passages_need_no_tiles(spark, monkeypatch):
     assert sorted(row.component_id for row in found.collect()) == [0] * 400 + [*range(400, 600)]
 
 
+def test_variants_that_are_near_their_original_only_need_no_tiles(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "deal_into_tiles", lambda *_: pytest.fail("tiles were used"))
+    texts = [*(edited(prose(1, 200), 4, seed) for seed in range(300)), prose(1, 200)]
+    found = group_near_duplicates(documents(spark, texts), block_size=16)
+    assert {row.component_id for row in found.collect()} == {0}
+
+
 def test_tensoring_needs_far_fewer_minhashes_than_tables():
     likeness = Likeness(threshold=0.85)
     assert (likeness.half_keys * minhash_dedup.HALF_KEY_HASHES, likeness.tables) == (48, 120)
