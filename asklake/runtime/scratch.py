@@ -13,7 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from asklake.runtime import filesystem
-from asklake.runtime.session import overridden
+from asklake.runtime.session import by_default
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,7 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROW_GROUP_BYTES = 16 * 1024**2
 
 # Once a table is written, nothing reads the shuffle files that led to it.
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -77,6 +77,6 @@ def _table_path(spark: SparkSession) -> str:
 
 
 def _store(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
-    with overridden(rows.sparkSession, FREE_SHUFFLE_FILES):
+    with by_default(rows.sparkSession, FREE_SHUFFLE_FILES, "true"):
         rows.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*folders).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

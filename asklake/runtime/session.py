@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,9 @@ DEFAULT_SETTINGS = {
     ),
 }
 
+_lock = Lock()
+_open_blocks: list[tuple[SparkSession, str]] = []
+
 
 def build_session(
     app_name: str = "asklake",
@@ -43,19 +47,22 @@ def build_session(
 
 
 @contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
+def by_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting that the user left unset this value while any thread is inside the block."""
+    setting = (spark, key)
+    with _lock:
+        applies = setting in _open_blocks or spark.conf.get(key, None) is None
+        if applies:
+            _open_blocks.append(setting)
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _lock:
+            if applies:
+                _open_blocks.remove(setting)
+                if setting not in _open_blocks:
+                    spark.conf.unset(key)
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -1,6 +1,6 @@
 """Streams over the daily files of forum posts and their notices."""
 
-from itertools import count, filterfalse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +61,9 @@ def reddit_daily_stream_to_trusted(
     if awaited.exists():
         arrived = materialize(awaited.read().where("missing").join(landed, FILE_KEY, "left_semi"))
         if not arrived.isEmpty():
-            load(arrived, next(filterfalse(written_files.has_batch, map("late{}".format, count()))))
+            # A load that was cut short gets the same name again, and so is completed.
+            number = next(n for n in count() if not written_files.has_batch(f"late{n}"))
+            load(arrived, f"late{number}")
             awaited.upsert(arrived.withColumn("missing", F.lit(False)))
     return catch_up(stream_table(spark, data_dir, "landing_notices"), trusted, process)
 

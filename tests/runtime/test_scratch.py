@@ -3,7 +3,13 @@ from types import SimpleNamespace
 import pytest
 
 from asklake.runtime import filesystem
-from asklake.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
+from asklake.runtime.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_result,
+    scratch_scope,
+    shared_folder,
+)
 
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
@@ -21,6 +27,18 @@ def test_a_scope_frees_its_own_tables_only(spark):
     assert kept == [True, False, True]
 
 
+def test_a_result_outlives_the_tables_that_led_to_it(spark):
+    inner_files = []
+
+    def build():
+        inner = materialize(spark.range(3))
+        inner_files.extend(inner.inputFiles())
+        return inner.where("id > 0")
+
+    assert materialize_result(spark, build).count() == 2
+    assert not any(filesystem.exists(spark, file) for file in inner_files)
+
+
 def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError), filesystem.temporary_folder(spark, str(tmp_path)):
         pass

@@ -1,3 +1,21 @@
+from asklake.runtime.scratch import FREE_SHUFFLE_FILES
+from asklake.runtime.session import by_default
+
+
 def test_defaults_apply_only_where_nothing_is_set(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
     assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_passing_default_lasts_until_the_last_block_ends(spark):
+    one, other = (by_default(spark, FREE_SHUFFLE_FILES, "true") for _ in range(2))
+    with one:
+        with other:
+            pass
+        assert spark.conf.get(FREE_SHUFFLE_FILES) == "true"
+    assert spark.conf.get(FREE_SHUFFLE_FILES, None) is None
+
+
+def test_a_passing_default_gives_way_to_the_user(spark):
+    with by_default(spark, "spark.sql.session.timeZone", "UTC"):
+        assert spark.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"

@@ -62,6 +62,13 @@ def test_a_plain_reader_sees_exactly_the_current_rows(spark, lake, rows, write):
     assert sorted(spark.read.parquet(table.path).drop("batch").collect()) == [("a", 2), ("b", 0)]
 
 
+def test_a_table_can_be_overwritten_with_rows_read_from_itself(lake, rows):
+    table = lake.table("t")
+    table.overwrite(rows(a=1))
+    table.overwrite(table.read().union(rows(c=3)))
+    assert content(table) == [("a", 1), ("c", 3)]
+
+
 def test_a_named_batch_is_appended_once(lake, rows):
     table = lake.table("t")
     table.append(rows(a=1), "first")
