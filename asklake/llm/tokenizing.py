@@ -27,6 +27,9 @@ WORD_MARK = " ^"
 REMEMBERED_BYTES = 48 * 1024**2
 MAX_MODEL_BYTES = 64 * 1024**2
 
+ID_LIST = pa.list_(pa.uint32())
+REMEMBERED = pa.schema({"word": pa.large_binary(), "ids": ID_LIST})
+
 # A tokenizer gets the first set of separators at which cutting leaves this text's ids unchanged.
 SEPARATOR_CHOICES = (b" \n", b" ", b"")
 PROBE = " It's a test,  isn't it?\nYes:\n\n12 345 of the café ÉTÉ\tx\ny (a) .  b 字 e ́ "
@@ -45,8 +48,7 @@ class Encoder:
 
     def __init__(self, model: bytes, suffix: str, batch_bytes: int = BATCH_BYTES):
         self._batch_bytes = batch_bytes
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._remembered = REMEMBERED.empty_table()
         if suffix == ".json":
             # Spark already runs one task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -78,7 +80,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> EncodedTexts:
         """All ids. A sentence ends at a boundary after one of ``.!?`` or before a line break."""
         data, offsets = self._flatten(texts)
-        ends, words = [np.zeros(1, np.int64)], [self._ids[:0]]
+        ends, words = [np.zeros(1, np.int64)], [pa.array([], ID_LIST)]
         for bounds, ids, slots in self._batches(data, offsets):
             ends.append(bounds[1:])
             words.append(ids.take(slots))
@@ -114,7 +116,7 @@ class Encoder:
             is_bound[text_bounds] = is_bound[0] = is_bound[-1] = True
             bounds = np.flatnonzero(is_bound)
             yield start + bounds, *self._look_up(split_bytes(data[start:stop], bounds))
-            # The tables grow with every batch, so Arrow could not reuse what it holds back.
+            # The worker lives on, and Arrow would hold back the memory of its largest batch.
             pa.default_memory_pool().release_unused()
             start = stop
 
@@ -138,17 +140,19 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         coded = words.dictionary_encode()
-        known = pc.index_in(self._words, coded.dictionary)
-        slots = np.full(len(coded.dictionary), -1)
-        slots[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
-        unknown = np.flatnonzero(slots < 0)
-        slots[unknown] = len(self._words) + np.arange(len(unknown))
+        places = pc.index_in(self._remembered["word"], coded.dictionary)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(coded.dictionary)), known)
+        slots = np.empty(len(coded.dictionary), np.int32)
+        slots[np.concatenate([known, unknown])] = np.arange(len(slots))
 
         fresh = coded.dictionary.take(unknown)
-        ids = pa.concat_arrays([self._ids, self._encode_words(fresh.cast(pa.large_string()))])
-        if self._words.nbytes + fresh.nbytes + ids.nbytes <= REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, fresh]), ids
-        return ids, slots[coded.indices.to_numpy()]
+        fresh_ids = self._encode_words(fresh.cast(pa.large_string()))
+        known_ids = self._remembered["ids"].filter(places.is_valid())
+        grown = pa.concat_tables([self._remembered, pa.table({"word": fresh, "ids": fresh_ids})])
+        if len(fresh) and grown.nbytes <= REMEMBERED_BYTES:
+            self._remembered = grown
+        return pa.concat_arrays([*known_ids.chunks, fresh_ids]), slots[coded.indices.to_numpy()]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A word with a safe boundary at both ends is encoded in a row with others of its kind."""
@@ -156,7 +160,7 @@ class Encoder:
         if self._separators:
             plain = f"^[{self._separators.decode()}][!-~À-\u07ff]+$"
             is_plain = pc.match_substring_regex(words, plain).to_numpy(zero_copy_only=False)
-        parts = [self._ids[:0]]
+        parts = [pa.array([], ID_LIST)]
         for chosen, encode in [(~is_plain, self._encode_apart), (is_plain, self._encode_in_a_row)]:
             some = words.filter(chosen)
             for first in range(0, len(some), WORDS_PER_CALL):
@@ -165,7 +169,7 @@ class Encoder:
 
     def _encode_apart(self, words: list[str]) -> pa.ListArray:
         texts = [word.removeprefix(self._implied_lead) for word in words]
-        return pa.array(self._encode(texts), self._ids.type)
+        return pa.array(self._encode(texts), ID_LIST)
 
     def _encode_in_a_row(self, words: list[str]) -> pa.ListArray:
         """One text with a mark after every word costs about half as much as a text per word."""
