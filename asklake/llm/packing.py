@@ -33,6 +33,9 @@ RUN_BYTES = 4 * 1024**2
 MAX_SHARDS = 2**18
 RUN_BITS, WINDOW_BITS = 14, 30
 
+# Shards are cut on both columns, so the texts of one frequent id don't pile up in one task.
+STREAM_ORDER = ["place", "tie"]
+
 ID_BYTES = 4
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -75,19 +78,21 @@ def pack_documents(
         F.col("doc_id").cast("long"),
         whole_text().alias("text"),
         F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(whole_text())).alias("place"),
+        F.xxhash64(whole_text()).alias("tie"),
     )
     size = F.octet_length("text").cast("long") + 1
     with scratch_scope(docs.sparkSession):
-        starts = _shard_starts(materialize(stream.select("place", size.alias("size"))), run_bytes)
+        sizes = materialize(stream.select(*STREAM_ORDER, size.alias("size")))
+        starts = _shard_starts(sizes, run_bytes)
 
-    order = ["place", "tie"]
-    earlier = Window.partitionBy("shard").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    shard = Window.partitionBy("shard").orderBy(*STREAM_ORDER)
+    earlier = shard.rowsBetween(Window.unboundedPreceding, -1)
     run_in_shard = F.floor(F.ifnull(F.sum(size).over(earlier), F.lit(0)) / run_bytes)
     runs = (
-        stream.withColumns({"shard": _shard_of(F.col("place"), starts), "tie": F.xxhash64("text")})
+        stream.withColumn("shard", _shard_number(starts))
         .repartitionById(min(len(starts) or 1, parallelism(docs.sparkSession)), "shard")
         .withColumn("run", F.shiftleft(F.col("shard").cast("long"), RUN_BITS) + run_in_shard)
-        .sortWithinPartitions("shard", *order)
+        .sortWithinPartitions("shard", *STREAM_ORDER)
         .select("run", "doc_id", "text")
     )
 
@@ -135,24 +140,30 @@ def cheapest_cuts(places: list[int], penalties: list[int], size: int) -> list[in
 
 
 def _shard_starts(sizes: DataFrame, run_bytes: int) -> np.ndarray:
-    """The places that divide the stream into at most ``MAX_SHARDS`` parts of equal bytes."""
+    """The positions that divide the stream into at most ``MAX_SHARDS`` parts of equal bytes."""
     total = sizes.agg(F.sum("size")).first()[0] or 1
     shard_bytes = run_bytes * math.ceil(total / (run_bytes * MAX_SHARDS))
-    per_place = sizes.groupBy("place").agg(F.sum("size").alias("size"))
+    per_position = sizes.groupBy(*STREAM_ORDER).agg(F.sum("size").alias("size"))
     starts = (
-        running_offset(per_place, ["place"], F.col("size"), "before")
+        running_offset(per_position, STREAM_ORDER, F.col("size"), "before")
         .groupBy(F.floor(F.col("before") / shard_bytes))
-        .agg(F.min("place").alias("start"))
+        .agg(F.min(F.struct(*STREAM_ORDER)).alias("start"))
     )
-    return np.sort(starts.toArrow()["start"].to_numpy())
+    return np.sort(_positions(*starts.select("start.*").toArrow().columns))
 
 
-def _shard_of(place: Column, starts: np.ndarray) -> Column:
+def _shard_number(starts: np.ndarray) -> Column:
     @F.arrow_udf("int")
-    def shard_number(places: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(starts, places.to_numpy(), "right") - 1, pa.int32())
+    def shard_number(places: pa.Array, ties: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(starts, _positions(places, ties), "right") - 1, pa.int32())
+
+    return shard_number(*STREAM_ORDER)
+
 
-    return shard_number(place)
+def _positions(places: pa.Array, ties: pa.Array) -> np.ndarray:
+    """Both numbers as 16 bytes that sort as the pair does: big-endian, with the signs flipped."""
+    pairs = np.column_stack([places.to_numpy(), ties.to_numpy()]) ^ np.iinfo(np.int64).min
+    return pairs.astype(">i8").view("S16").ravel()
 
 
 def _window_bounds(doc_ends: np.ndarray, sentence_ends: np.ndarray, windows: Windows) -> np.ndarray:

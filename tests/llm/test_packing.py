@@ -11,6 +11,7 @@ from asklake.llm import packing, queries
 from asklake.llm.packing import Windows, assemble_sequences, cheapest_cuts, pack_documents
 from asklake.llm.tokenizing import tokenizer_path
 from tests.llm.support import ODD_TEXTS, data_folder, documents, prose
+from tests.support.plans import largest_task_share
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +90,12 @@ def test_repeated_rows_and_rows_without_an_id_are_all_packed(spark, tokenizer_fi
     pieces = pack_documents(docs, tokenizer_file).collect()
     packed = Counter(piece[:3] for piece in pieces)
     assert packed == {(7, 0, 3): 2, (None, 0, 2): 1, (None, 0, 1): 1}
+
+
+def test_the_texts_of_one_frequent_id_are_spread_over_the_tasks(spark, tokenizer_file, ids_of):
+    texts = [prose(seed, 40) for seed in range(240)]
+    docs = documents(spark, texts, [7] * 200 + list(range(-20, 20)))
+    pieces = pack_documents(docs, tokenizer_file, run_bytes=3_000)
+    assert largest_task_share(pieces) < 0.25
+    packed = [np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces.collect()]
+    assert sorted(packed) == sorted(map(ids_of, texts))
