@@ -35,6 +35,8 @@ HALF_KEY_HASHES = 3
 BLOCK_SIZE = 256
 # Small blocks connect a crowd as well as large ones, and cost less to verify.
 CROWD_BLOCK_SIZE = 64
+# A crowd may have more blocks than one row can list.
+BLOCKS_PER_LIST = 2**16
 # A document takes one place in a block for every so many shingles.
 SHINGLES_PER_PLACE = 2_000
 
@@ -227,8 +229,11 @@ def _random_blocks(cells: DataFrame, candidates: DataFrame, block_size: int) ->
     blocks = F.when(F.col("members") > block_size, in_crowd).otherwise(1).cast("int")
     drawn = F.array_distinct(F.array(*(lane([F.lit(turn), "id"], blocks) for turn in range(2))))
     is_centre = F.col("id") == F.col("centre.id")
-    chosen = F.when(is_centre, F.sequence(F.lit(0), blocks - 1)).otherwise(drawn)
-    dealt = cells.select("bucket", "id", F.explode(chosen).alias("block"))
+    list_starts = F.sequence(F.lit(0), blocks - 1, F.lit(BLOCKS_PER_LIST))
+    lists = cells.withColumn("first", F.explode(F.when(is_centre, list_starts).otherwise(drawn)))
+    length = F.when(is_centre, F.least(blocks - F.col("first"), F.lit(BLOCKS_PER_LIST)))
+    chosen = F.sequence("first", F.col("first") + length.otherwise(1) - 1)
+    dealt = lists.select("bucket", "id", F.explode(chosen).alias("block"))
     dealt = salted_join(dealt, candidates.select("id", "text"), ["id"])
     return gather_tiles(dealt.withColumns({"partner": F.col("block"), "label": F.col("id")}))
 

@@ -58,6 +58,7 @@ def test_near_copies_and_shared_passages_need_no_tiles(spark, monkeypatch):
 
 def test_variants_that_are_near_their_original_only_need_no_tiles(spark, monkeypatch):
     monkeypatch.setattr(minhash_dedup, "deal_into_tiles", lambda *_: pytest.fail("tiles were used"))
+    monkeypatch.setattr(minhash_dedup, "BLOCKS_PER_LIST", 5)
     texts = [*(edited(prose(1, 200), 4, seed) for seed in range(300)), prose(1, 200)]
     found = group_near_duplicates(documents(spark, texts), block_size=16)
     assert {row.component_id for row in found.collect()} == {0}
