@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +14,16 @@ from asklake.runtime.session import build_session
 from asklake.sources import sinks
 from asklake.sources.store import Lake
 
-OPTION_PARSERS = {int: int, str: str, date: date.fromisoformat}
+OPTION_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser("asklake", description="Run one job of the question lake.")
+
+def build_parser(jobs: Jobs = JOBS, program: str = "asklake") -> argparse.ArgumentParser:
+    """The parser for all these jobs."""
+    parser = argparse.ArgumentParser(program, description="Run one job over a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "'")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -59,12 +61,17 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def run_job(
-    spark: SparkSession, job: str, data_dir: str, output_dir: str | None = None, **options: object
+    spark: SparkSession,
+    job: str,
+    data_dir: str,
+    output_dir: str | None = None,
+    jobs: Jobs = JOBS,
+    **options: object,
 ) -> DataFrame:
     """Run a job by name. If it stores nothing itself, its result goes to ``<job>.parquet``."""
-    if "output_dir" in inspect.signature(JOBS[job]).parameters:
-        return JOBS[job](spark, data_dir, output_dir, **options)
-    result = JOBS[job](spark, data_dir, **options)
+    if "output_dir" in inspect.signature(jobs[job]).parameters:
+        return jobs[job](spark, data_dir, output_dir, **options)
+    result = jobs[job](spark, data_dir, **options)
     if not output_dir:
         return result
     path = Lake(spark, output_dir).path(f"{job}.parquet")
@@ -72,12 +79,15 @@ def run_job(
     return spark.read.schema(result.schema).parquet(path)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "asklake"
+) -> None:
     """Run the job that the arguments name, and print the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     shown, settings = options.pop("show"), dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("asklake").setLevel(logging.INFO)
-    result = run_job(build_session(f"asklake {options['job']}", settings=settings), **options)
+    spark = build_session(f"{program} {options['job']}", settings=settings)
+    result = run_job(spark, jobs=jobs, **options)
     if shown:
         result.show(shown)
