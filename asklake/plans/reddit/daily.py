@@ -56,15 +56,20 @@ def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.join(relanded, "name", "left").where(is_current).select(*files.columns)
 
 
-def daily_posts(files: DataFrame) -> DataFrame:
-    """One row per listed post of the daily files among ``files``; invalid JSON gives none."""
+def daily_posts(files: DataFrame, *carried: str) -> DataFrame:
+    """One row per listed post of the daily files among ``files``; invalid JSON gives none.
+
+    Each post also gets the ``carried`` columns of its file.
+    """
+    file = ["name", *carried]
     return (
         files.where(is_daily_file(F.col("name")))
-        .select("name", parse_json(F.col("content"), schemas.POST_LISTINGS).alias("parsed"))
-        .select("name", F.explode(json_value(F.col("parsed"))).alias("subreddit", "children"))
-        .select("name", "subreddit", F.posexplode("children").alias("index", "child"))
+        .select(*file, parse_json(F.col("content"), schemas.POST_LISTINGS).alias("parsed"))
+        .select(*file, F.explode(json_value(F.col("parsed"))).alias("subreddit", "children"))
+        .select(*file, "subreddit", F.posexplode("children").alias("index", "child"))
         .select(
             F.col("name").alias("file_name"),
+            *carried,
             "subreddit",
             (F.col("index") + 1).alias("position"),
             "child.data.*",

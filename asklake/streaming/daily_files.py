@@ -1,8 +1,9 @@
 """Streams over the daily files of forum posts and their notices."""
 
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from asklake.functions.parsing import json_value, parse_json
@@ -18,7 +19,7 @@ from asklake.runtime.scratch import materialize
 from asklake.runtime.session import parallelism
 from asklake.sources import schemas, sinks
 from asklake.sources.lookups import Lookups
-from asklake.sources.store import Lake
+from asklake.sources.store import Lake, Table
 from asklake.sources.tables import stream_table
 from asklake.streaming.runner import catch_up
 
@@ -43,8 +44,7 @@ def reddit_daily_stream_to_trusted(
     landed = daily.landed_files(spark, data_dir)
 
     def load(due: DataFrame, batch: str) -> None:
-        # Names begin with their date, so the range of a batch's names skips most of both scans.
-        in_range = F.col("name").between(*due.agg(F.min("name"), F.max("name")).first())
+        in_range = _within_names_of(due, "name")
         if trusted.exists():
             done = trusted.read(without_batch=batch).select(F.col("file_name").alias("name"))
             due = due.join(done.where(in_range).distinct(), "name", "left_anti")
@@ -68,6 +68,23 @@ def reddit_daily_stream_to_trusted(
     return catch_up(stream_table(spark, data_dir, "landing_notices"), trusted, process)
 
 
+def _within_names_of(rows: DataFrame, name: str) -> Column:
+    """Names begin with their date, so the range of a batch's names skips most of a table's scan."""
+    return F.col(name).between(*rows.agg(F.min(name), F.max(name)).first())
+
+
+def _append_new_files(table: Table, name: str, rows: DataFrame, batch: str) -> None:
+    """Append the rows of the files that have none in ``table`` yet, each from its last landing."""
+    last_landing = F.max("landed_at").over(Window.partitionBy(name))
+    rows = rows.withColumn("is_current", F.col("landed_at").eqNullSafe(last_landing))
+    rows = rows.where("is_current").drop("is_current", "landed_at")
+    if table.exists():
+        rows = materialize(rows)
+        done = table.read(without_batch=batch).where(_within_names_of(rows, name)).select(name)
+        rows = rows.join(done.distinct(), name, "left_anti")
+    table.append(rows, batch)
+
+
 def _as_trusted(posts: DataFrame, lookups: Lookups) -> DataFrame:
     return lookups.with_topic(posts, "reddit", "subreddit").select(
         *daily.POST_KEY,
@@ -101,8 +118,11 @@ def _export_csv(posts: DataFrame, path: str) -> None:
     sinks.replace_folders(rows, path, "csv", ["day", "file"])
 
 
-def file_outcomes(files: DataFrame) -> DataFrame:
-    """What the daily load makes of each landed file: its ``status``, rows and output name."""
+def file_outcomes(files: DataFrame, *carried: str) -> DataFrame:
+    """What the daily load makes of each landed file: its ``status``, rows and output name.
+
+    Of the file's own columns, ``name`` and the ``carried`` ones stay.
+    """
     is_daily = daily.is_daily_file(F.col("name"))
     parsed = F.when(is_daily, parse_json(F.col("content"), schemas.POST_LISTINGS))
     children = F.aggregate(
@@ -124,6 +144,7 @@ def file_outcomes(files: DataFrame) -> DataFrame:
         .withColumn("children", children)
         .select(
             "name",
+            *carried,
             status.alias("status"),
             F.zeroifnull("children").alias("row_count"),
             F.when(has_rows, out_name).alias("out_name"),
@@ -134,10 +155,14 @@ def file_outcomes(files: DataFrame) -> DataFrame:
 def stream_file_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch the landed files and log the fate of each, bad ones too, in ``file_outcomes``."""
+    """Watch the landed files and log the fate of each, bad ones too, in ``file_outcomes``.
+
+    A name is logged once, however often it is landed.
+    """
     outcomes = Lake(spark, output_dir).table("file_outcomes")
     files = stream_table(spark, data_dir, "landing_files")
-    return catch_up(file_outcomes(files), outcomes, outcomes.append)
+    append = partial(_append_new_files, outcomes, "name")
+    return catch_up(file_outcomes(files, "landed_at"), outcomes, append)
 
 
 def stream_daily_keywords(
@@ -146,15 +171,17 @@ def stream_daily_keywords(
     """Give arriving posts keywords and append them to ``daily_post_keywords``.
 
     The vocabulary is the stored one of the historic posts, fitted first if there is none yet. New
-    posts never change it, so their keywords stay comparable with the old ones.
+    posts never change it, so their keywords stay comparable with the old ones. A file whose posts
+    are stored is passed over if it is landed again.
     """
     lake = Lake(spark, output_dir)
     stored, keyworded = lake.table(VOCABULARY_TABLE), lake.table("daily_post_keywords")
     vocabulary = stored.read() if stored.exists() else reddit_vocabulary(spark, data_dir, lake.root)
 
-    posts = daily.daily_posts(stream_table(spark, data_dir, "landing_files"))
+    posts = daily.daily_posts(stream_table(spark, data_dir, "landing_files"), "landed_at")
     tokens = words("text", Lookups(spark, data_dir).stop_words).alias("tokens")
-    posts = with_clean_text(require(posts, *REQUIRED_FIELDS)).select(*daily.POST_KEY, "id", tokens)
+    posts = with_clean_text(require(posts, *REQUIRED_FIELDS))
+    posts = posts.select(*daily.POST_KEY, "id", "landed_at", tokens)
     posts = with_rarest_grams(posts, vocabulary, KEYWORDS_PER_POST)
     posts = posts.withColumn("keywords", useful_keywords("keywords"))
-    return catch_up(posts, keyworded, keyworded.append)
+    return catch_up(posts, keyworded, partial(_append_new_files, keyworded, "file_name"))

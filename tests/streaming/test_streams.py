@@ -2,6 +2,7 @@ import json
 import os
 import random
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import unquote_plus
 
@@ -108,6 +109,27 @@ def test_the_vocabulary_is_fitted_only_once(spark, inbox, output_dir):
     assert Counter(tuple(row.keywords) for row in keyworded.collect()) == {("walrus",): 2}
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        ("stream_file_outcomes", "row_count", [2, 1]),
+        ("stream_daily_keywords", "id", ["d", "e", "g"]),
+    ],
+)
+def test_a_name_that_is_landed_again_is_taken_once(spark, inbox, output_dir, job, column, expected):
+    def landing(name: str, day: int, ids: str) -> dict:
+        file = landed(f"{DAILY}2025-05-01/{name}.json", {"odd": [child(id_) for id_ in ids]})
+        return file | {"landed_at": datetime(2025, 5, day)}
+
+    add_rows(inbox, lookup_lists=[], reddit_posts=[])
+    for files in (
+        [landing("one", 2, "de"), landing("one", 1, "abc")],
+        [landing("one", 3, "f"), landing("two", 3, "g")],
+    ):
+        stored = JOBS[job](spark, add_rows(inbox, landing_files=files), output_dir)
+    assert [row[column] for row in sorted(stored.collect())] == expected
+
+
 def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, inbox, output_dir):
     data_dir = add_rows(inbox, landing_files=[landed("fresh", "")])
     JOBS["stream_file_outcomes"](spark, data_dir, output_dir)
