@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from asklake.operators.ranking import number_rows
 from asklake.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_totals
+from asklake.runtime.scratch import materialize
 
 
 def to_arcs(edges: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
@@ -32,6 +34,18 @@ def with_end_groups(arcs: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFr
     return arcs
 
 
+def number_nodes(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The weighted ``edges`` between numbers, and the ``node, name`` of each number, both stored.
+
+    Numbers follow the order of the names, so they are the same in every run.
+    """
+    ends = to_arcs(edges).select(F.col("src").alias("node"))
+    numbers = materialize(number_rows(ends.distinct(), ["node"], "group"))
+    numbered = with_end_groups(edges, numbers, find_hot_keys(ends, ["node"]))
+    numbered = numbered.select("src_group", "dst_group", "weight").toDF("src", "dst", "weight")
+    return materialize(numbered), numbers.select("group", "node").toDF("node", "name")
+
+
 def regroup(groups: DataFrame, coarser: DataFrame) -> DataFrame:
     """Move the members of each group to the group that ``coarser`` puts that group in, if any."""
     targets = coarser.select("node", "group").toDF("group", "_target")
