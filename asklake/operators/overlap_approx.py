@@ -15,9 +15,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from asklake.functions.hashing import lane
+from asklake.operators.blocks import block_count, in_blocks
 from asklake.operators.ranking import top_k
 from asklake.operators.sets import ItemSets, most_similar_first, overlap_coefficient, part_of_set
 from asklake.operators.skew import find_hot_keys, salted_join, spread
@@ -28,6 +31,8 @@ log = logging.getLogger(__name__)
 FIRST_DEPTH = 32
 SMALL_HOLDERS_PER_LARGE = 3
 ITEMS_PER_SHORTLIST = 1_000
+# The items of a block's sets, times the depth to which each of them introduces holders.
+MEETINGS_PER_BLOCK = 24_000_000
 PANEL_SIZE = 200
 MAX_BROADCAST_PANEL_ITEMS = 1_000_000
 MIN_SIMILARITY_SHARE = 0.93
@@ -106,7 +111,7 @@ def _all_partners(sets: ItemSets, panel_rows: DataFrame, panel_items: int) -> Da
 def _introductions(sets: ItemSets, depth: int) -> DataFrame:
     """Per shared item, its smallest and its largest ``holders`` as a string of ``_HOLDER`` bytes.
 
-    They are copied to every node that has the item, and bytes are far cheaper to copy than arrays.
+    They are copied to every block that has the item, and bytes are cheaper to copy than arrays.
     """
     # Ties go the same way under every item, so a set that has many copies is still met in full.
     smallest = top_k(sets.rows, ["item"], ["size", "node"], depth)
@@ -122,7 +127,11 @@ def _introductions(sets: ItemSets, depth: int) -> DataFrame:
 
 
 def _shortlists(sets: ItemSets, depth: int, length: int) -> DataFrame:
-    """``node, other_hash``. A large set gets a shortlist for each of its parts."""
+    """``node, other_hash``. A large set gets a shortlist for each of its parts.
+
+    The sets are dealt into blocks, and an item's introductions travel once to each block that has
+    the item rather than to each of its holders.
+    """
 
     def most_promising(own_size: int, introductions: list[bytes]) -> np.ndarray:
         met = np.frombuffer(b"".join(introductions), _HOLDER)
@@ -133,25 +142,62 @@ def _shortlists(sets: ItemSets, depth: int, length: int) -> DataFrame:
         # The node may meet itself, which takes up one more place.
         return others[best_first[: length + 1]]
 
-    @F.arrow_udf("array<bigint>")
-    def shortlist(own_sizes: pa.Array, introductions: pa.Array) -> pa.Array:
-        lists = map(most_promising, own_sizes.to_pylist(), introductions.to_pylist())
-        return pa.array(lists, pa.list_(pa.int64()))
-
+    def shortlist(parts: pa.Table, introduced: pa.Table) -> pa.Table:
+        items, holders = parts["items"].combine_chunks(), introduced["holders"].to_pylist()
+        places = pc.index_in(items.flatten(), introduced["item"]).fill_null(-1).to_numpy()
+        per_part = np.split(places, np.cumsum(items.value_lengths().to_numpy())[:-1])
+        lists = [
+            most_promising(size, [holders[at] for at in own[own >= 0].tolist()])
+            for size, own in zip(parts["size"].to_pylist(), per_part, strict=True)
+        ]
+        return pa.table({"node": parts["node"], "others": pa.array(lists, pa.list_(pa.int64()))})
+
+    is_whole = F.col("size") <= min(ITEMS_PER_SHORTLIST, sets.max_packed)
+    cut = sets.rows.where(~is_whole).groupBy("node", "size", part_of_set(ITEMS_PER_SHORTLIST))
+    parts = sets.packed.where(is_whole).withColumn("part", F.lit(0))
+    parts = parts.unionByName(cut.agg(F.collect_list("item").alias("items")))
+    held = sets.packed.agg(F.sum("size")).first()[0] or 0
+    blocks = block_count(parts.sparkSession, held * depth, MEETINGS_PER_BLOCK)
+    parts = parts.withColumn("_block", lane(["node", "part"], blocks))
+    # The alias makes it a column of its own, which Spark needs to tell the two groupings apart.
+    asked = parts.select(F.explode("items").alias("item"), F.col("_block").alias("_block"))
+    introduced = asked.distinct().join(_introductions(sets, depth), "item")
+
+    node = parts.schema["node"].dataType.simpleString()
     shortlisted = (
-        salted_join(sets.rows, _introductions(sets, depth), ["item"], hot=sets.hot_items)
-        .groupBy("node", "size", part_of_set(ITEMS_PER_SHORTLIST))
-        .agg(F.collect_list("holders").alias("met"))
-        .select("node", F.explode(shortlist("size", "met")).alias("other_hash"))
+        in_blocks(parts, blocks)
+        .groupBy("_block")
+        .cogroup(in_blocks(introduced, blocks).groupBy("_block"))
+        .applyInArrow(shortlist, f"node {node}, others array<bigint>")
+        .select("node", F.explode("others").alias("other_hash"))
     )
     has_one_each = sets.all_within(ITEMS_PER_SHORTLIST)
     return materialize(shortlisted if has_one_each else shortlisted.distinct())
 
 
 def _verify(sets: ItemSets, shortlisted: DataFrame) -> DataFrame:
-    """The exact similarity of the shortlisted pairs. A hash collision only adds a candidate."""
-    others = sets.packed_as_other.withColumn("other_hash", F.xxhash64("other"))
+    """The exact similarity of the shortlisted pairs. A hash collision only adds a candidate.
+
+    Only the smaller set of a pair travels with it, to where the larger one lies.
+    """
+
+    def ends(is_turned: Column) -> list[Column]:
+        return [
+            F.when(is_turned, F.col(opposite)).otherwise(F.col(own)).alias(own)
+            for own, opposite in (("node", "other"), ("other", "node"))
+        ]
+
+    sizes = sets.packed.drop("items")
+    others = sizes.toDF("other", "other_size").withColumn("other_hash", F.xxhash64("other"))
     hot = find_hot_keys(shortlisted, ["other_hash"])
-    pairs = salted_join(spread(shortlisted), others, ["other_hash"], hot=hot)
-    shared = sets.intersect(pairs.where(F.col("node") != F.col("other")).join(sets.packed, "node"))
-    return shared.withColumn("similarity", overlap_coefficient(F.size("shared")))
+    is_larger = F.col("size") > F.col("other_size")
+    pairs = materialize(
+        salted_join(shortlisted.join(sizes, "node"), others, ["other_hash"], hot=hot)
+        .where(F.col("node") != F.col("other"))
+        .select(*ends(is_larger), is_larger.alias("turned"))
+    )
+    hot_smaller, hot_larger = (find_hot_keys(pairs, [end]) for end in ("node", "other"))
+    loaded = salted_join(spread(pairs), sets.packed, ["node"], hot=hot_smaller)
+    shared = sets.intersect(salted_join(loaded, sets.packed_as_other, ["other"], hot=hot_larger))
+    similarity = overlap_coefficient(F.size("shared")).alias("similarity")
+    return shared.select(*ends(F.col("turned")), similarity)
