@@ -17,10 +17,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from asklake.functions.hashing import lane
+from asklake.operators.blocks import block_count, in_blocks, joined_in_blocks
 from asklake.operators.ranking import distinct_top_k, number_rows, top_k
 from asklake.operators.sets import ItemSets
 from asklake.operators.skew import find_hot_keys, join_summary, salted_join
-from asklake.operators.validation import require
 from asklake.runtime.scratch import materialize
 
 CROWD = 32
@@ -29,6 +30,7 @@ MAX_OFFER_ITEMS = 64
 MAX_COMBINATION = 6
 FIRST_POSTINGS = 512
 POSTINGS_GROWTH = 4
+LOOKUPS_PER_BLOCK = 1_000_000
 
 
 def best_offers(
@@ -125,36 +127,67 @@ def _probe(sought: DataFrame, postings: DataFrame, k: int) -> DataFrame:
 
 
 def _descend(seekers: DataFrame, offers: DataFrame, k: int, crowd: int) -> DataFrame:
-    """The candidates that the seekers meet, with repeats, and how many items each has matched."""
-    sought = seekers.select("number", F.explode("sought").alias("item"))
-    offered = offers.withColumn("item", F.explode("items"))
+    """The ``k`` best of the offers that each seeker meets, and how many items each has matched.
+
+    Seekers lie in blocks. A block asks for a combination once, however many of its seekers hold it,
+    and ranks the candidates on the spot. Offers descend only where some block has asked.
+    """
+    spark = seekers.sparkSession
+    alone = F.array("item").alias("combination")
     # One row per seeker or offer and combination that it holds.
-    held = sought.unionByName(offered, allowMissingColumns=True)
-    held = held.withColumn("combination", F.array("item")).drop("item")
+    sought = _sought_items(seekers).select("number", alone)
+    offered = offers.select("offer", F.explode("items").alias("item")).select("offer", alone)
 
-    candidates = []
+    found = []
     for length in range(1, MAX_COMBINATION + 1):
-        sought = require(held, "number").select("number", "combination")
-        offered = require(held, "offer").drop("number")
-        hot, is_last = find_hot_keys(held, ["combination"]), length == MAX_COMBINATION
-        index = materialize(offered if is_last else _leading_offers(offered, k, crowd))
-        met = salted_join(sought, index, ["combination"], hot=hot)
-        candidates.append(met.select("number", "offer", "items"))
-        if is_last or index.where("crowded").isEmpty():
-            break
-        crowded = index.where(F.col("crowded") & (F.col("rank") == 1)).select("combination")
-        held = _extend(salted_join(held, crowded, ["combination"], "left_semi", hot))
-
+        blocks = block_count(spark, sought.count(), LOOKUPS_PER_BLOCK)
+        block = lane(["number"], blocks).alias("_block")
+        asked = sought.groupBy("combination").agg(F.collect_set(block).alias("_blocks"))
+        hot, is_last = find_hot_keys(offered, ["combination"]), length == MAX_COMBINATION
+        if is_last:
+            index = salted_join(offered, asked, ["combination"], hot=hot)
+            index = index.withColumn("goes_on", F.lit(False))
+        else:
+            index = _leading_offers(offered, asked, k, crowd)
+            index = index.withColumn("goes_on", F.col("crowded") & (F.col("rank") == 1))
+        long_enough = offers.where(F.size("items") >= length)
+        index = materialize(index.drop("rank", "crowded").join(long_enough, "offer"))
+
+        answers = in_blocks(index.withColumn("_block", F.explode("_blocks")), blocks)
+        askers = in_blocks(sought.select("*", block), blocks)
+        met = askers.join(answers.hint("shuffle_hash"), ["_block", "combination"])
+        wishes = in_blocks(seekers.where(F.size("sought") >= length).select("*", block), blocks)
+        with joined_in_blocks(spark):
+            found.append(materialize(_best_in_block(met, wishes, k)))
+            crowded = index.where("goes_on")
+            if crowded.isEmpty():
+                break
+            sought = _extend(met.where("goes_on").select("number", "_block", "combination"))
+        sought = sought.drop("_block")
+        crowded = crowded.select("combination")
+        offered = _extend(salted_join(offered, crowded, ["combination"], "left_semi", hot))
+    return reduce(DataFrame.union, found)
+
+
+def _best_in_block(met: DataFrame, wishes: DataFrame, k: int) -> DataFrame:
+    """Count what each seeker shares with the offers that it has met, and keep its ``k`` best."""
     matched = F.size(F.array_intersect("sought", "items")).alias("matched")
-    met = reduce(DataFrame.union, candidates).join(seekers, "number")
-    return met.select("number", "seeker", "offer", matched)
+    scored = met.join(wishes.hint("shuffle_hash"), ["_block", "number"])
+    scored = scored.select("_block", "number", "seeker", "offer", matched)
+    best = distinct_top_k(scored, ["number", "_block"], [F.desc("matched"), "offer"], k)
+    return best.drop("_block", "rank")
 
 
-def _leading_offers(offered: DataFrame, k: int, crowd: int) -> DataFrame:
-    """All offers of an uncrowded combination, and the ``k`` best of a crowded one."""
+def _leading_offers(offered: DataFrame, asked: DataFrame, k: int, crowd: int) -> DataFrame:
+    """All offers of an uncrowded combination, and the ``k`` best of a crowded one.
+
+    An offer counts towards the crowd once for each of the ``_blocks`` that it would be sent to.
+    """
+    holders = F.max("rank").over(Window.partitionBy("combination"))
     return (
         top_k(offered, ["combination"], ["offer"], crowd + 1)
-        .withColumn("crowded", F.max("rank").over(Window.partitionBy("combination")) > crowd)
+        .join(asked, "combination")
+        .withColumn("crowded", (holders > k) & (holders * F.size("_blocks") > crowd))
         .where(~F.col("crowded") | (F.col("rank") <= k))
     )
 

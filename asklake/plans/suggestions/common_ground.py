@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from asklake.functions.evaluation import bind
 from asklake.functions.text import or_empty
 from asklake.operators.sets import ItemSets
 from asklake.operators.skew import find_hot_keys, salted_join, spread
@@ -34,10 +35,25 @@ class LinkedPairs:
         return pairs
 
     def with_shared(self, pairs: DataFrame, sets: ItemSets) -> DataFrame:
-        """Add the sorted items of their users' ``sets`` that are ``shared`` to rows of pairs."""
+        """Add the sorted items of their users' ``sets`` that are ``shared`` to rows of pairs.
+
+        No whole set travels with a pair. One end sends short hashes of its items, and the other
+        sends back the items that have such a hash, which are then compared exactly.
+        """
+
+        def hashes(items: str) -> Column:
+            return F.transform(items, lambda item: F.hash(item))
+
+        def having_one_of(common: Column) -> Column:
+            return F.filter("other_items", lambda item: F.array_contains(common, F.hash(item)))
+
         ends = pairs.withColumns({"node": F.col("user_a"), "other": F.col("user_b")})
-        ends = salted_join(ends, sets.packed, ["node"], "left", self.hubs)
+        hashed = sets.packed.select("node", hashes("items").alias("hashes"))
+        ends = salted_join(ends, hashed, ["node"], "left", self.hubs)
         ends = salted_join(ends, sets.packed_as_other, ["other"], "left", self.hubs)
+        likely = bind(F.array_intersect("hashes", hashes("other_items")), having_one_of)
+        ends = ends.withColumn("other_items", likely).drop("hashes")
+        ends = salted_join(ends, sets.packed, ["node"], "left", self.hubs)
         shared = F.sort_array(or_empty("shared")).alias("shared")
         return sets.intersect(ends).select(*pairs.columns, shared)
 
