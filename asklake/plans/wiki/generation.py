@@ -3,7 +3,8 @@
 Where no ``model_url`` is given, the reply recorded with each page stands in for the model.
 """
 
-import math
+from collections.abc import Iterator
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ EXCERPT_LENGTH = 3_000
 PREVIEW_LENGTH = 500
 PREVIEW_ENDING = "..."
 TITLES_PER_CORE = 100
+SECONDS_PER_SAVE = 60
 
 
 def with_prompt(pages: DataFrame) -> DataFrame:
@@ -168,14 +170,15 @@ def wiki_qa_generation(
 ) -> DataFrame:
     """Generate questions for the titles that haven't been tried, up to ``quota`` per category.
 
-    After every ``titles_per_save`` titles, by default a hundred per core, the attempts are appended
-    to ``wiki_qa_attempts``, failures included. So a restart repeats one such instalment at most.
+    After every ``titles_per_save`` titles the attempts are appended to ``wiki_qa_attempts``,
+    failures included. So a restart repeats one such instalment at most. By default an instalment
+    starts at a hundred titles per core, and grows to what takes about a minute.
     That table is the result, and part of the checkpoint that the other jobs read. In the end the
     old and new articles that have pairs are exported to ``wikipedia/qa_pairs.json``.
     """
     lake = Lake(spark, output_dir)
     attempts = lake.table(ATTEMPTS_TABLE)
-    titles_per_save = titles_per_save or TITLES_PER_CORE * spark.sparkContext.defaultParallelism
+    first_size = titles_per_save or TITLES_PER_CORE * spark.sparkContext.defaultParallelism
 
     pages = read_table(spark, data_dir, "wiki_pages")
     tried = read_checkpoint(spark, data_dir, lake.root)
@@ -184,14 +187,12 @@ def wiki_qa_generation(
     # The prompt and the preview need no more of a page than this, so no more is shuffled.
     pages = first_pages(pages.withColumn("content", _excerpt("content")), "content", "reply")
     tried_titles = tried.select(F.col("article_title").alias("title")).distinct()
+    untried = materialize(pages.join(tried_titles, "title", "left_anti"))
     pending = materialize(
-        number_rows(materialize(pages.join(tried_titles, "title", "left_anti")), ["title"], "turn")
-        .withColumn("preview", _preview("content"))
-        .withColumn("instalment", F.floor((F.col("turn") - 1) / titles_per_save)),
-        folders=["instalment"],
+        number_rows(untried, ["title"], "turn").withColumn("preview", _preview("content"))
     )
-    for instalment in range(math.ceil(pending.count() / titles_per_save) or 1):
-        replies = pending.where(F.col("instalment") == instalment)
+    for first, last in _instalments(pending.count(), first_size, may_grow=not titles_per_save):
+        replies = pending.where(F.col("turn").between(first, last))
         if model_url:
             replies = _ask_about(replies, model_url, model_name)
         attempts.append(_as_attempts(replies))
@@ -204,6 +205,21 @@ def wiki_qa_generation(
     return attempts.read()
 
 
+def _instalments(titles: int, first_size: int, may_grow: bool) -> Iterator[tuple[int, int]]:
+    """The first and last turn of each instalment, sized by how long the caller took over the last.
+
+    Every save has a fixed cost and adds a folder to the table. Even no titles make one instalment.
+    """
+    done, size = 0, first_size
+    while done < max(titles, 1):
+        started = monotonic()
+        yield done + 1, done + size
+        done += size
+        if may_grow:
+            seconds = max(monotonic() - started, SECONDS_PER_SAVE / 2)
+            size = max(first_size, int(size * SECONDS_PER_SAVE / seconds))
+
+
 def _tried_titles() -> Column:
     return F.count_distinct(F.when(F.col("tried"), F.col("title")))
 

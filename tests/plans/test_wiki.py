@@ -165,3 +165,19 @@ def test_spot_checks_are_even_and_ignore_row_order(spark, tmp_path):
     counts = Counter((r.candidates, r.article_title, r.pair_no, r.q) for r in drawn.collect())
     assert set(counts) == {(2, title, n, str(n)) for title in "ab" for n in (1, 2)}
     assert min(counts.values()) > 70
+
+
+@pytest.mark.parametrize(("seconds_per_save", "saves"), [(1, 3), (600, 7)])
+def test_instalments_grow_only_while_they_are_quick(
+    spark, inbox, output_dir, monkeypatch, seconds_per_save, saves
+):
+    monkeypatch.setattr(generation, "TITLES_PER_CORE", 1)
+    monkeypatch.setattr(generation, "monotonic", count(0, seconds_per_save).__next__, raising=False)
+    titles = [f"Title {n}" for n in range(7 * spark.sparkContext.defaultParallelism)]
+    pages = [
+        {"page_no": n, "category": "film", "title": title, "content": "Text"}
+        for n, title in enumerate(titles)
+    ]
+    attempts = generation.wiki_qa_generation(spark, add_rows(inbox, wiki_pages=pages), output_dir)
+    assert sorted(row.article_title for row in attempts.collect()) == sorted(titles)
+    assert len(list(Path(output_dir, generation.ATTEMPTS_TABLE).glob("batch=*"))) == saves
