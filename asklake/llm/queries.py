@@ -27,6 +27,7 @@ from asklake.operators.skew import spread
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+PASSAGE_WORDS = 51
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +79,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document once all repeated strings of 400 bytes are removed."""
-    cleaned = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+    """What is left of each document once all repeated strings of 400 bytes are removed.
+
+    ``n_passage_words`` counts its words in repeated passages of over 50 words, removed or not.
+    """
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    cleaned = remove_repeated_passages(docs, passage_words=PASSAGE_WORDS)
     return cleaned.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_passage_words",
     )
 
 

@@ -8,6 +8,9 @@ sorts the suffixes of its excerpts in two stages and reads repeats off adjacent
 A frequent anchor is split over lanes. Each lane settles its own repeats and passes one copy of each
 window on to another round, in which anchors are longer and so part the excerpts further. Hashes
 only route; every match is made on bytes, so the result is exact.
+
+To find passages by their number of words, the same search runs over texts in which a hash of fixed
+length stands for each word.
 """
 
 from collections.abc import Iterator
@@ -16,15 +19,16 @@ from itertools import batched, chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from asklake.functions.hashing import lane
 from asklake.llm.anchors import Stretches, anchored_stretches
-from asklake.llm.batches import flat_bytes, portions, whole_groups
+from asklake.llm.batches import flat_bytes, offsets_of, portions, ranges, split_bytes, whole_groups
 from asklake.llm.corpus import whole_text
 from asklake.llm.expressions import unpack
-from asklake.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
+from asklake.llm.shingles import mix
+from asklake.llm.suffix_array import adjacent_common_prefixes, leading_bytes, sort_suffixes
 from asklake.operators.skew import join_summary
 from asklake.runtime.scratch import materialize, materialize_result
 from asklake.runtime.session import parallelism
@@ -32,6 +36,7 @@ from asklake.runtime.session import parallelism
 LANE_EXCERPTS = 1_024
 BLOCK_BYTES = 512 * 1024
 ROWS_PER_BATCH = 8_192
+WORD_HASH_BYTES = 5
 # The length of the anchors, as a part of the window, in the rounds before they fill it.
 ANCHOR_SHARES = (0.32, 0.92)
 
@@ -44,7 +49,10 @@ SPAN_LIST = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 400, lane_excerpts: int = LANE_EXCERPTS
+    docs: DataFrame,
+    window: int = 400,
+    lane_excerpts: int = LANE_EXCERPTS,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Add ``n_bytes``, ``removed`` and ``kept_bytes`` for the UTF-8 bytes of ``text``.
 
@@ -52,6 +60,10 @@ def remove_repeated_passages(
     same text or another; all occurrences go. ``removed`` lists the ``start, end`` of the maximal
     runs. ``kept_bytes`` is binary, because a cut may fall inside a character.
 
+    With ``passage_words``, a second search adds ``n_passage_words``: how many words of the text lie
+    in a run of that many words that also starts elsewhere, whatever white space parts them. This
+    shows passages with too few bytes to be removed, and changes nothing about what is.
+
     Every row is a document, with or without an id, so repeated rows remove each other. A null text
     is empty, and one shorter than the window stays whole. Columns of those names are replaced.
     """
@@ -64,7 +76,55 @@ def remove_repeated_passages(
     whole = keyed.select(*DOCUMENT, F.lit(0).cast("long").alias("offset"), content.alias("bytes"))
     repeats = materialize_result(docs.sparkSession, lambda: _repeats(whole, window, lane_excerpts))
     remainder = F.arrow_udf(_cut_out, REMAINDER)(content, "repeats")
-    return unpack(keyed.join(repeats, DOCUMENT, "left").select("row", remainder.alias("result")))
+    joined = keyed.join(repeats, DOCUMENT, "left")
+    if passage_words is not None:
+        count = partial(_count_passage_words, whole, passage_words, lane_excerpts)
+        joined = joined.join(materialize_result(docs.sparkSession, count), DOCUMENT, "left")
+        remainder = remainder.withField("n_passage_words", F.ifnull(F.col("words"), F.lit(0)))
+    return unpack(joined.select("row", remainder.alias("result")))
+
+
+def _count_passage_words(whole: DataFrame, passage_words: int, lane_excerpts: int) -> DataFrame:
+    """Per document with any, how many ``words`` lie in repeated runs of ``passage_words``."""
+
+    def add(seen: Column, span: Column) -> Column:
+        # A match may reach into the hash of a different word, so only whole hashes count.
+        start = F.greatest(F.ceil(span["offset"] / WORD_HASH_BYTES), seen["end"])
+        end = F.greatest(F.floor(span["end"] / WORD_HASH_BYTES), start)
+        return F.struct((seen["words"] + end - start).alias("words"), end.alias("end"))
+
+    hashed = materialize(whole.mapInArrow(_hash_words, f"{PASSAGE_FIELDS}, bytes binary"))
+    repeats = _repeats(hashed, passage_words * WORD_HASH_BYTES, lane_excerpts)
+    nothing = F.struct(F.lit(0), F.lit(0)).cast("struct<words long, end long>")
+    return repeats.select(*DOCUMENT, F.aggregate("repeats", nothing, add)["words"].alias("words"))
+
+
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, last in portions(flat_bytes(batch["bytes"])[1], BLOCK_BYTES):
+            rows = batch[first:last]
+            hashes, offsets = _word_hashes(*flat_bytes(rows["bytes"]))
+            data = hashes.view(np.uint8).reshape(-1, 8)[:, :WORD_HASH_BYTES].ravel()
+            hashed = split_bytes(data, offsets * WORD_HASH_BYTES)
+            yield rows.select(PASSAGE).append_column("bytes", hashed.cast(pa.binary()))
+
+
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of the texts between ``offsets``, and the bounds of each text's."""
+    is_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    is_edge = np.diff(is_word, prepend=False, append=False)
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    words = np.flatnonzero(is_word[edges[:-1]])
+    starts, ends = edges[words], edges[words + 1]
+
+    # A word is read in pieces of eight bytes, each hashed with its distance from the word's end.
+    n_pieces = (ends - starts + 7) // 8
+    pieces = ranges(starts, n_pieces, 8)
+    distances = (np.repeat(ends, n_pieces) - pieces).astype(np.uint64)
+    values = leading_bytes(data)[pieces] >> 8 * (8 - np.minimum(distances, 8))
+    hashes = np.add.reduceat(mix(mix(values) + distances), offsets_of(n_pieces)[:-1])
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def _repeats(passages: DataFrame, window: int, lane_excerpts: int) -> DataFrame:
@@ -144,6 +204,15 @@ def _cut_excerpts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 def _match(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for excerpts, bounds in whole_groups(batches, ["anchor", "lane"]):
+        # Where all excerpts of an unsplit anchor have a twin, sorting has nothing left to find.
+        codes = excerpts["bytes"].dictionary_encode().indices.to_numpy()
+        is_open = (np.bincount(codes)[codes] == 1) | (excerpts["lane"].to_numpy() > 0)
+        is_open = np.repeat(np.logical_or.reduceat(is_open, bounds[:-1]), np.diff(bounds))
+        rows = np.flatnonzero(~is_open)
+        lengths = np.diff(flat_bytes(excerpts["bytes"])[1])[rows]
+        yield _spans(excerpts, rows, np.zeros_like(rows), lengths)
+
+        excerpts, bounds = excerpts.filter(is_open), np.unique(offsets_of(is_open)[bounds])
         for first, last in portions(flat_bytes(excerpts["bytes"])[1][bounds], BLOCK_BYTES):
             yield from _match_block(excerpts[bounds[first] : bounds[last]], window)
 
@@ -171,9 +240,7 @@ def _match_block(excerpts: pa.RecordBatch, window: int) -> Iterator[pa.RecordBat
 
     # The windows of one excerpt all overlap, so its repeated bytes have no gap.
     is_repeated = equals_previous | np.append(equals_next, False) | has_twin
-    rows, starts, lengths = hulls(order[is_repeated], np.arange(len(excerpts)))
-    places, nothing = _places(excerpts, rows, starts), pa.nulls(len(rows), pa.binary())
-    yield pa.record_batch({**places, "end": places["offset"] + lengths, "bytes": nothing})
+    yield _spans(excerpts, *hulls(order[is_repeated], np.arange(len(excerpts))))
 
     _, rows = np.unique(codes, return_index=True)
     rows = rows[excerpts["lane"].to_numpy()[rows] > 0]
@@ -184,6 +251,13 @@ def _match_block(excerpts: pa.RecordBatch, window: int) -> Iterator[pa.RecordBat
         yield pa.record_batch({**places, "end": nothing, "bytes": onward})
 
 
+def _spans(
+    excerpts: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> pa.RecordBatch:
+    places, nothing = _places(excerpts, rows, starts), pa.nulls(len(rows), pa.binary())
+    return pa.record_batch({**places, "end": places["offset"] + lengths, "bytes": nothing})
+
+
 def _places(passages: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray) -> dict:
     documents = {name: passages[name].take(rows) for name in DOCUMENT}
     return {**documents, "offset": passages["offset"].to_numpy()[rows] + starts}

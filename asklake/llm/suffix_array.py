@@ -19,15 +19,13 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     used_bytes = np.flatnonzero(np.diff(bounds))
     order = np.empty(len(data), np.int64)
 
-    prefixes = _prefixes(data, depth)
-    # Later starts come first, so that a suffix cut short by the end precedes its equals.
-    direct = np.flatnonzero(is_smaller)[::-1]
+    prefixes, leading = _prefixes(data, max(depth, 8)), leading_bytes(data)
+    direct = np.flatnonzero(is_smaller)
     direct = direct[np.argsort(data[direct], kind="stable")]
     direct_bounds = np.searchsorted(data[direct], np.arange(257))
     for byte in used_bytes:
         starts = direct[direct_bounds[byte] : direct_bounds[byte + 1]]
-        ranks = np.argsort(prefixes[starts].view(f"V{depth}").ravel(), kind="stable")
-        order[bounds[byte + 1] - len(starts) : bounds[byte + 1]] = starts[ranks]
+        order[bounds[byte + 1] - len(starts) : bounds[byte + 1]] = _sort(starts, leading, prefixes)
 
     heads = bounds[:-1].copy()
     follows_larger = np.append(False, ~is_smaller)
@@ -56,12 +54,30 @@ def adjacent_common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) ->
     for first in range(0, len(common), PAIRS_AT_ONCE):
         block = prefixes[order[first : first + PAIRS_AT_ONCE + 1]]
         differs = block[:-1] != block[1:]
-        equal = np.where(differs.any(axis=1), differs.argmax(axis=1), depth)
+        equal = differs.argmax(axis=1)
+        equal[(equal == 0) & ~differs[:, 0]] = depth
         pairs = slice(first, first + PAIRS_AT_ONCE)
         common[pairs] = np.minimum(common[pairs], equal)
     return common
 
 
+def leading_bytes(data: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each suffix, filled up with zeros, as a number that sorts alike."""
+    return _prefixes(data, 8).view(">u8")[:, 0].astype(np.uint64)
+
+
+def _sort(starts: np.ndarray, leading: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
+    """Sort suffixes by their leading bytes, and compare whole prefixes only where those tie."""
+    starts = starts[np.argsort(leading[starts])]
+    equals_next = np.diff(leading[starts]) == 0
+    places = np.flatnonzero(np.append(equals_next, False) | np.append(False, equals_next))
+    # Later starts come first, so that a suffix cut short by the end precedes its equals.
+    tied = np.sort(starts[places])[::-1]
+    ranks = np.argsort(prefixes[tied].view(f"V{prefixes.shape[1]}").ravel(), kind="stable")
+    starts[places] = tied[ranks]
+    return starts
+
+
 def _smaller_than_successor(data: np.ndarray) -> np.ndarray:
     """A run of equal bytes takes its answer from the byte after it. The last run has none."""
     run_ends = np.flatnonzero(data[:-1] != data[1:])

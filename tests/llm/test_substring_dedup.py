@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from asklake.llm import anchors, queries
 from asklake.llm.substring_dedup import remove_repeated_passages
 from asklake.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
-from tests.llm.support import ODD_TEXTS, data_folder, documents, prose
+from tests.llm.support import ODD_TEXTS, data_folder, documents, prose, report_on, words_of
 
 FEW_BYTES = st.lists(st.sampled_from([0, 1, 2, 255]), min_size=1, max_size=80).map(bytes)
 
@@ -32,6 +32,15 @@ def brute_force(texts: list, window: int) -> list[tuple[int, list, bytes]]:
     return results
 
 
+def words_in_repeats(texts: list, width: int) -> list[int]:
+    runs = [list(zip(*(words[at:] for at in range(width)))) for words in map(words_of, texts)]
+    counts = Counter(run for own in runs for run in own)
+    return [
+        len({at + step for at, run in enumerate(own) if counts[run] > 1 for step in range(width)})
+        for own in runs
+    ]
+
+
 @given(FEW_BYTES, st.sampled_from([1, 3, 100]))
 def test_suffixes_are_sorted_and_their_common_prefixes_measured(text, depth):
     data = np.frombuffer(text, np.uint8)
@@ -65,11 +74,29 @@ def test_the_report_equals_brute_force(spark, tmp_path):
     texts += [*ODD_TEXTS, f"{prose(50, 20_000)} {prose(50, 70)}"]
     found = queries.repeated_passages(spark, data_folder(documents(spark, texts), tmp_path))
     assert [row[1:] for row in sorted(found.collect())] == [
-        (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for size, spans, kept in brute_force(texts, 400)
+        (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words)
+        for (size, spans, kept), words in zip(brute_force(texts, 400), words_in_repeats(texts, 51))
     ]
 
 
+def test_a_passage_of_over_50_words_is_reported_even_if_too_short_to_remove(spark, tmp_path):
+    over, under = [f"a{n}" for n in range(51)], [f"b{n}" for n in range(50)]
+    quotes = [" ".join(over), " \n".join(over), " ".join(under), " ".join(under), ""]
+    texts = [f"{prose(n, 60)} <{n} {quote} {n}>" for n, quote in enumerate(quotes)]
+    texts += [" ".join(over[:25]), " ".join(over[25:])]
+    found = report_on(spark, queries.repeated_passages, texts, tmp_path)
+    assert [row.n_passage_words for row in found] == [51, 51, 0, 0, 0, 0, 0]
+    assert [row.n_removed for row in found] == [0] * len(texts)
+
+
+def test_words_are_counted_exactly_where_anchors_are_split(spark):
+    chance = random.Random(2)
+    texts = [" ".join(chance.choices("abcd", k=chance.randrange(40))) for _ in range(100)]
+    texts += [f"{prose(1, 6)} {n} {prose(2, 7)}" for n in range(300)] + ["z " * 6, "y " * 7]
+    found = remove_repeated_passages(documents(spark, texts), lane_excerpts=32, passage_words=6)
+    assert [row.n_passage_words for row in sorted(found.collect())] == words_in_repeats(texts, 6)
+
+
 @pytest.mark.parametrize("lane_excerpts", [8, 10_000])
 def test_splitting_frequent_anchors_changes_nothing(spark, lane_excerpts):
     chance = random.Random(1)
